@@ -1,4 +1,4 @@
-"""The names and fixed values that admission data is made of."""
+"""The names and fixed values that admission and monitoring data are made of."""
 
 # The 21 fields of an admission record, in file order: column name and usual header text.
 ADMISSION_HEADER = {
@@ -37,3 +37,16 @@ KEY_PIECES = ("region", "area_type", "emergency_risk", "aid_eligible")
 
 # The states of a financial-aid decision.
 YES, NO, PENDING = "Yes", "No", "Pending"
+
+# The series that a resource monitor samples, and their names on the charts, where bytes are
+# shown as megabytes.
+CHART_SERIES = {
+    "cpu_percent": "cpu_percent",
+    "system_memory_percent": "system_memory_percent",
+    "process_memory_bytes": "process_memory_mb",
+    "disk_read_bytes": "disk_read_mb",
+    "disk_write_bytes": "disk_write_mb",
+    "network_sent_bytes": "network_sent_mb",
+    "network_recv_bytes": "network_recv_mb",
+}
+BYTES_PER_MB = 1024**2

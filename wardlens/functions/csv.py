@@ -4,25 +4,31 @@ Spark's CSV reader can neither tell how many fields a record has nor reject bad
 admission jobs need both. A field that opens with a quote is quoted; any other quote is plain text.
 Quoting is invalid if a quoted field is never closed or text follows its closing quote.
 
-Every loop in the patterns is possessive, so matching takes linear time and constant stack even on
+No loop in the patterns can backtrack, so matching takes linear time and constant stack even on
 texts of many megabytes.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+_UP_TO_QUOTE = r'(?>[^"]*)'
+_UP_TO_COMMA = r"(?>[^,]*)"
+_QUOTED = rf'"{_UP_TO_QUOTE}(?:""{_UP_TO_QUOTE})*+"'
 
 # In a record read alone, CR and LF are plain text.
-_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
-_VALID_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}(?![^,])"
+_VALID_RECORD = rf'\A{_UP_TO_QUOTE}(?:(?:{_QUOTED_FIELD}|(?<=[^,])"){_UP_TO_QUOTE})*+\z'
+_NEXT_FIELD = rf"\G({_QUOTED}|{_UP_TO_COMMA}),"
+_NEXT_CONTENT = rf'\G"?+((?<="){_UP_TO_QUOTE}|{_UP_TO_COMMA})"?+,'
 
 # In a whole file, LF and CRLF end a record unless they are quoted.
-_FILE_FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
-_FILE_RECORD = rf"{_FILE_FIELD}(?:,{_FILE_FIELD})*+"
-_VALID_FILE = rf"\A\x{{FEFF}}?+{_FILE_RECORD}(?:\r?\n{_FILE_RECORD})*+\z"
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?: *+\r?\n)*+(?! *+\z)({_FILE_RECORD})(?:\r?\n|\z)"
+_PLAIN = r'(?>[^"\r\n]*)'
+_NOT_PLAIN = rf'(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)|(?<=[^,\n])"|\r(?!\n)'
+_RECORD = rf"({_PLAIN}(?:(?:{_NOT_PLAIN}){_PLAIN})*+)(?:\r?\n|\z)"
+_BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
+_NEXT_RECORD = rf"\G{_BLANK_LINES}(?:{_RECORD}|(?s:.*))"
 
 
 def is_blank(line: str) -> Column:
@@ -35,37 +41,54 @@ def is_valid_record(record: str) -> Column:
     return F.expr(f"NOT contains({record}, '\"') OR {record} RLIKE r'{_VALID_RECORD}'")
 
 
-def is_valid_file(text: str) -> Column:
-    """Whether a whole file is validly quoted."""
-    return F.expr(f"NOT contains({text}, '\"') OR {text} RLIKE r'{_VALID_FILE}'")
+def split_records(text: str) -> Column:
+    """The records of a file, without its byte-order mark, line ends and blank lines.
+
+    An invalidly quoted record and all text after it come back as one empty string.
+    """
+    content = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
+    return F.expr(f"regexp_extract_all({content}, r'{_NEXT_RECORD}', 1)")
 
 
-def split_records(text: str) -> Column:
-    """The records of a valid file, without its byte-order mark, line ends and blank lines."""
-    return F.expr(f"regexp_extract_all({text}, r'{_NEXT_RECORD}', 1)")
+def all_valid(records: Column | str) -> Column:
+    """Whether the file that ``split_records`` gave these records for is validly quoted."""
+    return ~F.array_contains(records, "")
 
 
 def split_fields(record: str) -> Column:
-    """The fields of a valid record, still quoted: ``field`` unquotes only those that are used."""
+    """The unquoted fields of a valid record. The plainer the record, the cheaper its branch."""
+    ended = f"concat({record}, ',')"
+    content = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     return F.expr(
-        f"""CASE WHEN contains({record}, '"')
-            THEN regexp_extract_all(concat({record}, ','), r'{_NEXT_FIELD}', 1)
-            ELSE split({record}, ',') END"""
+        f"""CASE
+            WHEN NOT contains({record}, '"') THEN split({record}, ',')
+            WHEN NOT contains({record}, '""') THEN regexp_extract_all({ended}, r'{_NEXT_CONTENT}', 1)
+            ELSE transform(regexp_extract_all({ended}, r'{_NEXT_FIELD}', 1),
+                           field -> if(startswith(field, '"'), {content}, field))
+        END"""
     )
 
 
+def last_fields_text(record: str, count: int) -> Column:
+    """A valid record that ends in the same ``count`` fields as this one, and is mostly shorter.
+
+    Commas that no quote follows are certain to be separators.
+    """
+    end = f"substring_index({record}, ',', {-count})"
+    return F.expr(f"if(contains({end}, '\"'), {record}, {end})")
+
+
 def field(fields: str, position: int) -> Column:
-    """The unquoted field at a position from 1, or from the end if negative; null if missing."""
-    raw = f"try_element_at({fields}, {position})"
-    return F.expr(_unquoted(raw))
+    """The field at a position from 1, or from the end if negative; null if missing."""
+    return F.expr(_at(fields, position))
 
 
 def filled_field(fields: str, position: int) -> Column:
     """Like ``field``, but an empty field, quoted or not, is null too."""
-    raw = f"try_element_at({fields}, {position})"
-    return F.expr(f"""CASE WHEN {raw} NOT IN ('', '""') THEN {_unquoted(raw)} END""")
+    text = _at(fields, position)
+    return F.expr(f"if({text} = '', NULL, {text})")
 
 
-def _unquoted(raw: str) -> str:
-    return f"""CASE WHEN startswith({raw}, '"')
-        THEN replace(substring({raw}, 2, length({raw}) - 2), '""', '"') ELSE {raw} END"""
+def _at(fields: str, position: int) -> str:
+    index = position - 1 if position > 0 else f"array_size({fields}) - {-position}"
+    return f"get({fields}, {index})"

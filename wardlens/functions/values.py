@@ -4,6 +4,8 @@ Spark's own casts are too generous for dirty files (they accept ``1d``, ``nan``
 so each cast stands behind a pattern. Results are the same with ANSI mode on or off.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def finite(number: str) -> Column:
     return F.when(is_finite(number), F.expr(number))
 
 
+def finite_elements(numbers: str) -> Column:
+    """A list of doubles without its null, NaN and infinite elements."""
+    return F.expr(f"filter({numbers}, number -> abs(number) < double('inf'))")
+
+
 def whole_number(text: str) -> Column:
     """Optionally signed ASCII digits that fit 32 bits, as an int."""
     return F.expr(f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({text} AS INT) END")
@@ -38,6 +45,11 @@ def real_day(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS DATE) END")
 
 
+def zoneless_time(moment: datetime) -> Column:
+    """A time as a literal that does not move with the session's or the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def ratio(numerator: str, denominator: str) -> Column:
     """The quotient of two expressions, or 0 where the denominator is 0."""
     return F.expr(f"coalesce(try_divide(double({numerator}), {denominator}), 0D)")

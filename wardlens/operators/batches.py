@@ -1,24 +1,31 @@
 """Divide a table's history into batches, to load it into an incrementally kept table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BACKFILL_BATCHES = 3
 
 
+def range_ends(
+    rows: DataFrame, column: str, batches: int = BACKFILL_BATCHES
+) -> list[int] | list[datetime]:
+    """The inclusive ends of equally wide ranges that cover an integer or timestamp column."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return []
+    return sorted({low + (high - low) * step // batches for step in range(1, batches + 1)})
+
+
 def in_ranges(rows: DataFrame, column: str, batches: int = BACKFILL_BATCHES) -> list[DataFrame]:
-    """Consecutive, equally wide ranges of a non-null integer or timestamp column.
+    """Consecutive ranges of a non-null integer column; every row is in exactly one.
 
-    Every row is in exactly one batch. The bounds reach the scan, so a table that landed in the
-    column's order is read only once over all batches.
+    The bounds reach the scan, so a table that landed in the column's order is read only once over
+    all batches.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return [rows]
-    kind = rows.schema[column].dataType
     ranges, rest = [], rows
-    for step in range(1, batches):
-        end = F.lit(str(low + (high - low) * step // batches)).cast(kind)
+    for end in range_ends(rows, column, batches):
         ranges.append(rest.where(F.col(column) <= end))
         rest = rows.where(F.col(column) > end)
-    return [*ranges, rest]
+    return ranges

@@ -14,7 +14,7 @@ from wardlens.functions.values import is_finite
 from wardlens.operators.distributions import without_copies
 from wardlens.operators.joins import GroupFigures
 from wardlens.operators.ranking import with_running_totals
-from wardlens.settings import LOCAL_SORT_VALUES
+from wardlens.settings import LOCAL_SORT_ROWS
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # An estimated quartile is off by at most one in this many ranks.
@@ -29,11 +29,11 @@ def box_stats(
 ) -> DataFrame:
     """Exact statistics, with quartiles interpolated linearly, for groups of any size.
 
-    Groups are counted first. Those within ``LOCAL_SORT_VALUES`` are each sorted as one list;
+    Groups are counted first. Those within ``LOCAL_SORT_ROWS`` are each sorted as one list;
     larger ones are sorted across the cluster. Rows equal in ``identity`` count once.
     """
     rows = rows.where(is_finite(value))
-    limit = LOCAL_SORT_VALUES.get(rows.sparkSession)
+    limit = LOCAL_SORT_ROWS.get(rows.sparkSession)
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS large_size"))
     large = GroupFigures(sizes.where(f"large_size > {limit}"), by, size="large_size")
     values = without_copies(rows, identity).selectExpr(*by, f"double({value}) AS value")
@@ -47,11 +47,15 @@ def box_stats(
     return stats.withColumnRenamed("n", count)
 
 
-def approx_box_stats(rows: DataFrame, value: str, by: Sequence[str], count: str) -> DataFrame:
+def approx_box_stats(
+    rows: DataFrame, value: str, by: Sequence[str], count: str, identity: Sequence[str] = ()
+) -> DataFrame:
     """Statistics from sketched quartiles, without sorting. All else is exact given those."""
-    values = rows.where(is_finite(value)).selectExpr(*by, f"double({value}) AS value", "1 AS weight")
+    values = without_copies(rows.where(is_finite(value)), identity).selectExpr(
+        *by, f"double({value}) AS value", "1 AS weight"
+    )
     quartiles = values.groupBy(*by).agg(F.expr("count(*) AS n"), *approx_quartiles("value"))
-    return _with_whiskers(values, quartiles, by)
+    return _with_whiskers(values, quartiles, by).withColumnRenamed("n", count)
 
 
 def approx_quartiles(value: str) -> list[Column]:

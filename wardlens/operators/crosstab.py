@@ -35,9 +35,8 @@ def dense_cells(
     )
 
 
-def dense_matrix(counts: DataFrame, row: str, column: str, value: str, labels: str) -> DataFrame:
-    """One row per row label with its ``row_no``, all column ``labels`` and the list of values."""
-    cells = dense_cells(counts, row, column, value)
+def as_matrix(cells: DataFrame, row: str, column: str, value: str, labels: str) -> DataFrame:
+    """Dense cells as one row per row label, with all column ``labels`` and the list of values."""
     in_order = F.expr(f"sort_array(collect_list(struct(col_no, {column}, {value}))) AS cells")
     return (
         cells.groupBy(row, "row_no")

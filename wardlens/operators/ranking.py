@@ -3,13 +3,15 @@
 Every ``order`` must be total within a group, so that results never depend on row order.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_on
-from wardlens.sources.scratch import checkpointed_with
+from wardlens.settings import LOCAL_SORT_ROWS
+from wardlens.sources.scratch import checkpointed, checkpointed_with
 
 Order = Sequence[Column | str]
 
@@ -55,17 +57,24 @@ def with_running_totals(
 ) -> DataFrame:
     """Add running sums over groups of any size; ``totals`` maps each new column to its term.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into consecutive
-    slices of like size, each slice is summed by itself, and a group that spans several slices
-    carries over what it had in the earlier ones. The cut is sampled, so it is checkpointed.
+    A plain window would sort a whole group in one task. Here the rows are counted and cut into
+    consecutive slices of about ``LOCAL_SORT_ROWS``. Each slice is summed by itself, and a group
+    that spans several slices carries over what it had in the earlier ones.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, measured = checkpointed_with(ranged, several="min(_slice) < max(_slice)")
+    rows, measured = checkpointed_with(rows, size="count(*)")
+    slice_count = math.ceil(measured["size"] / LOCAL_SORT_ROWS.get(rows.sparkSession))
+    if slice_count <= 1:
+        sliced = rows.coalesce(1).withColumn("_slice", F.spark_partition_id())
+    else:
+        # The cut is sampled, so it is stored: both readers below must see the same one.
+        ranged = rows.repartitionByRange(slice_count, *by, *order)
+        sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+
     so_far = Window.partitionBy(*by, "_slice").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.expr(f"sum({term})") for name, term in totals.items()}
     summed = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
-    if not measured["several"]:
+    if slice_count <= 1:
         return summed.drop("_slice")
 
     carry = {name: f"_carried_{name}" for name in totals}

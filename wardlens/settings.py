@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole-number setting of the Spark session."""
+
     name: str
     default: int
 
@@ -18,5 +20,7 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.wardlens.broadcastBytes", 64 * 1024**2)
 # Beyond that size, only the figures of this many of the largest groups are broadcast.
 HOT_GROUPS = Setting("spark.wardlens.hotGroups", 10_000)
-# The most values of one group that a single task may sort in memory.
-LOCAL_SORT_VALUES = Setting("spark.wardlens.localSortValues", 500_000)
+# The most rows of one group that a single task sorts; larger groups are sorted across the cluster.
+LOCAL_SORT_ROWS = Setting("spark.wardlens.localSortRows", 250_000)
+# The records of an upload above this size are parsed by many tasks.
+LARGE_UPLOAD_BYTES = Setting("spark.wardlens.largeUploadBytes", 1024**2)

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.fields import ADMISSION_FIELDS
 from wardlens.functions import csv
 from wardlens.functions.values import decimal_number, whole_number
-from wardlens.operators.columns import evaluated_once
 from wardlens.sources.filesystem import require_input
 from wardlens.sources.tables import ADMISSION_LINES, is_table
 from wardlens.sources.text_files import read_numbered_lines
 
+# Where each field stands, counted from the start of a record.
+FIELD_POSITIONS = {name: position for position, name in enumerate(ADMISSION_FIELDS, 1)}
 # Where the fields of a patient group stand, counted from the end of a record.
 KEY_POSITIONS = {"region": -6, "area_type": -5, "emergency_risk": -4, "aid_eligible": -2}
 MIN_KEY_FIELDS = 6
@@ -26,7 +27,6 @@ def read_admission_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_id`` is the file's path.
     """
     if is_table(path):
-        require_input(spark, path)
         return ADMISSION_LINES.read_path(spark, path)
     return read_numbered_lines(spark, path).withColumnRenamed("file", "file_id")
 
@@ -44,19 +44,18 @@ def read_admission_csv(spark: SparkSession, path: str, multi_line: bool = False)
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
     """All lines but the headers, with ``fields``: null if blank or invalidly quoted."""
-    readable = ~csv.is_blank("raw_line") & csv.is_valid_record("raw_line")
-    fields = F.when(readable, csv.split_fields("raw_line"))
-    return evaluated_once(lines.where("line_no != 1"), "fields", fields)
+    fields = F.when(_is_record(), csv.split_fields("raw_line"))
+    return _data_lines(lines).withColumn("fields", fields)
 
 
 def readable_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are records, with their ``fields``."""
-    return split_data_lines(lines).where("fields IS NOT NULL")
+    return _data_lines(lines).where(_is_record()).withColumn("fields", csv.split_fields("raw_line"))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The data lines with invalid quoting."""
-    return lines.where("line_no != 1").where(~csv.is_valid_record("raw_line"))
+    return _data_lines(lines).where(~csv.is_valid_record("raw_line"))
 
 
 def typed_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -64,7 +63,7 @@ def typed_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Missing, empty and unreadable fields are null; fields past the last are dropped.
     """
-    texts = {name: csv.filled_field("fields", i) for i, name in enumerate(ADMISSION_FIELDS, 1)}
+    texts = {name: csv.filled_field("fields", i) for name, i in FIELD_POSITIONS.items()}
     return _with_numbers(records.withColumns(texts).selectExpr(*keep, *ADMISSION_FIELDS))
 
 
@@ -78,15 +77,25 @@ def key_fields(lines: DataFrame) -> DataFrame:
 
     That still finds the group where a stray comma has shifted the earlier fields.
     """
-    group = {name: csv.field("fields", position) for name, position in KEY_POSITIONS.items()}
+    group = [csv.field("last_fields", i).alias(name) for name, i in KEY_POSITIONS.items()]
+    is_wide_enough = F.array_size("last_fields") >= MIN_KEY_FIELDS
     return (
-        split_data_lines(lines)
-        .where(f"array_size(fields) >= {MIN_KEY_FIELDS}")
-        .withColumns(group)
-        .selectExpr(*LINE_KEY, "array_size(fields) AS field_count", *group)
+        readable_lines(lines)
+        .withColumn("field_count", F.array_size("fields"))
+        .withColumn("line_end", csv.last_fields_text("raw_line", MIN_KEY_FIELDS))
+        .withColumn("last_fields", csv.split_fields("line_end"))
+        .select(*LINE_KEY, "field_count", F.inline(F.when(is_wide_enough, F.array(F.struct(group)))))
     )
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no != 1")
+
+
+def _is_record() -> Column:
+    return ~csv.is_blank("raw_line") & csv.is_valid_record("raw_line")
+
+
 def _with_numbers(texts: DataFrame) -> DataFrame:
     return texts.withColumns(
         {"age": whole_number("age"), "billing_amount": decimal_number("billing_amount")}

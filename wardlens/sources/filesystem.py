@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,30 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
+from wardlens.functions.csv import BYTE_ORDER_MARK
 from wardlens.functions.keys import fits_on_a_line
 from wardlens.functions.labels import is_decided
 from wardlens.functions.values import decimal_number
 from wardlens.operators.columns import evaluated_once, with_key_pieces
-from wardlens.sources.filesystem import require_input
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import KEY_COUNT_LINES, is_table
 from wardlens.sources.text_files import read_numbered_lines
@@ -17,6 +17,8 @@ from wardlens.sources.versions import Version, VersionedFolder
 KEY_COUNTS_SCHEMA = "composite_key string, total_patients bigint"
 COUNTS = "counts"
 UNWRITABLE_KEYS = "unwritable_keys"
+# A merge accepts counts of up to twelve digits.
+MAX_LINE_COUNT = 999_999_999_999
 
 _LINE_SCHEMA = "composite_key string, count_text string"
 _ADDABLE_LINE = r"\A[^\t]++\t *+([+-]?[0-9]{1,12}) *+\z"
@@ -29,7 +31,6 @@ def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
     delivered files. Among files, those in the same folder form one counting run.
     """
     if is_table(path):
-        require_input(spark, path)
         return KEY_COUNT_LINES.read_path(spark, path)
     published = VersionedFolder(spark, path).latest()
     return read_numbered_lines(spark, published.path(COUNTS) if published else path).selectExpr(
@@ -65,12 +66,12 @@ def usable_key_counts(lines: DataFrame) -> DataFrame:
 
 
 def with_addable_counts(lines: DataFrame) -> DataFrame:
-    """Add ``composite_key`` and ``patients``, which is null unless the line can go into a total.
+    """Add ``composite_key`` and ``total_patients``, null unless the line can go into a total.
 
     This is the strict reading of the merges: a key, exactly one tab and a whole number.
     """
     count = F.expr(f"try_cast(regexp_extract(raw_line, r'{_ADDABLE_LINE}', 1) AS BIGINT)")
-    counted = evaluated_once(lines, "patients", count)
+    counted = evaluated_once(lines, "total_patients", count)
     return counted.withColumn("composite_key", F.substring_index("raw_line", "\t", 1))
 
 
@@ -80,7 +81,8 @@ def write_key_counts(version: Version, counts: DataFrame) -> None:
     fits = fits_on_a_line("composite_key")
     # Readers drop a byte-order mark that opens a file, so a key that has one there gets a second.
     opens_file = f"monotonically_increasing_id() % {2**33} = 0"
-    mark = f"if({opens_file} AND startswith(composite_key, '﻿'), '﻿', '')"
+    has_mark = f"startswith(composite_key, '{BYTE_ORDER_MARK}')"
+    mark = f"if({opens_file} AND {has_mark}, '{BYTE_ORDER_MARK}', '')"
     lines = counts.where(fits).selectExpr(f"concat({mark}, composite_key, '\t', total_patients)")
     run_together(
         version.spark,

@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.sources.filesystem import Location
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -14,11 +16,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     A temporary folder stands in only where that is unset and Spark runs on a single machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    current = context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        if not current or not current.startswith(f"{Location(spark, shared).qualified()}/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="wardlens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()
 
 
@@ -33,9 +39,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpointed_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and measure named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    stored = checkpointed(rows.observe(observation, *measures))
-    return stored, observation.get
+    name = f"measures_{uuid.uuid4().hex}"
+    observed = rows.observe(name, *map(F.expr, aggregates.values()))
+    stored = checkpointed(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    measures = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, {key: measures.get(index) for index, key in enumerate(aggregates)}

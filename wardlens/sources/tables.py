@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.fields import ADMISSION_FIELDS_SCHEMA
-from wardlens.sources.filesystem import require_input
+from wardlens.sources.filesystem import Location, require_input
 
 FILES_PER_BATCH = 1000
 
+# Below the first size a shuffle costs more than it saves; above the second there are splits enough.
+_SPREAD_FROM_BYTES = 512 * 1024
+_SPREAD_UP_TO_BYTES_PER_CORE = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table that lies in a data folder as the file or folder ``<name>.parquet``."""
+    """A table that lies in a data folder as the file or folder ``<name>.parquet``.
+
+    CSV text costs far more to parse than to read. If such a table is too small to give each core a
+    split, its rows are first dealt out by the columns ``spread_by``.
+    """
 
     name: str
     schema: str
+    spread_by: tuple[str, ...] = ()
 
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
@@ -27,7 +36,13 @@ class Table:
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """A table of this shape at any path."""
-        return spark.read.schema(self.schema).parquet(path)
+        require_input(spark, path)
+        rows = spark.read.schema(self.schema).parquet(path)
+        if self.spread_by:
+            size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
+            if _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+                return rows.repartition(cores, *self.spread_by)
+        return rows
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
@@ -53,9 +68,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 ADMISSIONS = Table(
     "admissions", f"admission_id bigint, {ADMISSION_FIELDS_SCHEMA}, received_at timestamp_ntz"
 )
-ADMISSION_LINES = Table("admission_lines", "file_id bigint, line_no bigint, raw_line string")
+ADMISSION_LINES = Table(
+    "admission_lines",
+    "file_id bigint, line_no bigint, raw_line string",
+    spread_by=("file_id", "line_no"),
+)
 UPLOADS = Table(
-    "uploads", "upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string"
+    "uploads",
+    "upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string",
+    spread_by=("upload_id",),
 )
 KEY_COUNT_LINES = Table(
     "key_count_lines", "line_id bigint, count_run_id bigint, count_file string, raw_line string"

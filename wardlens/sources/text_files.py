@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import GroupFigures
 from wardlens.sources.filesystem import require_input
 
 
@@ -15,21 +16,24 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     require_input(spark, path)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
         "monotonically_increasing_id() AS place",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
     )
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        lines.groupBy("file", "block")
+        lines.groupBy("file", "start", "block")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .drop("file", "start")
     )
     # Both passes must cut the files alike. If they ever don't, fail rather than misnumber.
     line_no = """CASE WHEN place - first_place BETWEEN 0 AND lines - 1
         THEN lines_before + place - first_place + 1
         ELSE raise_error(concat('Blocks changed while reading ', file)) END AS line_no"""
-    return lines.join(blocks, ["file", "block"], "left").selectExpr("file", line_no, "raw_line")
+    placed = GroupFigures(blocks, ["block"], size="lines").attach_to(lines, "left")
+    return placed.selectExpr("file", line_no, "raw_line")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.fields import ADMISSION_FIELDS_SCHEMA
 from wardlens.functions import csv
 from wardlens.operators.columns import evaluated_once
+from wardlens.settings import LARGE_UPLOAD_BYTES
 from wardlens.sources.admission_files import typed_fields
-from wardlens.sources.filesystem import require_input
 from wardlens.sources.tables import UPLOADS, is_table
 from wardlens.sources.text_files import read_whole_files
 
+UPLOAD_RECORDS_SCHEMA = (
+    f"upload_id bigint, record_no bigint, field_count int, {ADMISSION_FIELDS_SCHEMA}"
+)
+
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploads from a landed ``.parquet`` table, or from a folder of files.
@@ -19,7 +24,6 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     In a folder, a file is uploaded anew whenever its modification time changes.
     """
     if is_table(path):
-        require_input(spark, path)
         return UPLOADS.read_path(spark, path)
     return read_whole_files(spark, path).selectExpr(
         "xxhash64(file, modified_ms) AS upload_id",
@@ -32,16 +36,13 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 def split_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One row per record, with ``readable``, ``record_no`` (0 for the header) and ``fields``.
 
-    An upload that is empty or unreadable gives one row without a record.
+    An upload that is empty or unreadable gives one row without a record. The task that holds a
+    large upload only finds the ends of its records; they are parsed across the cluster.
     """
-    records = F.when(csv.is_valid_file("csv_text"), csv.split_records("csv_text"))
-    numbered = (
-        uploads.withColumn("records", records)
-        .selectExpr(*keep, "records IS NOT NULL AS readable", "records")
-        .selectExpr(*keep, "readable", "posexplode_outer(records) AS (record_no, record)")
-        .selectExpr(*keep, "readable", "bigint(record_no) AS record_no", "record")
-    )
-    return evaluated_once(numbered, "fields", csv.split_fields("record")).drop("record")
+    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES.get(uploads.sparkSession)
+    spread = _records(uploads.where(is_large), keep).repartition(*keep, "record_no")
+    records = _records(uploads.where(~is_large), keep).unionByName(spread)
+    return records.withColumn("fields", csv.split_fields("record")).drop("record")
 
 
 def typed_upload_records(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
@@ -51,6 +52,21 @@ def typed_upload_records(uploads: DataFrame, keep: Sequence[str] = ("upload_id",
     return typed_fields(counted, [*keep, "record_no", "field_count"])
 
 
+def is_readable() -> Column:
+    """Whether an upload is validly quoted. After a bad quote no record's end can be trusted."""
+    return csv.all_valid(csv.split_records("csv_text"))
+
+
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads with invalid quoting, after which no record's end can be trusted."""
-    return uploads.where(~csv.is_valid_file("csv_text"))
+    """The uploads with invalid quoting."""
+    return evaluated_once(uploads, "readable", is_readable()).where("NOT readable").drop("readable")
+
+
+def _records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    numbered = "posexplode_outer(if(readable, records, NULL)) AS (record_no, record)"
+    return (
+        uploads.withColumn("records", csv.split_records("csv_text"))
+        .withColumn("readable", csv.all_valid("records"))
+        .selectExpr(*keep, "readable", numbered)
+        .selectExpr(*keep, "readable", "bigint(record_no) AS record_no", "record")
+    )

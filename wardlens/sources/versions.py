@@ -10,6 +10,7 @@ one. Versions of earlier runs are superseded, not deleted. Like a streaming chec
 wants one writer at a time and a file system whose renames are atomic.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +30,7 @@ from wardlens.sources.tables import no_rows
 # The label of a version that makes all earlier ones of a growing table needless.
 FULL = "full"
 _VERSION_NAME = re.compile(r"v(\d{10})-(\w+)")
+_SUMMARY = "_summary.json"
 
 
 @dataclass
@@ -66,6 +69,15 @@ class Version:
         # Spark moves partition columns to the end.
         return rows.selectExpr(*schema.names) if isinstance(schema, StructType) else rows
 
+    def write_summary(self, **facts: Any) -> None:
+        """Record a few facts about the run, such as the number of records, beside its tables."""
+        Location(self.spark, self.path(_SUMMARY)).write_text(json.dumps(facts))
+
+    def read_summary(self) -> dict[str, Any]:
+        """The recorded facts; none if the run recorded nothing."""
+        summary = Location(self.spark, self.path(_SUMMARY))
+        return json.loads(summary.read_text()) if summary.exists() else {}
+
 
 class VersionedFolder:
     """A folder of numbered versions, of which the highest is current."""
@@ -95,6 +107,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}")
         return latest
 
+    def next_number(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest.number + 1
+
     def since_full(self) -> list[Version]:
         """The last version labelled ``FULL`` and all after it; all versions if there is none."""
         versions = self.versions()
@@ -108,13 +124,17 @@ class VersionedFolder:
         paths = [version.path(table) for version in versions]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_current(self, table: str, schema: str) -> DataFrame:
+        """A table of the latest version; no rows before the first one."""
+        return self.read(table, schema, self.versions()[-1:])
+
     @contextmanager
     def publish(self, number: int | None = None, label: str | None = None) -> Iterator[Version]:
         """Stage a version and publish it if the block ends without an error.
 
         By default it takes the next number and is labelled with the UTC time of this call.
         """
-        number = number_after(self.latest()) if number is None else number
+        number = self.next_number() if number is None else number
         label = label or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
         staging = Location(self.spark, f"{self.folder}/_staging-{uuid.uuid4().hex}")
         target = f"{self.folder}/v{number:010d}-{label}"
@@ -122,7 +142,7 @@ class VersionedFolder:
         staging.make_folder()
         try:
             yield version
-            if number < number_after(self.latest()):
+            if number < self.next_number():
                 raise FileExistsError(f"Another writer published version {number} of {self.folder}")
             staging.rename(target)
         except BaseException:
@@ -135,7 +155,3 @@ class VersionedFolder:
         """Remove the versions below a number that this very object published."""
         while self._published and self._published[0].number < number:
             Location(self.spark, self._published.pop(0).folder).remove()
-
-
-def number_after(version: Version | None) -> int:
-    return 0 if version is None else version.number + 1

@@ -1,0 +1,93 @@
+"""Streaming state that holds only the latest samples of each run's CPU and process memory.
+
+Spark has no built-in aggregate for that, so this is the one stateful function in Python. Each
+task first trims its own rows and packs them, so that a run that sends a third of all samples
+reaches its state as a few short lists.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from wardlens.fields import BYTES_PER_MB
+from wardlens.functions.values import is_finite
+from wardlens.operators.series import RETAINED_SAMPLES
+
+# The functions below travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = (
+    "run_id bigint, duration_seconds double, max_cpu_percent double, avg_cpu_percent double, "
+    "peak_process_memory_mb double"
+)
+
+# A run's state has three lists. All rows but usable CPU and memory readings tell only the time.
+_CPU, _MEMORY, _OTHER = range(3)
+_KEEP = (RETAINED_SAMPLES, RETAINED_SAMPLES, 1)
+_STATE_SCHEMA = "cpu binary, memory binary, other binary"
+_SAMPLE = np.dtype([("elapsed_ms", "<i8"), ("metric_value", "<f8")])
+_BATCHES_PER_TRIM = 100
+
+
+def live_summaries(samples: DataFrame) -> DataFrame:
+    """A stream of the summaries, under ``SUMMARY_SCHEMA``, of the runs that each batch changes."""
+    usable = is_finite("metric_value")
+    slot = (
+        F.when(usable & (F.col("series") == "cpu_percent"), _CPU)
+        .when(usable & (F.col("series") == "process_memory_bytes"), _MEMORY)
+        .otherwise(_OTHER)
+    )
+    return (
+        samples.select("run_id", slot.alias("slot"), *_SAMPLE.names)
+        .mapInPandas(_trim_and_pack, "run_id bigint, slot int, samples binary")
+        .groupBy("run_id")
+        .applyInPandasWithState(
+            _update_run, SUMMARY_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
+    )
+
+
+def _latest(samples: np.ndarray, slot: int) -> np.ndarray:
+    _, in_time_order = np.unique(samples["elapsed_ms"], return_index=True)
+    return samples[in_time_order[-_KEEP[slot] :]]
+
+
+def _trim_and_pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while some := list(islice(batches, _BATCHES_PER_TRIM)):
+        rows = pd.concat(some)
+        samples = np.rec.fromarrays([rows[name] for name in _SAMPLE.names], dtype=_SAMPLE)
+        samples = np.asarray(samples)
+        packed = [
+            (run_id, slot, _latest(samples[places], slot).tobytes())
+            for (run_id, slot), places in rows.groupby(["run_id", "slot"]).indices.items()
+        ]
+        yield pd.DataFrame(packed, columns=["run_id", "slot", "samples"])
+
+
+def _update_run(
+    key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    stored = state.get if state.exists else [b""] * len(_KEEP)
+    kept = [np.frombuffer(packed, _SAMPLE) for packed in stored]
+    for arrived in arrivals:
+        for slot, packed in zip(arrived["slot"], arrived["samples"]):
+            kept[slot] = _latest(np.concatenate([kept[slot], np.frombuffer(packed, _SAMPLE)]), slot)
+    state.update(tuple(samples.tobytes() for samples in kept))
+
+    cpu, memory = kept[_CPU]["metric_value"], kept[_MEMORY]["metric_value"]
+    yield pd.DataFrame(
+        {
+            "run_id": key,
+            "duration_seconds": np.concatenate(kept)["elapsed_ms"].max() / 1000,
+            "max_cpu_percent": cpu.max() if cpu.size else 0.0,
+            "avg_cpu_percent": cpu.mean() if cpu.size else 0.0,
+            "peak_process_memory_mb": memory.max() / BYTES_PER_MB if memory.size else 0.0,
+        }
+    )
