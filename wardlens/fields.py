@@ -50,3 +50,6 @@ CHART_SERIES = {
     "network_recv_bytes": "network_recv_mb",
 }
 BYTES_PER_MB = 1024**2
+# The series that the box plots show, and those of the intensity map.
+LOAD_SERIES = ("cpu_percent", "system_memory_percent")
+RESOURCE_SERIES = (*LOAD_SERIES, "process_memory_bytes")

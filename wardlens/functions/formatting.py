@@ -10,8 +10,8 @@ def dollars(amount: str) -> Column:
 
 
 def fixed_point(number: str, decimals: int, unit: str = "") -> Column:
-    """A number with exactly that many decimals, followed by its unit: ``12.5 MB``."""
-    return F.concat(F.format_string(f"%.{decimals}f", number), F.lit(unit))
+    """An ungrouped number with that many decimals, halves to even, and its unit: ``12.5 MB``."""
+    return F.expr(f"concat(replace(format_number({number}, {decimals}), ',', ''), '{unit}')")
 
 
 def display_name(name: str) -> Column:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_on
 from wardlens.operators.ranking import with_position
-from wardlens.sources.scratch import checkpointed
+from wardlens.settings import LOCAL_SORT_ROWS
+from wardlens.sources.scratch import checkpointed_with
 
 
 def dense_cells(
@@ -15,22 +16,14 @@ def dense_cells(
 ) -> DataFrame:
     """Every cell of each group's map, with 0 where ``counts`` has no row for it.
 
-    ``row_no`` and ``col_no`` number the labels from 1 in ascending order, null first. Only the
-    distinct labels are laid out into cells, so the work beyond counting is that of the output.
+    ``row_no`` and ``col_no`` number the labels from 1 in ascending order, null first. The counts
+    are measured: a small map is filled in one step, any other across the cluster.
     """
-    counts = checkpointed(counts)
-    labels = counts.selectExpr(
-        *by, f"stack(2, true, {row}, NULL, false, NULL, {column}) AS (is_row, {row}, {column})"
-    ).distinct()
-    axes = with_position(labels, [row, column], "position", [*by, "is_row"])
-    rows = axes.where("is_row").selectExpr(*by, row, "int(position) AS row_no")
-    columns = axes.where("NOT is_row").selectExpr(*by, column, "int(position) AS col_no")
-
-    widths = columns.groupBy(*by).agg(F.expr("int(count(*)) AS width"))
-    rows = join_on(rows, widths, by) if by else rows.withColumn("width", widths.scalar())
-    places = rows.withColumn("col_no", F.expr("explode(sequence(1, width))"))
-    cells = join_on(places, columns, [*by, "col_no"])
-    return join_on(cells, counts, [*by, row, column], "left").selectExpr(
+    at_most = f"double(count(*)) * approx_count_distinct(xxhash64({column}))"
+    counts, measured = checkpointed_with(counts, cells=at_most)
+    is_small = measured["cells"] <= LOCAL_SORT_ROWS.get(counts.sparkSession)
+    cells = (_small_map if is_small else _large_map)(counts, row, column, value, by)
+    return cells.selectExpr(
         *by, row, column, "row_no", "col_no", f"coalesce({value}, 0) AS {value}"
     )
 
@@ -43,3 +36,34 @@ def as_matrix(cells: DataFrame, row: str, column: str, value: str, labels: str)
         .agg(in_order)
         .selectExpr(row, "row_no", f"cells.{column} AS {labels}", f"cells.{value} AS {value}")
     )
+
+
+def _small_map(counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]) -> DataFrame:
+    whole_map = Window.partitionBy(*by, F.spark_partition_id())
+    axis = F.sort_array(F.collect_set(F.struct(column)).over(whole_map))
+    return (
+        counts.coalesce(1)
+        .withColumns({"row_no": F.dense_rank().over(whole_map.orderBy(row)), "axis": axis})
+        .selectExpr("* EXCEPT (axis)", "posexplode(axis) AS (place, label)")
+        .groupBy(*by, row, "row_no", F.expr("place + 1 AS col_no"), "label")
+        .agg(F.expr(f"sum({value}) FILTER (WHERE {column} <=> label.{column}) AS {value}"))
+        .selectExpr("* EXCEPT (label)", "label.*")
+    )
+
+
+def _large_map(counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]) -> DataFrame:
+    """Only the distinct labels are laid out into cells, so the work is that of the output."""
+    labels = counts.selectExpr(
+        *by, f"stack(2, true, {row}, NULL, false, NULL, {column}) AS (is_row, {row}, {column})"
+    ).distinct()
+    axes = with_position(labels, [row, column], "position", [*by, "is_row"])
+    rows = axes.where("is_row").selectExpr(*by, row, "int(position) AS row_no")
+    columns = axes.where("NOT is_row").selectExpr(*by, column, "int(position) AS col_no")
+
+    widths = columns.groupBy(*by).agg(F.expr("int(count(*)) AS width"))
+    rows = join_on(rows, widths, by) if by else rows.withColumn("width", widths.scalar())
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    places = rows.repartition(cores, *by, row).withColumn(
+        "col_no", F.expr("explode(sequence(1, width))")
+    )
+    return join_on(join_on(places, columns, [*by, "col_no"]), counts, [*by, row, column], "left")

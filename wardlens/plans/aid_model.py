@@ -11,7 +11,13 @@ from wardlens.concurrency import run_together
 from wardlens.fields import NO, PENDING, YES
 from wardlens.functions.labels import fold_number, is_held_out, label_text
 from wardlens.functions.values import ratio
-from wardlens.models.features import LINE_FEATURES, STAY_FEATURES, labelled_lines, labelled_stays
+from wardlens.models.features import (
+    LINE_FEATURES,
+    STAY_FEATURES,
+    labelled_lines,
+    labelled_stays,
+    with_risk_score,
+)
 from wardlens.models.forest import (
     TREES,
     TrainingSet,
@@ -33,6 +39,7 @@ from wardlens.operators.evaluation import (
 )
 from wardlens.operators.joins import GroupFigures
 from wardlens.operators.ranking import frequency_codes, largest_first, top_k
+from wardlens.plans.aid_page import TOP_ENTRIES, TOP_GROUPS, largest_lines
 from wardlens.sources.key_count_files import read_key_count_lines, usable_key_counts
 from wardlens.sources.scratch import checkpointed, scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES
@@ -50,6 +57,16 @@ def train_on_lines(lines: DataFrame) -> PipelineModel:
     return train_forest(labelled_lines(lines).where(~is_held_out("line_id")), LINE_FEATURES)
 
 
+def predict_top_groups(
+    model: PipelineModel, lines: DataFrame, entries: int = TOP_ENTRIES
+) -> DataFrame:
+    """Each run's largest lines with a model's ``yes_probability`` and ``predicted_aid``."""
+    top = largest_lines(lines, entries)
+    scored = with_predictions(model, with_risk_score(checkpointed(top)))
+    predicted_aid = label_text("prediction").alias("predicted_aid")
+    return scored.select(*top.columns, "yes_probability", predicted_aid)
+
+
 def cross_validate(
     lines: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = FOLDS, trees: int = TREES
 ) -> DataFrame:
@@ -93,6 +110,21 @@ def run_aid_forest(spark: SparkSession, key_counts_path: str, model_folder: str)
     return output
 
 
+def run_model_dashboard(
+    spark: SparkSession,
+    key_counts_path: str,
+    model_folder: str,
+    output_folder: str,
+    entries: int = TOP_ENTRIES,
+) -> Version:
+    """Publish each counting run's ``top_groups`` with the predictions of a stored model."""
+    model = load_model(VersionedFolder(spark, model_folder).current())
+    top = predict_top_groups(model, read_key_count_lines(spark, key_counts_path), entries)
+    with VersionedFolder(spark, output_folder).publish() as output:
+        output.write(TOP_GROUPS, top)
+    return output
+
+
 def run_forest_evaluation(spark: SparkSession, key_counts_path: str, output_folder: str) -> Version:
     """Publish the ``evaluation`` on held-out lines of the forest and of the majority guess.
 
@@ -210,6 +242,12 @@ def aid_forest_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_forest_rules(spark, KEY_COUNT_LINES.path(sf_dir), folder).read(RULES)
 
 
+def aid_model_top_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The aid page's table for each counting run, with the classifier's own predictions."""
+    lines = KEY_COUNT_LINES.read(spark, sf_dir)
+    return predict_top_groups(train_on_lines(lines), lines)
+
+
 def admission_aid_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prediction of a classifier of single stays for every decided and every pending stay."""
     folder = scratch_folder(spark, "stay-forest")

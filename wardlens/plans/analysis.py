@@ -45,13 +45,16 @@ def analysis_groups(admissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return groups.withColumn("avg_billing", F.when(_is(AVG_BILLING), F.col("avg_billing")))
 
 
-def analysis_results(groups: DataFrame) -> dict[str, DataFrame]:
-    """The six result tables by name, each with its own columns, cut from ``analysis_groups``."""
-    results = {}
-    for name, keys in ANALYSES.items():
-        figures = ["patients", "avg_billing"] if name == AVG_BILLING else ["patients"]
-        results[name] = groups.where(_is(name)).selectExpr(*keys, *figures)
-    return results | {HOSPITAL_VOLUME: busiest_hospitals(results[HOSPITAL_VOLUME])}
+def count_groups(admissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``analysis_groups``, for the ``COUNT_ANALYSES`` alone."""
+    return _grouping_sets(admissions, COUNT_ANALYSES, by)
+
+
+def one_analysis(groups: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The result table of one analysis, with only its own columns, cut from all groups."""
+    figures = ["patients", "avg_billing"] if name == AVG_BILLING else ["patients"]
+    result = groups.where(_is(name)).selectExpr(*by, *ANALYSES[name], *figures)
+    return busiest_hospitals(result, by) if name == HOSPITAL_VOLUME else result
 
 
 def text_keys() -> list[str]:
@@ -73,7 +76,7 @@ def run_admission_analysis(spark: SparkSession, input_path: str, output_folder:
     with VersionedFolder(spark, output_folder).publish() as output:
         records = f"coalesce(sum(if(analysis = '{AVG_BILLING}', patients, 0)), 0)"
         groups, summary = checkpointed_with(analysis_groups(admissions), records=records)
-        results = analysis_results(groups)
+        results = {name: one_analysis(groups, name) for name in ANALYSES}
 
         def write_cells(name: str) -> None:
             output.write(f"{name}_cells", HEAT_MAPS[name].cells(results[name], "patients"))
@@ -96,7 +99,7 @@ def admission_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def analysis_count_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four two-key patient counts of the landed admissions, from one scan."""
-    return _grouping_sets(ADMISSIONS.read(spark, sf_dir), COUNT_ANALYSES, ())
+    return count_groups(ADMISSIONS.read(spark, sf_dir))
 
 
 def result_preview(spark: SparkSession, sf_dir: str) -> DataFrame:

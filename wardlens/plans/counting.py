@@ -60,7 +60,8 @@ def run_key_count_merge(
     """
     if not input_paths:
         raise ValueError("A merge needs at least one input")
-    inputs = [read_key_count_lines(spark, path) for path in input_paths]
+    run = {"count_run_id": F.expr("string(count_run_id)")}
+    inputs = [read_key_count_lines(spark, path).withColumns(run) for path in input_paths]
     lines = with_addable_counts(reduce(DataFrame.unionByName, inputs))
     totals = merge_counts(lines.where("total_patients IS NOT NULL"))
     unusable = lines.where("total_patients IS NULL").drop("composite_key", "total_patients")

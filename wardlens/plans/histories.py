@@ -1,14 +1,15 @@
 """Snapshots of a monitor's history, in which each series is one list of readings."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.fields import CHART_SERIES
+from wardlens.fields import CHART_SERIES, LOAD_SERIES
 from wardlens.functions.formatting import fixed_point
 from wardlens.functions.values import finite, finite_elements, is_finite
+from wardlens.operators.box_plots import box_stats
 from wardlens.operators.series import only_series
 from wardlens.sources.tables import METRIC_HISTORIES
 
@@ -34,6 +35,13 @@ KEY_FIGURES = (
     KeyFigure("Total Disk Read (MB)", "total_read_mb", 2),
     KeyFigure("Total Disk Write (MB)", "total_write_mb", 2),
 )
+# The cards of the live summary.
+SUMMARY_CARDS = (
+    KeyFigure("Duration", "duration_seconds", 1, "s"),
+    KeyFigure("Max CPU", "max_cpu_percent", 1, "%"),
+    KeyFigure("Avg CPU", "avg_cpu_percent", 1, "%"),
+    KeyFigure("Peak Memory", "peak_process_memory_mb", 1, " MB"),
+)
 
 _LAST = "try_element_at(readings, -1)"
 _GROWTH = f"{_LAST} - get(readings, 0)"
@@ -81,12 +89,14 @@ def snapshot_report(histories: DataFrame) -> DataFrame:
     )
 
 
-def align_histories(histories: DataFrame) -> DataFrame:
+def align_histories(
+    histories: DataFrame, metrics: Collection[str] = CHART_SERIES.values()
+) -> DataFrame:
     """Each snapshot's lists side by side, one row per position that has a time.
 
     The lists meet whole, eight to a snapshot, and only then become rows.
     """
-    columns = {"elapsed_seconds": TIME_SERIES} | {name: name for name in CHART_SERIES.values()}
+    columns = {"elapsed_seconds": TIME_SERIES} | {name: name for name in metrics}
     lists = [
         F.expr(f"coalesce(first(readings) FILTER (WHERE series = '{series}'), array()) AS {column}")
         for column, series in columns.items()
@@ -98,7 +108,7 @@ def align_histories(histories: DataFrame) -> DataFrame:
         .select("snapshot_id", F.posexplode(F.arrays_zip(*columns)).alias("position", "sample"))
         .selectExpr("snapshot_id", "position + 1 AS sample_no", "sample.*")
         .where(is_finite("elapsed_seconds"))
-        .withColumns({name: finite(name) for name in CHART_SERIES.values()})
+        .withColumns({name: finite(name) for name in metrics})
     )
 
 
@@ -107,6 +117,19 @@ def performance_kpi_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return key_figure_table(snapshot_report(METRIC_HISTORIES.read(spark, sf_dir)), ["snapshot_id"])
 
 
+def performance_summary_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four figures of every snapshot's live summary, printed with their units."""
+    report = snapshot_report(METRIC_HISTORIES.read(spark, sf_dir))
+    return key_figure_table(report, ["snapshot_id"], SUMMARY_CARDS)
+
+
 def align_metric_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every snapshot as a table of readings over time, short lists padded with null."""
     return align_histories(METRIC_HISTORIES.read(spark, sf_dir))
+
+
+def history_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The box plots of CPU and system memory use in every snapshot, over readings with a time."""
+    aligned = align_histories(METRIC_HISTORIES.read(spark, sf_dir), LOAD_SERIES)
+    readings = aligned.unpivot("snapshot_id", list(LOAD_SERIES), "series", "reading")
+    return box_stats(readings, "reading", ["snapshot_id", "series"], "samples")

@@ -1,5 +1,7 @@
 """The reports on monitor snapshots in DuckDB SQL."""
 
+from wardlens.plans.shared_sql import box_stats
+
 SNAPSHOT_REPORT = """
 WITH lists AS (
     SELECT snapshot_id, series, [v FOR v IN readings IF isfinite(v)] AS vs FROM metric_histories)
@@ -12,9 +14,8 @@ SELECT snapshot_id, max(vs[-1]) FILTER (series = 'timestamp') AS duration,
 FROM lists GROUP BY snapshot_id HAVING duration IS NOT NULL
 """
 
-# The nudge sends a decimal half away from zero, as Spark's formatting does.
 PERFORMANCE_KPI_TABLE = f"""
-SELECT *, printf(if(kpi_no >= 5, '%.2f', '%.1f'), nextafter(kpi_value, kpi_value * 2)) AS kpi_text
+SELECT *, printf(if(kpi_no >= 5, '%.2f', '%.1f'), kpi_value) AS kpi_text
 FROM (
     SELECT snapshot_id, unnest([1, 2, 3, 4, 5, 6]) AS kpi_no,
            unnest(['Duration (s)', 'Max CPU %', 'Avg CPU %', 'Peak Proc Mem (MB)',
@@ -23,6 +24,16 @@ FROM (
     FROM ({SNAPSHOT_REPORT}))
 """
 
+PERFORMANCE_SUMMARY_CARDS = f"""
+SELECT * EXCLUDE (unit), printf('%.1f', kpi_value) || unit AS kpi_text
+FROM (
+    SELECT snapshot_id, unnest([1, 2, 3, 4]) AS kpi_no,
+           unnest(['Duration', 'Max CPU', 'Avg CPU', 'Peak Memory']) AS kpi,
+           unnest([duration, max_cpu, avg_cpu, peak_memory]) AS kpi_value,
+           unnest(['s', '%', '%', ' MB']) AS unit
+    FROM ({SNAPSHOT_REPORT}))
+"""
+
 ALIGNED_HISTORIES = """
 WITH elements AS (
     SELECT snapshot_id, series, generate_subscripts(readings, 1)::INT AS sample_no,
@@ -39,3 +50,10 @@ SELECT snapshot_id, sample_no,
        min(v) FILTER (series = 'network_recv_mb') AS network_recv_mb
 FROM elements WHERE isfinite(v) GROUP BY snapshot_id, sample_no HAVING elapsed_seconds IS NOT NULL
 """
+
+HISTORY_BOX_STATS = box_stats(
+    f"""FROM ({ALIGNED_HISTORIES})
+        UNPIVOT (v FOR series IN (cpu_percent, system_memory_percent))""",
+    "snapshot_id, series",
+    "samples",
+)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
-from wardlens.fields import BYTES_PER_MB, CHART_SERIES
+from wardlens.fields import BYTES_PER_MB, CHART_SERIES, LOAD_SERIES, RESOURCE_SERIES
 from wardlens.operators.box_plots import approx_box_stats, box_stats
 from wardlens.operators.distributions import histogram, with_intensity
 from wardlens.operators.series import (
@@ -22,8 +22,6 @@ from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import METRIC_SAMPLES
 from wardlens.sources.versions import Version, VersionedFolder
 
-LOAD_SERIES = ("cpu_percent", "system_memory_percent")
-RESOURCE_SERIES = (*LOAD_SERIES, "process_memory_bytes")
 RETAINED = "retained_samples"
 REPORT = "report"
 

@@ -1,16 +1,25 @@
 """Checks and analyses for each uploaded file by itself."""
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.concurrency import run_together
 from wardlens.fields import ADMISSION_FIELDS, ADMISSION_HEADER
 from wardlens.operators.ranking import largest_first
-from wardlens.plans.analysis import HOSPITAL_VOLUME, analysis_groups, text_keys
+from wardlens.plans.analysis import (
+    HOSPITAL_VOLUME,
+    analysis_groups,
+    count_groups,
+    one_analysis,
+    text_keys,
+)
+from wardlens.plans.heatmaps import HEAT_MAPS, HeatMap
 from wardlens.plans.hospitals import TOP_HOSPITALS
 from wardlens.sources.filesystem import Location
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.scratch import checkpointed, scratch_folder
 from wardlens.sources.tables import UPLOADS
 from wardlens.sources.uploads import is_readable, read_uploads, split_uploads, typed_upload_records
 from wardlens.sources.versions import Version, VersionedFolder
@@ -94,6 +103,26 @@ def upload_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_upload_analysis(spark, UPLOADS.path(sf_dir), folder).read(RESULTS).drop("bucket")
 
 
+def upload_heatmap_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every cell of the four heat maps that each uploader sees, with axes from that file alone."""
+    by = ["upload_id"]
+    groups = checkpointed(count_groups(typed_upload_records(UPLOADS.read(spark, sf_dir)), by))
+
+    def cells(name: str, heat_map: HeatMap) -> DataFrame:
+        return heat_map.cells(one_analysis(groups, name, by), "patients", by).selectExpr(
+            *by,
+            f"'{name}' AS analysis",
+            f"string({heat_map.row}) AS row_label",
+            f"string({heat_map.column}) AS column_label",
+            "row_no",
+            "col_no",
+            "patients",
+        )
+
+    maps = run_together(spark, [partial(cells, *named) for named in HEAT_MAPS.items()])
+    return reduce(DataFrame.unionByName, maps)
+
+
 def _bucketed_results(uploads: DataFrame, buckets: int) -> DataFrame:
     """One shuffle and sort of the counted groups both ranks them and lays them out for writing."""
     groups = analysis_groups(typed_upload_records(uploads), by=["upload_id"])

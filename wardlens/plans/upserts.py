@@ -14,11 +14,16 @@ from wardlens.functions.values import zoneless_time
 from wardlens.operators.aggregates import billing_by, count_by
 from wardlens.operators.batches import in_ranges, range_ends
 from wardlens.operators.columns import with_calendar
-from wardlens.sources.key_count_files import with_addable_counts
+from wardlens.sources.key_count_files import read_key_count_lines, with_addable_counts
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES, UPLOADS
-from wardlens.sources.uploads import UPLOAD_RECORDS_SCHEMA, is_readable, typed_upload_records
-from wardlens.sources.versions import FULL, VersionedFolder
+from wardlens.sources.uploads import (
+    UPLOAD_RECORDS_SCHEMA,
+    is_readable,
+    read_uploads,
+    typed_upload_records,
+)
+from wardlens.sources.versions import FULL, Version, VersionedFolder
 
 
 class KeyTotals:
@@ -33,23 +38,26 @@ class KeyTotals:
         return self._folder.read_current("totals", schema)
 
     def merged_runs(self) -> DataFrame:
-        return self._folder.read_current("merged_runs", "count_run_id bigint")
+        """The id, as text, of each ``run`` that is in the totals."""
+        return self._folder.read_current("merged_runs", "run string")
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, lines: DataFrame) -> Version:
         """Add the key-count lines of whole runs. A run that was merged before is ignored."""
         merged = self.merged_runs()
+        lines = lines.withColumn("run", F.expr("string(count_run_id)"))
         added = (
             with_addable_counts(lines)
             .where("total_patients IS NOT NULL")
-            .groupBy("count_run_id", "composite_key")
+            .groupBy("run", "composite_key")
             .agg(F.expr("sum(total_patients) AS total_patients"))
-            .join(merged, "count_run_id", "left_anti")
+            .join(merged, "run", "left_anti")
             .selectExpr("composite_key", "total_patients", "1L AS runs")
         )
         totals = _add_up(self.read(), added, ["composite_key"])
-        runs = merged.unionByName(lines.select("count_run_id")).distinct()
+        runs = merged.unionByName(lines.select("run")).distinct()
         with self._folder.publish() as version:
             version.write_all({"totals": totals, "merged_runs": runs})
+        return version
 
 
 class MonthlySummary:
@@ -75,7 +83,7 @@ class MonthlySummary:
         latest = self._folder.latest()
         return latest and datetime.fromisoformat(latest.read_summary()["applied_until"])
 
-    def refresh(self, admissions: DataFrame, until: datetime) -> None:
+    def refresh(self, admissions: DataFrame, until: datetime) -> Version:
         """Add the stays that landed since the last refresh, each to its month of admission.
 
         ``until`` is a zoneless UTC time by which landing is complete: a row that turned up later
@@ -83,7 +91,7 @@ class MonthlySummary:
         """
         since = self.applied_until()
         if since and until <= since:
-            return
+            return self._folder.current()
         landed = admissions.where(F.col("received_at") <= zoneless_time(until))
         if since:
             landed = landed.where(F.col("received_at") > zoneless_time(since))
@@ -91,6 +99,7 @@ class MonthlySummary:
         with self._folder.publish() as version:
             version.write("summary", _add_up(self._sums(), added, self.KEY))
             version.write_summary(applied_until=until.isoformat())
+        return version
 
     def _sums(self) -> DataFrame:
         return self._folder.read_current("summary", self._SCHEMA)
@@ -129,7 +138,7 @@ class UploadedAdmissions:
         """The uploads that were set aside for invalid quoting."""
         return self._folder.read("failed", UPLOADS.schema, self._folder.since_full())
 
-    def apply(self, uploads: DataFrame) -> None:
+    def apply(self, uploads: DataFrame) -> Version:
         """Apply a batch of different uploads. Batches may overlap and come in any order."""
         with self._folder.publish() as version:
             arrived = uploads.withColumns(
@@ -152,17 +161,37 @@ class UploadedAdmissions:
                     "failed": uploads.join(failed, "upload_id", "semi"),
                 }
             )
+        return version
 
-    def compact(self) -> None:
+    def compact(self) -> Version:
         """Write the table anew without replaced records; earlier versions are needless then."""
         tables = {"uploads": self._uploads(), "records": self.read(), "failed": self.failed_uploads()}
         with self._folder.publish(label=FULL) as version:
             version.write_all(tables)
+        return version
 
     def _uploads(self) -> DataFrame:
         return self._folder.read_current("uploads", self._UPLOADS_SCHEMA)
 
 
+def run_key_count_delivery(spark: SparkSession, key_counts_path: str, table_folder: str) -> Version:
+    """Merge the counting runs at a path into stored totals, passing over those merged before."""
+    return KeyTotals(spark, table_folder).merge(read_key_count_lines(spark, key_counts_path))
+
+
+def run_summary_refresh(
+    spark: SparkSession, admissions_path: str, table_folder: str, until: str
+) -> Version:
+    """Bring the stored monthly summary up to a UTC landing time, given in ISO form."""
+    admissions = ADMISSIONS.read_path(spark, admissions_path)
+    return MonthlySummary(spark, table_folder).refresh(admissions, datetime.fromisoformat(until))
+
+
+def run_upload_batch(spark: SparkSession, uploads_path: str, table_folder: str) -> Version:
+    """Apply the uploads at a path to a stored admission table, replacing earlier versions."""
+    return UploadedAdmissions(spark, table_folder).apply(read_uploads(spark, uploads_path))
+
+
 def key_count_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored totals after all counting runs have been merged, in several deliveries."""
     totals = KeyTotals(spark, scratch_folder(spark, "key-totals"))

@@ -28,15 +28,15 @@ def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines as ``line_id``, ``count_run_id``, ``count_file`` and ``raw_line``.
 
     The path is a landed ``.parquet`` table, the output folder of a counting job, or a folder of
-    delivered files. Among files, those in the same folder form one counting run.
+    delivered files. Among files, those in the same folder form one counting run, and that
+    folder's path is its ``count_run_id``.
     """
     if is_table(path):
         return KEY_COUNT_LINES.read_path(spark, path)
     published = VersionedFolder(spark, path).latest()
     return read_numbered_lines(spark, published.path(COUNTS) if published else path).selectExpr(
         "shiftright(xxhash64(file), 1) + line_no AS line_id",
-        "xxhash64(left(file, length(file) - length(substring_index(file, '/', -1)))) "
-        "AS count_run_id",
+        "left(file, length(file) - length(substring_index(file, '/', -1)) - 1) AS count_run_id",
         "file AS count_file",
         "raw_line",
     )

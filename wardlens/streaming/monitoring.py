@@ -7,8 +7,8 @@ therefore remember the key of every sample, in state that lies on disk and is sp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.fields import RESOURCE_SERIES
 from wardlens.operators.series import SERIES_KEY, distinct_readings, only_series, series_report
-from wardlens.plans.monitoring import RESOURCE_SERIES
 from wardlens.sources.tables import METRIC_SAMPLES
 from wardlens.streaming.live import STATE_ON_DISK, ReplacedTable, UpdatedTable
 from wardlens.streaming.retention import SUMMARY_SCHEMA, live_summaries
