@@ -92,7 +92,9 @@ def write_table(folder: Path, table: Table, rows: Sequence[Mapping | tuple]) ->
     path = Path(table.path(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
     part = path / f"part-{len(list(path.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(named, schema), part)
+    # A running stream must not see half a file.
+    pq.write_table(pa.Table.from_pylist(named, schema), path / ".landing")
+    (path / ".landing").rename(part)
     return str(path)
 
 

@@ -75,7 +75,8 @@ def forest_rules(version: Version, model: PipelineModel, features: Features) ->
         *(_Scale(name, scores) for name in features.scores),
         *(_Scale(b.getInputCol(), dict(enumerate(b.getSplits()[:-1]))) for b in bucketizers),
     ]
-    stored = version.spark.read.parquet(f"{version.path(MODEL)}/stages/*_RandomForest*/data")
+    forest_stage = f"{len(model.stages) - 1}_{model.stages[-1].uid}"
+    stored = version.read(f"{MODEL}/stages/{forest_stage}/data")
     nodes = stored.selectExpr("treeID", "nodeData.*").selectExpr("* EXCEPT (split)", "split.*")
     rules = nodes.groupBy("treeID").applyInPandas(lambda tree: _rules(tree, inputs), _RULE_SCHEMA)
     return rules.withColumn("predicted_aid", label_text("int(yes_probability > 0.5)"))

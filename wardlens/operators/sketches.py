@@ -36,8 +36,10 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
         )
     )
     commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
+    # Spark fails to combine no sketches at all; with a grouping key, there is no group then.
     return (
-        shares.selectExpr(f"{commonest} AS commonest", "sum(total) AS total")
+        shares.groupBy(F.lit(True))
+        .agg(F.expr(f"{commonest} AS commonest"), F.expr("sum(total) AS total"))
         .selectExpr(f"inline(commonest) AS ({column}, estimate)", "total")
         .where(f"estimate >= 0.9 * {share} * total")
     )
