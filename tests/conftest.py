@@ -75,7 +75,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Limits so low that a few rows take the ways meant for data of cluster size."""
-    configure(BROADCAST_BYTES.name, 1)
+    configure(BROADCAST_BYTES.name, 90)
     configure(HOT_GROUPS.name, 1)
     configure(LOCAL_SORT_ROWS.name, 8)
     configure(LARGE_UPLOAD_BYTES.name, 500)

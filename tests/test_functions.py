@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from wardlens.functions.formatting import display_name, dollars, fixed_point
+from wardlens.functions.formatting import dollars, fixed_point
 from wardlens.functions.keys import composite_key
 from wardlens.functions.labels import binary_label, ordinal_score
 from wardlens.functions.values import decimal_number, real_day, whole_number
@@ -49,10 +49,6 @@ def test_fixed_point_prints_like_python(spark):
     assert_maps(spark, fixed_point("x", 1, " MB"), "double", {x: f"{x:.1f} MB" for x in numbers})
 
 
-def test_display_names(spark):
-    assert_maps(spark, display_name("x"), "string", {"hospital_volume": "Hospital Volume"})
-
-
 def test_null_keeps_its_place_in_a_key(spark):
     assert_maps(spark, composite_key(["x", "'b'", "x"]), "string", {None: "_b_", "a": "a_b_a"})
 

@@ -108,10 +108,17 @@ def test_the_analysis_publishes_results_and_heat_maps(spark, csv_files, out):
     assert re.fullmatch(r"\d{8}T\d{6}Z", output.label)
     assert output.read_summary() == {"records": 5}
     tables = {path.name for path in Path(output.folder).iterdir() if path.is_dir()}
-    assert tables == {*analysis.ANALYSES, *(f"{name}_cells" for name in analysis.COUNT_ANALYSES)}
+    assert tables == {*analysis.ANALYSES, "heat_map_cells"}
+    cells = output.read("heat_map_cells")
+    assert {row.analysis for row in cells.collect()} == set(analysis.COUNT_ANALYSES)
     assert_same_rows(
-        output.read("temporal_analysis_cells"),
-        [(None, None, 1, 1, 2), (None, 2024, 1, 2, 0), (2, None, 2, 1, 0), (2, 2024, 2, 2, 3)],
+        cells.where("analysis = 'temporal_analysis'").drop("analysis"),
+        [
+            (None, None, 1, 1, 2),
+            (None, "2024", 1, 2, 0),
+            ("2", None, 2, 1, 0),
+            ("2", "2024", 2, 2, 3),
+        ],
     )
 
 

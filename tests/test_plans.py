@@ -6,9 +6,10 @@ import pytest
 
 from wardlens.operators.columns import with_calendar
 from wardlens.operators.series import retain_latest
-from wardlens.plans import aid_page, analysis, billing, counting, hospitals, monitoring, uploads
+from wardlens.plans import aid_page, analysis, billing, counting, hospitals, monitoring
 from wardlens.sources.admission_files import admission_records
-from wardlens.sources.tables import ADMISSION_LINES, METRIC_SAMPLES
+from wardlens.sources.tables import ADMISSION_LINES, METRIC_SAMPLES, UPLOADS
+from wardlens.sources.uploads import typed_upload_records
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -66,6 +67,6 @@ def test_counting_splits_each_line_once_and_in_the_jvm(spark, landed, plan_of):
 def test_parsing_code_is_short_enough_to_be_compiled(spark, landed, plan_of, configure):
     configure("spark.sql.adaptive.enabled", "false")
     lines = with_calendar(admission_records(ADMISSION_LINES.read(spark, landed)))
-    for records in (lines, uploads.upload_records(spark, landed)):
+    for records in (lines, typed_upload_records(UPLOADS.read(spark, landed))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

@@ -59,7 +59,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, kind)
 
 def test_a_running_report_is_readable_and_keeps_few_versions(spark, tmp_path):
     report = monitoring.SeriesReports(spark, str(tmp_path / "live"))
-    report.full_every = 2
+    report.full_every = report.superseded_versions = 2
     assert report.read().isEmpty()
     query = report.start(write_table(tmp_path, METRIC_SAMPLES, [sample(9, "cpu_percent", 0, 1.0)]))
     try:

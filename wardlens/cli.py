@@ -29,6 +29,7 @@ JOBS = {
     "calendar": loading.run_calendar_table,
     "audit": audits.run_file_audit,
     "analyse": analysis.run_admission_analysis,
+    "load-uploads": uploads.run_upload_load,
     "analyse-uploads": uploads.run_upload_analysis,
     "deliver-counts": upserts.run_key_count_delivery,
     "refresh-summary": upserts.run_summary_refresh,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import join_on
 from wardlens.operators.ranking import with_position
 from wardlens.settings import LOCAL_SORT_ROWS
-from wardlens.sources.scratch import checkpointed_with
+from wardlens.sources.scratch import checkpointed, checkpointed_with
 
 
 def dense_cells(
@@ -17,12 +17,18 @@ def dense_cells(
     """Every cell of each group's map, with 0 where ``counts`` has no row for it.
 
     ``row_no`` and ``col_no`` number the labels from 1 in ascending order, null first. The counts
-    are measured: a small map is filled in one step, any other across the cluster.
+    are measured: if all maps are small, each is filled by one task, otherwise across the cluster.
     """
+    # No map has more cells than counts times columns.
     at_most = f"double(count(*)) * approx_count_distinct(xxhash64({column}))"
-    counts, measured = checkpointed_with(counts, cells=at_most)
+    if by:
+        counts = checkpointed(counts)
+        sizes = counts.groupBy(*by).agg(F.expr(f"{at_most} AS cells"))
+        measured = sizes.selectExpr("coalesce(max(cells), 0) AS cells").first()
+    else:
+        counts, measured = checkpointed_with(counts, cells=at_most)
     is_small = measured["cells"] <= LOCAL_SORT_ROWS.get(counts.sparkSession)
-    cells = (_small_map if is_small else _large_map)(counts, row, column, value, by)
+    cells = (_small_maps if is_small else _large_maps)(counts, row, column, value, by)
     return cells.selectExpr(
         *by, row, column, "row_no", "col_no", f"coalesce({value}, 0) AS {value}"
     )
@@ -38,11 +44,13 @@ def as_matrix(cells: DataFrame, row: str, column: str, value: str, labels: str)
     )
 
 
-def _small_map(counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]) -> DataFrame:
-    whole_map = Window.partitionBy(*by, F.spark_partition_id())
+def _small_maps(
+    counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]
+) -> DataFrame:
+    whole_map = Window.partitionBy(*by or [F.spark_partition_id()])
     axis = F.sort_array(F.collect_set(F.struct(column)).over(whole_map))
     return (
-        counts.coalesce(1)
+        (counts if by else counts.coalesce(1))
         .withColumns({"row_no": F.dense_rank().over(whole_map.orderBy(row)), "axis": axis})
         .selectExpr("* EXCEPT (axis)", "posexplode(axis) AS (place, label)")
         .groupBy(*by, row, "row_no", F.expr("place + 1 AS col_no"), "label")
@@ -51,7 +59,9 @@ def _small_map(counts: DataFrame, row: str, column: str, value: str, by: Sequenc
     )
 
 
-def _large_map(counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]) -> DataFrame:
+def _large_maps(
+    counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]
+) -> DataFrame:
     """Only the distinct labels are laid out into cells, so the work is that of the output."""
     labels = counts.selectExpr(
         *by, f"stack(2, true, {row}, NULL, false, NULL, {column}) AS (is_row, {row}, {column})"

@@ -20,8 +20,8 @@ class GroupFigures:
     """One row of figures per group, computed once and measured.
 
     If the measured size allows, the figures are broadcast and the rows never move. Otherwise only
-    those of the ``HOT_GROUPS`` largest groups are; every other group then holds less than that
-    fraction of the rows and is safe in a shuffle join.
+    those of the ``HOT_GROUPS`` largest groups are, within the same size; the other groups then each
+    hold a small fraction of the rows and are safe in a shuffle join.
 
     ``size`` names the column that tells how many rows a group has. Without ``keys`` all rows form
     one group.
@@ -34,10 +34,10 @@ class GroupFigures:
         )
         self.is_empty = measured["groups"] == 0
         self._hot = None
-        spark = figures.sparkSession
-        if keys and measured["bytes"] > BROADCAST_BYTES.get(spark):
-            largest = self._figures.orderBy(F.desc(size)).limit(HOT_GROUPS.get(spark))
-            self._hot = F.broadcast(checkpointed(largest))
+        limit, hot_groups = (s.get(figures.sparkSession) for s in (BROADCAST_BYTES, HOT_GROUPS))
+        if keys and measured["bytes"] > limit:
+            fitting = self._figures.where(f"{_row_bytes(figures)} <= {limit // hot_groups}")
+            self._hot = F.broadcast(checkpointed(fitting.orderBy(F.desc(size)).limit(hot_groups)))
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the figures to the rows; ``how="left"`` keeps rows whose group has none."""

@@ -48,11 +48,10 @@ def retain_latest(samples: DataFrame, keep: int = RETAINED_SAMPLES) -> DataFrame
     return top_k(readings, [F.desc("elapsed_ms")], keep, "recency", by=SERIES_KEY)
 
 
-def series_report(samples: DataFrame) -> DataFrame:
-    """Count, peak, mean, first and last value of each run's series; also for streams."""
+def series_report(readings: DataFrame) -> DataFrame:
+    """Count, peak, mean, first and last of each run's distinct readings; also for streams."""
     return (
-        distinct_readings(samples.select(*SAMPLE_KEY, "metric_value"))
-        .groupBy(*SERIES_KEY)
+        readings.groupBy(*SERIES_KEY)
         .agg(
             F.expr("count(*) AS samples"),
             F.expr("max(metric_value) AS max_value"),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,12 +229,10 @@ def aid_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aid_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's share of the trained classifier's impurity reduction."""
     forest = train_on_lines(KEY_COUNT_LINES.read(spark, sf_dir)).stages[-1]
-    shares = zip(LINE_FEATURES.names, forest.featureImportances.toArray().tolist())
-    ranked = enumerate(sorted(shares, key=lambda share: (-share[1], share[0])), 1)
-    return spark.createDataFrame(
-        [(feature, share, rank) for rank, (feature, share) in ranked],
-        "feature string, importance double, importance_rank int",
-    )
+    shares = {"feature": LINE_FEATURES.names, "importance": forest.featureImportances.toArray()}
+    features = spark.createDataFrame(pa.table(shares))
+    order = largest_first("importance", "feature")
+    return top_k(features, order, len(LINE_FEATURES.names), "importance_rank")
 
 
 def aid_forest_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
-from wardlens.functions.formatting import display_name
 from wardlens.functions.values import finite
 from wardlens.operators.columns import with_calendar
 from wardlens.operators.ranking import top_k
-from wardlens.plans.heatmaps import HEAT_MAPS
+from wardlens.plans.heatmaps import heat_map_cells
 from wardlens.plans.hospitals import busiest_hospitals
 from wardlens.sources.admission_files import admission_records, read_admission_lines
 from wardlens.sources.scratch import checkpointed_with, scratch_folder
@@ -29,6 +28,7 @@ COUNT_ANALYSES = {
     "emergency_risk": ("region", "emergency_risk"),
 }
 ANALYSES = COUNT_ANALYSES | {HOSPITAL_VOLUME: ("hospital",), AVG_BILLING: ("insurance_provider",)}
+HEAT_MAP_CELLS = "heat_map_cells"
 PREVIEW_ROWS = 15
 
 _log = logging.getLogger(__name__)
@@ -50,11 +50,11 @@ def count_groups(admissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _grouping_sets(admissions, COUNT_ANALYSES, by)
 
 
-def one_analysis(groups: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+def one_analysis(groups: DataFrame, name: str) -> DataFrame:
     """The result table of one analysis, with only its own columns, cut from all groups."""
     figures = ["patients", "avg_billing"] if name == AVG_BILLING else ["patients"]
-    result = groups.where(_is(name)).selectExpr(*by, *ANALYSES[name], *figures)
-    return busiest_hospitals(result, by) if name == HOSPITAL_VOLUME else result
+    result = groups.where(_is(name)).selectExpr(*ANALYSES[name], *figures)
+    return busiest_hospitals(result) if name == HOSPITAL_VOLUME else result
 
 
 def text_keys() -> list[str]:
@@ -69,20 +69,21 @@ def text_keys() -> list[str]:
 def run_admission_analysis(spark: SparkSession, input_path: str, output_folder: str) -> Version:
     """Analyse raw admission files and publish all that the dashboard shows.
 
-    That is a table for each of the ``ANALYSES`` and a table ``<analysis>_cells`` for each heat
-    map. The summary has the number of ``records``.
+    That is a table for each of the ``ANALYSES``, and the ``heat_map_cells`` of the four counts.
+    The summary has the number of ``records``.
     """
     admissions = admission_records(read_admission_lines(spark, input_path))
     with VersionedFolder(spark, output_folder).publish() as output:
         records = f"coalesce(sum(if(analysis = '{AVG_BILLING}', patients, 0)), 0)"
         groups, summary = checkpointed_with(analysis_groups(admissions), records=records)
         results = {name: one_analysis(groups, name) for name in ANALYSES}
-
-        def write_cells(name: str) -> None:
-            output.write(f"{name}_cells", HEAT_MAPS[name].cells(results[name], "patients"))
-
-        heat_maps = [partial(write_cells, name) for name in HEAT_MAPS]
-        run_together(spark, [*heat_maps, partial(output.write_all, results)])
+        run_together(
+            spark,
+            [
+                lambda: output.write_all(results),
+                lambda: output.write(HEAT_MAP_CELLS, heat_map_cells(groups)),
+            ],
+        )
         output.write_summary(**summary)
     _log.info("Analysed %d records into %s", summary["records"], output.folder)
     return output
@@ -112,9 +113,9 @@ def result_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     ranked_figure = F.when(_is(HOSPITAL_VOLUME) | _is(AVG_BILLING), F.col("figure"))
     order = [ranked_figure.desc_nulls_last(), *map(F.asc_nulls_last, _key_columns(ANALYSES))]
     first_rows = top_k(groups, order, PREVIEW_ROWS, "row_no", by=["analysis"])
-    return first_rows.withColumn("title", display_name("analysis")).selectExpr(
-        "title", "row_no", *text_keys(), "figure"
-    )
+    preview = first_rows.selectExpr("analysis AS title", "row_no", *text_keys(), "figure")
+    titles = {name: name.replace("_", " ").title() for name in ANALYSES}
+    return preview.replace(titles, subset=["title"])
 
 
 def _grouping_sets(

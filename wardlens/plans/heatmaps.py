@@ -1,6 +1,6 @@
 """The dashboard's heat maps, with every cell filled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,16 +21,17 @@ class HeatMap:
     column: str
     keeps_unknown: bool
 
-    def cells(self, counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-        """All cells of the map, given the counts of those that occur."""
-        if not self.keeps_unknown:
-            counts = counts.where(f"{self.row} IS NOT NULL AND {self.column} IS NOT NULL")
-        return dense_cells(counts, self.row, self.column, value, by)
+    @property
+    def is_shown(self) -> str:
+        """SQL for whether a group has a place on the map."""
+        known = f"{self.row} IS NOT NULL AND {self.column} IS NOT NULL"
+        return "true" if self.keeps_unknown else known
 
-    def count(self, admissions: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-        """All cells of the map, counted from admissions."""
-        counts = count_by(with_calendar(admissions), [*by, self.row, self.column], value)
-        return self.cells(counts, value, by)
+    def count(self, admissions: DataFrame, value: str) -> DataFrame:
+        """All cells of the map, with the number of admissions in the column ``value``."""
+        shown = with_calendar(admissions).where(self.is_shown)
+        counts = count_by(shown, [self.row, self.column], value)
+        return dense_cells(counts, self.row, self.column, value)
 
 
 # The heat map of each count analysis.
@@ -42,6 +43,33 @@ HEAT_MAPS = {
 }
 
 
+def heat_map_cells(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All cells of all four maps, from the ``patients`` in the groups of each ``analysis``.
+
+    ``row_label`` and ``column_label`` are text, but years and months are ordered as numbers.
+    """
+    types = dict(groups.dtypes)
+
+    def label(column: str) -> str:
+        number = column if types[column] == "int" else "0"
+        return f"named_struct('number', {number}, 'text', string({column}))"
+
+    def per_map(choose: Callable[[HeatMap], str]) -> str:
+        cases = (f"WHEN '{name}' THEN {choose(heat_map)}" for name, heat_map in HEAT_MAPS.items())
+        return f"CASE analysis {' '.join(cases)} END"
+
+    maps = [*by, "analysis"]
+    counts = groups.where(per_map(lambda heat_map: heat_map.is_shown)).selectExpr(
+        *maps,
+        f"{per_map(lambda heat_map: label(heat_map.row))} AS row_key",
+        f"{per_map(lambda heat_map: label(heat_map.column))} AS column_key",
+        "patients",
+    )
+    labels = ("row_key.text AS row_label", "column_key.text AS column_label")
+    cells = dense_cells(counts, "row_key", "column_key", "patients", maps)
+    return cells.selectExpr(*maps, *labels, "row_no", "col_no", "patients")
+
+
 def region_area_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per region with its patients in each area type, unknown labels included."""
     cells = HEAT_MAPS["regional_distribution"].count(ADMISSIONS.read(spark, sf_dir), "patients")

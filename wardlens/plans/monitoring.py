@@ -11,6 +11,7 @@ from wardlens.operators.series import (
     RETAINED_SAMPLES,
     SAMPLE_KEY,
     SERIES_KEY,
+    distinct_readings,
     in_chart_units,
     only_series,
     retain_latest,
@@ -25,48 +26,44 @@ from wardlens.sources.versions import Version, VersionedFolder
 RETAINED = "retained_samples"
 REPORT = "report"
 
-_PEAK = "max({value})"
-_MEAN = "avg({value})"
-_GROWTH = "max_by({value}, {time}) - min_by({value}, {time})"
-# Each column of a run's report: its series, its aggregate, and the unit that it is divided by.
+# Each column of a run's report: its series, and how it follows from that series' summary.
 _RUN_FIGURES = {
-    "max_cpu_percent": ("cpu_percent", _PEAK, 1),
-    "avg_cpu_percent": ("cpu_percent", _MEAN, 1),
-    "peak_process_memory_mb": ("process_memory_bytes", _PEAK, BYTES_PER_MB),
-    "total_read_mb": ("disk_read_bytes", _GROWTH, BYTES_PER_MB),
-    "total_write_mb": ("disk_write_bytes", _GROWTH, BYTES_PER_MB),
-    "total_sent_mb": ("network_sent_bytes", _GROWTH, BYTES_PER_MB),
-    "total_recv_mb": ("network_recv_bytes", _GROWTH, BYTES_PER_MB),
+    "max_cpu_percent": ("cpu_percent", "max_value"),
+    "avg_cpu_percent": ("cpu_percent", "avg_value"),
+    "peak_process_memory_mb": ("process_memory_bytes", f"max_value / {BYTES_PER_MB}"),
+    "total_read_mb": ("disk_read_bytes", f"delta / {BYTES_PER_MB}"),
+    "total_write_mb": ("disk_write_bytes", f"delta / {BYTES_PER_MB}"),
+    "total_sent_mb": ("network_sent_bytes", f"delta / {BYTES_PER_MB}"),
+    "total_recv_mb": ("network_recv_bytes", f"delta / {BYTES_PER_MB}"),
 }
 
 
 def performance_report(samples: DataFrame, retained: DataFrame) -> DataFrame:
     """Each run's duration over all its samples, and its other figures over the retained ones."""
-    figures = []
-    for column, (series, aggregate, unit) in _RUN_FIGURES.items():
-        figure = aggregate.format(
-            value=f"if(series = '{series}', metric_value, NULL)",
-            time=f"if(series = '{series}', elapsed_ms, NULL)",
-        )
-        figures.append(F.expr(f"coalesce({figure}, 0) / {unit} AS {column}"))
-    ends = samples.groupBy("run_id").agg(F.expr("max(elapsed_ms) AS elapsed_ms"))
+    figures = [
+        F.expr(f"coalesce(max({figure}) FILTER (WHERE series = '{series}'), 0) AS {column}")
+        for column, (series, figure) in _RUN_FIGURES.items()
+    ]
+    ends = samples.groupBy("run_id").agg(F.expr("max(elapsed_ms) AS last_elapsed_ms"))
     return (
-        retained.unionByName(ends, allowMissingColumns=True)
+        series_report(retained)
+        .unionByName(ends, allowMissingColumns=True)
         .groupBy("run_id")
-        .agg(F.expr("max(elapsed_ms) / 1000 AS duration_seconds"), *figures)
+        .agg(F.expr("max(last_elapsed_ms) / 1000 AS duration_seconds"), *figures)
     )
 
 
-def cpu_load_bins(samples: DataFrame) -> DataFrame:
+def cpu_load_bins(samples: DataFrame, has_copies: bool = True) -> DataFrame:
     """Each run's CPU readings in 20 bins of equal width."""
     cpu = only_series(samples, ["cpu_percent"])
-    return histogram(cpu, "metric_value", ["run_id"], "samples", identity=["run_id", "elapsed_ms"])
+    identity = ("run_id", "elapsed_ms") if has_copies else ()
+    return histogram(cpu, "metric_value", ["run_id"], "samples", identity=identity)
 
 
-def intensity_map(samples: DataFrame) -> DataFrame:
+def intensity_map(samples: DataFrame, has_copies: bool = True) -> DataFrame:
     """Each CPU and memory reading scaled from 0 to 1 within its run and series."""
     resources = in_chart_units(only_series(samples, RESOURCE_SERIES))
-    scaled = with_intensity(resources, "metric_value", SERIES_KEY, identity=SAMPLE_KEY)
+    scaled = with_intensity(resources, "metric_value", SERIES_KEY, SAMPLE_KEY if has_copies else ())
     return scaled.select(*SAMPLE_KEY, "intensity")
 
 
@@ -99,8 +96,8 @@ def run_performance_report(spark: SparkSession, samples_path: str, output_folder
             [
                 write_report,
                 lambda: output.write("series", series_wide(retained)),
-                lambda: output.write("cpu_histogram", cpu_load_bins(retained)),
-                lambda: output.write("intensity", intensity_map(retained)),
+                lambda: output.write("cpu_histogram", cpu_load_bins(retained, has_copies=False)),
+                lambda: output.write("intensity", intensity_map(retained, has_copies=False)),
             ],
         )
     return output
@@ -120,7 +117,7 @@ def latest_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def metric_series_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A summary of every run's series over its whole history."""
-    return series_report(METRIC_SAMPLES.read(spark, sf_dir))
+    return series_report(distinct_readings(METRIC_SAMPLES.read(spark, sf_dir)))
 
 
 def metric_series_wide(spark: SparkSession, sf_dir: str) -> DataFrame:

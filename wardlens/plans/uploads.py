@@ -1,27 +1,27 @@
 """Checks and analyses for each uploaded file by itself."""
 
 import math
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.concurrency import run_together
 from wardlens.fields import ADMISSION_FIELDS, ADMISSION_HEADER
 from wardlens.operators.ranking import largest_first
-from wardlens.plans.analysis import (
-    HOSPITAL_VOLUME,
-    analysis_groups,
-    count_groups,
-    one_analysis,
-    text_keys,
-)
-from wardlens.plans.heatmaps import HEAT_MAPS, HeatMap
+from wardlens.plans.analysis import HOSPITAL_VOLUME, analysis_groups, count_groups, text_keys
+from wardlens.plans.heatmaps import heat_map_cells
 from wardlens.plans.hospitals import TOP_HOSPITALS
 from wardlens.sources.filesystem import Location
-from wardlens.sources.scratch import checkpointed, scratch_folder
+from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import UPLOADS
-from wardlens.sources.uploads import is_readable, read_uploads, split_uploads, typed_upload_records
+from wardlens.sources.uploads import (
+    FAILED,
+    RECORDS,
+    is_readable,
+    read_uploads,
+    split_uploads,
+    typed_upload_records,
+    unreadable_uploads,
+)
 from wardlens.sources.versions import Version, VersionedFolder
 
 RESULTS = "results"
@@ -59,6 +59,15 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def run_upload_load(spark: SparkSession, uploads_path: str, output_folder: str) -> Version:
+    """Publish the typed ``records`` of all readable uploads, and the ``failed`` uploads whole."""
+    uploads = read_uploads(spark, uploads_path)
+    tables = {RECORDS: typed_upload_records(uploads), FAILED: unreadable_uploads(uploads)}
+    with VersionedFolder(spark, output_folder).publish() as output:
+        output.write_all(tables)
+    return output
+
+
 def run_upload_analysis(spark: SparkSession, uploads_path: str, output_folder: str) -> Version:
     """Publish the six ``results`` of every readable upload, and the ``outcomes`` of all uploads.
 
@@ -89,7 +98,8 @@ def read_upload_results(spark: SparkSession, folder: str, upload_id: int) -> Dat
 
 def upload_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed records of all readable uploads, numbered within their files."""
-    return typed_upload_records(UPLOADS.read(spark, sf_dir))
+    folder = scratch_folder(spark, "upload-records")
+    return run_upload_load(spark, UPLOADS.path(sf_dir), folder).read(RECORDS)
 
 
 def upload_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,22 +115,8 @@ def upload_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upload_heatmap_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the four heat maps that each uploader sees, with axes from that file alone."""
-    by = ["upload_id"]
-    groups = checkpointed(count_groups(typed_upload_records(UPLOADS.read(spark, sf_dir)), by))
-
-    def cells(name: str, heat_map: HeatMap) -> DataFrame:
-        return heat_map.cells(one_analysis(groups, name, by), "patients", by).selectExpr(
-            *by,
-            f"'{name}' AS analysis",
-            f"string({heat_map.row}) AS row_label",
-            f"string({heat_map.column}) AS column_label",
-            "row_no",
-            "col_no",
-            "patients",
-        )
-
-    maps = run_together(spark, [partial(cells, *named) for named in HEAT_MAPS.items()])
-    return reduce(DataFrame.unionByName, maps)
+    records = typed_upload_records(UPLOADS.read(spark, sf_dir))
+    return heat_map_cells(count_groups(records, ["upload_id"]), ["upload_id"])
 
 
 def _bucketed_results(uploads: DataFrame, buckets: int) -> DataFrame:

@@ -18,6 +18,8 @@ from wardlens.sources.key_count_files import read_key_count_lines, with_addable_
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES, UPLOADS
 from wardlens.sources.uploads import (
+    FAILED,
+    RECORDS,
     UPLOAD_RECORDS_SCHEMA,
     is_readable,
     read_uploads,
@@ -122,12 +124,12 @@ class UploadedAdmissions:
 
     def read(self) -> DataFrame:
         """The current records, under the 21 admission fields."""
-        stored = self._folder.read("records", UPLOAD_RECORDS_SCHEMA, self._folder.since_full())
+        stored = self._folder.read(RECORDS, UPLOAD_RECORDS_SCHEMA, self._folder.since_full())
         return stored.join(_current_uploads(self._uploads()), "upload_id", "left_semi")
 
     def files(self) -> DataFrame:
         """Each file's current ``upload_id``, its number of ``versions`` and of stored ``records``."""
-        stored = self._folder.read("records", "upload_id bigint", self._folder.since_full())
+        stored = self._folder.read(RECORDS, "upload_id bigint", self._folder.since_full())
         return (
             _current_uploads(self._uploads())
             .join(count_by(stored, ["upload_id"], "records"), "upload_id", "left")
@@ -136,7 +138,7 @@ class UploadedAdmissions:
 
     def failed_uploads(self) -> DataFrame:
         """The uploads that were set aside for invalid quoting."""
-        return self._folder.read("failed", UPLOADS.schema, self._folder.since_full())
+        return self._folder.read(FAILED, UPLOADS.schema, self._folder.since_full())
 
     def apply(self, uploads: DataFrame) -> Version:
         """Apply a batch of different uploads. Batches may overlap and come in any order."""
@@ -157,15 +159,15 @@ class UploadedAdmissions:
             failed = known.where(is_new).where("NOT readable")
             version.write_all(
                 {
-                    "records": typed_upload_records(uploads.join(replacing, "upload_id", "semi")),
-                    "failed": uploads.join(failed, "upload_id", "semi"),
+                    RECORDS: typed_upload_records(uploads.join(replacing, "upload_id", "semi")),
+                    FAILED: uploads.join(failed, "upload_id", "semi"),
                 }
             )
         return version
 
     def compact(self) -> Version:
         """Write the table anew without replaced records; earlier versions are needless then."""
-        tables = {"uploads": self._uploads(), "records": self.read(), "failed": self.failed_uploads()}
+        tables = {"uploads": self._uploads(), RECORDS: self.read(), FAILED: self.failed_uploads()}
         with self._folder.publish(label=FULL) as version:
             version.write_all(tables)
         return version

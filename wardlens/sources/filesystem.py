@@ -45,6 +45,9 @@ class Location:
         self._files.mkdirs(self._path)
 
     def rename(self, target: str) -> None:
+        """Give this folder a path that is still free. Hadoop would move it into a taken one."""
+        if self._files.exists(self._path_class(target)):
+            raise FileExistsError(f"{target} exists already")
         if not self._files.rename(self._path, self._path_class(target)):
             raise OSError(f"Could not rename {self.path} to {target}")
 

@@ -13,6 +13,9 @@ from wardlens.sources.admission_files import typed_fields
 from wardlens.sources.tables import UPLOADS, is_table
 from wardlens.sources.text_files import read_whole_files
 
+# The names under which jobs store the records of readable uploads, and the other uploads.
+RECORDS = "records"
+FAILED = "failed"
 UPLOAD_RECORDS_SCHEMA = (
     f"upload_id bigint, record_no bigint, field_count int, {ADMISSION_FIELDS_SCHEMA}"
 )

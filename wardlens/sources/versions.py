@@ -128,30 +128,42 @@ class VersionedFolder:
         """A table of the latest version; no rows before the first one."""
         return self.read(table, schema, self.versions()[-1:])
 
+    def holds(self, number: int, label: str) -> bool:
+        """Whether a version exists, found without listing all others."""
+        return Location(self.spark, self._path(number, label)).exists()
+
     @contextmanager
-    def publish(self, number: int | None = None, label: str | None = None) -> Iterator[Version]:
-        """Stage a version and publish it if the block ends without an error.
+    def publish(self, label: str | None = None) -> Iterator[Version]:
+        """Stage the next version and publish it if the block ends without an error.
 
-        By default it takes the next number and is labelled with the UTC time of this call.
+        By default it is labelled with the UTC time of this call.
         """
-        number = self.next_number() if number is None else number
+        number = self.next_number()
         label = label or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+        with self.publish_as(number, label) as version:
+            yield version
+            if self.next_number() != number:
+                raise FileExistsError(f"Another writer has published in {self.folder} meanwhile")
+
+    @contextmanager
+    def publish_as(self, number: int, label: str) -> Iterator[Version]:
+        """Like ``publish``, for a writer that numbers its versions itself."""
         staging = Location(self.spark, f"{self.folder}/_staging-{uuid.uuid4().hex}")
-        target = f"{self.folder}/v{number:010d}-{label}"
         version = Version(self.spark, staging.path, number, label)
         staging.make_folder()
         try:
             yield version
-            if number < self.next_number():
-                raise FileExistsError(f"Another writer published version {number} of {self.folder}")
-            staging.rename(target)
+            staging.rename(self._path(number, label))
         except BaseException:
             staging.remove()
             raise
-        version.folder = target
+        version.folder = self._path(number, label)
         self._published.append(version)
 
     def discard_own_before(self, number: int) -> None:
         """Remove the versions below a number that this very object published."""
         while self._published and self._published[0].number < number:
             Location(self.spark, self._published.pop(0).folder).remove()
+
+    def _path(self, number: int, label: str) -> str:
+        return f"{self.folder}/v{number:010d}-{label}"

@@ -13,7 +13,12 @@ from wardlens.plans.counting import count_lines
 from wardlens.plans.hospitals import busiest_hospitals
 from wardlens.sources.key_count_files import KEY_COUNTS_SCHEMA
 from wardlens.sources.tables import ADMISSION_LINES, ADMISSIONS, UPLOADS
-from wardlens.sources.uploads import UPLOAD_RECORDS_SCHEMA, typed_upload_records, unreadable_uploads
+from wardlens.sources.uploads import (
+    FAILED,
+    UPLOAD_RECORDS_SCHEMA,
+    typed_upload_records,
+    unreadable_uploads,
+)
 from wardlens.sources.versions import Version
 from wardlens.streaming.live import ROWS, STATE_ON_DISK, AppendedTable, ReplacedTable
 
@@ -81,11 +86,11 @@ class IngestedUploads(AppendedTable):
 
     def write(self, version: Version, batch: DataFrame) -> None:
         records = with_calendar(typed_upload_records(batch))
-        version.write_all({ROWS: records, "failed": unreadable_uploads(batch)})
+        version.write_all({ROWS: records, FAILED: unreadable_uploads(batch)})
 
     def failed_uploads(self) -> DataFrame:
         """The uploads that were set aside for invalid quoting."""
-        return self.versions.read("failed", UPLOADS.schema, self.versions.since_full())
+        return self.versions.read(FAILED, UPLOADS.schema, self.versions.since_full())
 
 
 def patient_count_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

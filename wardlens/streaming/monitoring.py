@@ -26,7 +26,7 @@ class SeriesReports(UpdatedTable):
     settings = STATE_ON_DISK
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return series_report(arriving)
+        return series_report(distinct_readings(arriving.drop("sampled_at")))
 
 
 class LivePerformance(UpdatedTable):

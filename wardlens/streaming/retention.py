@@ -28,66 +28,78 @@ SUMMARY_SCHEMA = (
     "peak_process_memory_mb double"
 )
 
-# A run's state has three lists. All rows but usable CPU and memory readings tell only the time.
+# The kinds of rows, and how many of each a run keeps. Other rows tell only the run's duration.
 _CPU, _MEMORY, _OTHER = range(3)
-_KEEP = (RETAINED_SAMPLES, RETAINED_SAMPLES, 1)
-_STATE_SCHEMA = "cpu binary, memory binary, other binary"
-_SAMPLE = np.dtype([("elapsed_ms", "<i8"), ("metric_value", "<f8")])
+_KEPT = (RETAINED_SAMPLES, RETAINED_SAMPLES, 1)
+_SAMPLE = np.dtype([("run_id", "<i8"), ("kind", "i1"), ("elapsed_ms", "<i8"), ("value", "<f8")])
+# A state key costs milliseconds in Python, more than a run's samples do, so neighbours share one.
+_RUNS_PER_SHARD = 64
 _BATCHES_PER_TRIM = 100
 
 
 def live_summaries(samples: DataFrame) -> DataFrame:
-    """A stream of the summaries, under ``SUMMARY_SCHEMA``, of the runs that each batch changes."""
+    """A stream of summaries under ``SUMMARY_SCHEMA``, with every run that a batch changes."""
     usable = is_finite("metric_value")
-    slot = (
+    kind = (
         F.when(usable & (F.col("series") == "cpu_percent"), _CPU)
         .when(usable & (F.col("series") == "process_memory_bytes"), _MEMORY)
         .otherwise(_OTHER)
     )
     return (
-        samples.select("run_id", slot.alias("slot"), *_SAMPLE.names)
-        .mapInPandas(_trim_and_pack, "run_id bigint, slot int, samples binary")
-        .groupBy("run_id")
+        samples.select("run_id", kind, "elapsed_ms", "metric_value")
+        .toDF(*_SAMPLE.names)
+        .mapInPandas(_trim_and_pack, "shard bigint, samples binary")
+        .groupBy("shard")
         .applyInPandasWithState(
-            _update_run, SUMMARY_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+            _update_shard, SUMMARY_SCHEMA, "samples binary", "update", GroupStateTimeout.NoTimeout
         )
     )
 
 
-def _latest(samples: np.ndarray, slot: int) -> np.ndarray:
-    _, in_time_order = np.unique(samples["elapsed_ms"], return_index=True)
-    return samples[in_time_order[-_KEEP[slot] :]]
-
-
 def _trim_and_pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while some := list(islice(batches, _BATCHES_PER_TRIM)):
-        rows = pd.concat(some)
-        samples = np.rec.fromarrays([rows[name] for name in _SAMPLE.names], dtype=_SAMPLE)
-        samples = np.asarray(samples)
-        packed = [
-            (run_id, slot, _latest(samples[places], slot).tobytes())
-            for (run_id, slot), places in rows.groupby(["run_id", "slot"]).indices.items()
-        ]
-        yield pd.DataFrame(packed, columns=["run_id", "slot", "samples"])
-
-
-def _update_run(
-    key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
+        kept = _latest(pd.concat(some).to_records(index=False).astype(_SAMPLE))
+        shards, starts = np.unique(kept["run_id"] // _RUNS_PER_SHARD, return_index=True)
+        packed = [part.tobytes() for part in np.split(kept, starts)[1:]]
+        yield pd.DataFrame({"shard": shards, "samples": packed})
+
+
+def _update_shard(
+    _shard: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    stored = state.get if state.exists else [b""] * len(_KEEP)
-    kept = [np.frombuffer(packed, _SAMPLE) for packed in stored]
+    kept = np.frombuffer(state.get[0] if state.exists else b"", _SAMPLE)
     for arrived in arrivals:
-        for slot, packed in zip(arrived["slot"], arrived["samples"]):
-            kept[slot] = _latest(np.concatenate([kept[slot], np.frombuffer(packed, _SAMPLE)]), slot)
-    state.update(tuple(samples.tobytes() for samples in kept))
-
-    cpu, memory = kept[_CPU]["metric_value"], kept[_MEMORY]["metric_value"]
-    yield pd.DataFrame(
-        {
-            "run_id": key,
-            "duration_seconds": np.concatenate(kept)["elapsed_ms"].max() / 1000,
-            "max_cpu_percent": cpu.max() if cpu.size else 0.0,
-            "avg_cpu_percent": cpu.mean() if cpu.size else 0.0,
-            "peak_process_memory_mb": memory.max() / BYTES_PER_MB if memory.size else 0.0,
-        }
-    )
+        kept = _latest(np.concatenate([kept, np.frombuffer(b"".join(arrived["samples"]), _SAMPLE)]))
+    state.update((kept.tobytes(),))
+    yield _summaries(pd.DataFrame(kept))
+
+
+def _latest(samples: np.ndarray) -> np.ndarray:
+    """The samples to keep, without copies, in order of run, kind and time."""
+    samples = samples[np.lexsort([samples[name] for name in ("elapsed_ms", "kind", "run_id")])]
+    samples = samples[_ends_a_stretch(samples, "run_id", "kind", "elapsed_ms")]
+    places = np.arange(len(samples))
+    newest = places[_ends_a_stretch(samples, "run_id", "kind")]
+    age = newest[np.searchsorted(newest, places)] - places
+    return samples[age < np.take(_KEPT, samples["kind"])]
+
+
+def _ends_a_stretch(samples: np.ndarray, *names: str) -> np.ndarray:
+    """Whether each sample is the last, or differs from the next in any of the named fields."""
+    ends = np.ones(len(samples), bool)
+    ends[:-1] = np.any([samples[name][:-1] != samples[name][1:] for name in names], axis=0)
+    return ends
+
+
+def _summaries(kept: pd.DataFrame) -> pd.DataFrame:
+    def values_of(kind: int) -> pd.api.typing.SeriesGroupBy:
+        return kept[kept["kind"] == kind].groupby("run_id")["value"]
+
+    cpu = values_of(_CPU)
+    figures = {
+        "duration_seconds": kept.groupby("run_id")["elapsed_ms"].max() / 1000,
+        "max_cpu_percent": cpu.max(),
+        "avg_cpu_percent": cpu.mean(),
+        "peak_process_memory_mb": values_of(_MEMORY).max() / BYTES_PER_MB,
+    }
+    return pd.DataFrame(figures).fillna(0.0).reset_index()
