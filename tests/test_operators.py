@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -61,6 +62,23 @@ def test_box_plots_per_group(rows):
     assert_same_rows(box_stats(rows, "amount", ["kind"], "size"), expected)
 
 
+def test_box_plots_of_large_groups_are_exact(spark, as_if_huge):
+    draw = np.random.default_rng(1)
+    groups = {
+        "smooth": draw.lognormal(size=60_002),
+        "ascending": np.arange(1002.0),
+        "tied": draw.integers(0, 5, 20_000) * 1.0,
+        "gap at the median": np.concatenate([draw.random(5000), draw.random(5000) + 1e6]),
+        "constant": np.zeros(3000),
+    }
+    kinds = [kind for kind, amounts in groups.items() for _ in amounts]
+    amounts = np.concatenate(list(groups.values()))
+    rows = spark.createDataFrame(pa.table({"id": range(len(kinds)), "kind": kinds, "x": amounts}))
+    with_copies = rows.union(rows.where("x > 3"))
+    expected = [(kind, *box_plot(amounts.tolist())) for kind, amounts in groups.items()]
+    assert_same_rows(box_stats(with_copies, "x", ["kind"], "size", ["kind", "id"]), expected)
+
+
 def test_box_plot_and_histogram_of_a_whole_table(rows):
     amounts = [row[2] for row in ROWS]
     assert_same_rows(box_stats(rows, "amount", [], "size"), [box_plot(amounts)])

@@ -2,10 +2,11 @@
 
 Results have the group's columns, the column named by ``count``, the quartiles ``q1`` to ``q3``,
 ``whisker_low`` and ``whisker_high`` (the extreme values inside the fences, which lie 1.5
-interquartile ranges outside the box) and the number of ``outliers`` beyond them.
+interquartile ranges outside the box) and the number of ``outliers`` beyond them. Rows that are
+equal in ``identity`` count once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wardlens.operators.ranking import with_running_totals
 from wardlens.settings import LOCAL_SORT_ROWS
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-# An estimated quartile is off by at most one in this many ranks.
+# An estimated quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 1000
 
 # The margin keeps a value that lies on a fence inside, whatever the last bit of the arithmetic.
@@ -29,20 +30,21 @@ def box_stats(
 ) -> DataFrame:
     """Exact statistics, with quartiles interpolated linearly, for groups of any size.
 
-    Groups are counted first. Those within ``LOCAL_SORT_ROWS`` are each sorted as one list;
-    larger ones are sorted across the cluster. Rows equal in ``identity`` count once.
+    Groups are counted first. Those within ``LOCAL_SORT_ROWS`` are each sorted as one list. Of a
+    larger one, only the values near its quartiles are sorted, across the cluster.
     """
-    rows = rows.where(is_finite(value))
+    values = _finite_values(rows, value, by, identity)
     limit = LOCAL_SORT_ROWS.get(rows.sparkSession)
-    sizes = rows.groupBy(*by).agg(F.expr("count(*) AS large_size"))
+    sizes = values.groupBy(*by).agg(F.expr("count(*) AS large_size"))
     large = GroupFigures(sizes.where(f"large_size > {limit}"), by, size="large_size")
-    values = without_copies(rows, identity).selectExpr(*by, f"double({value}) AS value")
     if large.is_empty:
-        stats = _small_group_stats(values, by)
+        stats = _small_group_stats(without_copies(values, identity), by)
     else:
-        small_groups = large.attach_to(values, "left").where("large_size IS NULL")
-        stats = _small_group_stats(small_groups, by).unionByName(
-            _large_group_stats(large.attach_to(values), by)
+        in_small = large.attach_to(values, "left").where("large_size IS NULL")
+        in_large = large.attach_to(values)
+        quartiles = _large_group_quartiles(without_copies(in_large, identity), by)
+        stats = _small_group_stats(without_copies(in_small, identity), by).unionByName(
+            _with_whiskers(quartiles, values, by, identity)
         )
     return stats.withColumnRenamed("n", count)
 
@@ -51,26 +53,35 @@ def approx_box_stats(
     rows: DataFrame, value: str, by: Sequence[str], count: str, identity: Sequence[str] = ()
 ) -> DataFrame:
     """Statistics from sketched quartiles, without sorting. All else is exact given those."""
-    values = without_copies(rows.where(is_finite(value)), identity).selectExpr(
-        *by, f"double({value}) AS value", "1 AS weight"
-    )
-    quartiles = values.groupBy(*by).agg(F.expr("count(*) AS n"), *approx_quartiles("value"))
-    return _with_whiskers(values, quartiles, by).withColumnRenamed("n", count)
+    values = _finite_values(rows, value, by, identity)
+    groups = without_copies(values, identity).groupBy(*by)
+    quartiles = groups.agg(F.expr("count(*) AS n"), *approx_quartiles("value"))
+    return _with_whiskers(quartiles, values, by, identity).withColumnRenamed("n", count)
 
 
 def approx_quartiles(value: str) -> list[Column]:
     """The aggregates ``q1`` to ``q3``, which Spark reads from one shared sketch."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    sketch = f"percentile_approx({value}, array({shares}), {SKETCH_ACCURACY})"
+    sketch = _sketch(value, QUARTILES.values())
     return [F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(QUARTILES)]
 
 
+def _finite_values(
+    rows: DataFrame, value: str, by: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    keys = dict.fromkeys([*by, *identity])
+    return rows.where(is_finite(value)).selectExpr(*keys, f"double({value}) AS value")
+
+
+def _sketch(value: str, shares: Iterable[float]) -> str:
+    return f"percentile_approx({value}, array({', '.join(map(str, shares))}), {SKETCH_ACCURACY})"
+
+
 def _small_group_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         values.groupBy(*by)
         .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS ascending"))
         .where("n > 0")
-        .selectExpr("*", *_quartiles(value_at="ascending[int({})]"))
+        .selectExpr("*", *_quartiles(value_at="ascending[int({0})]"))
         .selectExpr("*", f"filter(ascending, value -> {_INSIDE}) AS inside")
         .selectExpr(
             *by,
@@ -83,13 +94,31 @@ def _small_group_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _large_group_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    distinct = values.groupBy(*by, "value").agg(F.expr("count(*) AS weight"))
-    ranked = with_running_totals(distinct, ["value"], {"at_or_below": "weight"}, by)
-    sizes = GroupFigures(ranked.groupBy(*by).agg(F.expr("sum(weight) AS n")), by, size="n")
-    picks = _quartiles(value_at="min(value) FILTER (WHERE at_or_below > {})")
-    quartiles = sizes.attach_to(ranked).groupBy(*by, "n").agg(*map(F.expr, picks))
-    return _with_whiskers(ranked, quartiles, by)
+def _large_group_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact quartiles, for which only about one value in seventy is shuffled.
+
+    A sketch gives a narrow band around each quartile, three times as wide as its error can be.
+    Every value outside the bands is moved to a band's edge. That changes no rank inside them,
+    and lets each task reduce all such values to a few counts.
+    """
+    margin = 3 / SKETCH_ACCURACY
+    sketch = _sketch("value", (p + side * margin for p in QUARTILES.values() for side in (-1, 1)))
+    edges = [f"{name}_{side}" for name in QUARTILES for side in ("from", "to")]
+    bands = values.groupBy(*by).agg(
+        F.expr("count(*) AS n"), *(F.expr(f"{sketch}[{i}] AS {edge}") for i, edge in enumerate(edges))
+    )
+    into_band = [f"WHEN value >= {q}_from THEN least(value, {q}_to)" for q in reversed(QUARTILES)]
+    # Among few values, a band may not reach both neighbours of its quartile.
+    moved = f"CASE WHEN n < {SKETCH_ACCURACY} THEN value {' '.join(into_band)} ELSE q1_from END"
+    counted = (
+        GroupFigures(bands, by, size="n")
+        .attach_to(values)
+        .groupBy(*by, "n", F.expr(f"{moved} AS value"))
+        .agg(F.expr("count(*) AS weight"))
+    )
+    ranked = with_running_totals(counted, ["value"], {"at_or_below": "weight"}, by)
+    picks = _quartiles(value_at="min(value) FILTER (WHERE at_or_below > {0})")
+    return ranked.groupBy(*by, "n").agg(*map(F.expr, picks))
 
 
 def _quartiles(value_at: str) -> list[str]:
@@ -102,14 +131,20 @@ def _quartiles(value_at: str) -> list[str]:
     return quartiles
 
 
-def _with_whiskers(values: DataFrame, quartiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    fenced = GroupFigures(quartiles, by, size="n").attach_to(values)
+def _with_whiskers(
+    quartiles: DataFrame, values: DataFrame, by: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """Copies move no whisker, so they are looked for only among the outliers."""
+    outlier = f"DISTINCT if(inside, NULL, struct({', '.join(identity)}))"
+    outliers = f"count({outlier})" if identity else "count_if(NOT inside)"
     return (
-        fenced.withColumn("inside", F.expr(_INSIDE))
+        GroupFigures(quartiles, by, size="n")
+        .attach_to(values)
+        .withColumn("inside", F.expr(_INSIDE))
         .groupBy(*by, "n", *QUARTILES)
         .agg(
-            F.expr("min(value) FILTER (WHERE inside) AS whisker_low"),
-            F.expr("max(value) FILTER (WHERE inside) AS whisker_high"),
-            F.expr("sum(if(inside, 0, weight)) AS outliers"),
+            F.expr("min(if(inside, value, NULL)) AS whisker_low"),
+            F.expr("max(if(inside, value, NULL)) AS whisker_high"),
+            F.expr(f"{outliers} AS outliers"),
         )
     )
