@@ -81,3 +81,10 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
     configure(LARGE_UPLOAD_BYTES.name, 500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.optimizer.windowGroupLimitThreshold", 2)
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    """Runs a test once with the usual limits and once ``as_if_huge``."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

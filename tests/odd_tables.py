@@ -10,11 +10,11 @@ from wardlens.sources import tables
 MARK = "\N{BYTE ORDER MARK}"
 # The last two sort one way by code point and the other way in UTF-16.
 LABELS = [None, "", " North", "north", "Vall\xe9e", "Valle\N{COMBINING ACUTE ACCENT}e", "Ａ", "😀"]
-AWKWARD = ["North_East", "West\tAnnex", "Two\nLines", "Old\rMac", '"Old" Town', "A, B", MARK + "East"]
+AWKWARD = ["North_East", "West\tAnnex", "Two\nLines", "Old\rMac", '"Old" Town', "A, B", MARK + "E"]
 DATES = ["2024-1-5", "2023-02-29", "2024-02-29", " 2024-02-05", "2024-02-05 00:00", "2024-02-05\n"]
 DATES += ["0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "２０２４-02-05", "2024-11-30", ""]
-NUMBERS = ["12", " 12 ", "+7", "-3", "12.0", "1.2e2", "-.5", "5.", "1e999", "12d", "nan", "Infinity"]
-NUMBERS += ["1,204", "x", "", "0x1F", "١٢", "2147483648", "-2147483648", "000000000000012"]
+NUMBERS = ["12", " 12 ", "+7", "-3", "12.0", "1.2e2", "-.5", "5.", "1e999", "12d", "nan", "1,204"]
+NUMBERS += ["Infinity", "x", "", "0x1F", "١٢", "2147483648", "-2147483648", "000000000000012"]
 
 _STAYS = [
     *(stay(region=label, hospital=label, insurance_provider=label) for label in LABELS + AWKWARD),
@@ -58,7 +58,7 @@ _FILES = {1: [HEADER, *_RECORDS, "", "  ", *_BROKEN], 2: [MARK + HEADER], 3: ['"
 
 _UPLOADS = [
     upload(1, "all.csv", 0, *_RECORDS),
-    (2, "windows.csv", START, MARK + "\r\n".join(["", HEADER, " ", record(region="A\r\nB"), record()])),
+    (2, "crlf.csv", START, MARK + "\r\n".join(["", HEADER, " ", record(region="\r\n"), record()])),
     (3, "quoted.csv", START, MARK + '"' + HEADER.replace(",", '","') + '"\n' + record() + "\r"),
     (4, "semicolons.csv", START, f"{HEADER}\n{record()}\n".replace(",", ";")),
     (5, "blank.csv", START, " \n\r\n  "),
@@ -73,13 +73,13 @@ _UPLOADS = [
     (30, "emptied.csv", START + timedelta(hours=1), ""),
 ]
 
-_KEYS = ["a_b", "", "___", "___Yes", "N_U_Low_Yes_more", "N_E_U_Low_Yes", '"N_U_High_No', " N_U__No"]
+_KEYS = ["a_b", "", "___", "___Yes", "N_U_Low_Yes_x", "N_E_U_Low_Yes", '"N_U_High_No', " N_U__No"]
 _RUNS = {
     1: [f"North_Urban_Low_Yes\t{count}" for count in NUMBERS],
     2: [*(f"{key}\t5" for key in _KEYS), "", "no tab", "N_U_Low_No\t1\t2", "N_U_low_Pending\t9"],
     3: [f"{region}_Rural_Moderate_No\t7" for region in [*LABELS, *LABELS, "Line\nBreak", MARK]],
     4: ["N_U_High_Yes\t3", "N_U_High_No\t-3"],
-    9: ["Big_U_Low_Yes\t999999999999", "Big_U_Low_Yes\t999999999999", "Big_U_Low_No\t1000000000000"],
+    9: ["Big_U_Low_Yes\t999999999999"] * 2 + ["Big_U_Low_No\t1000000000000"],
     10: ["nothing usable"],
 }
 

@@ -77,7 +77,7 @@ def upload(upload_id: int, name: str, hour: int, *records: str) -> tuple:
 def key_count_lines(runs: Mapping[int, Sequence[str]]) -> list[tuple]:
     """The lines of counting runs, numbered across all of them."""
     lines = [(run, line) for run, texts in runs.items() for line in texts]
-    return [(number, run, f"part-{number % 2}", line) for number, (run, line) in enumerate(lines, 1)]
+    return [(n, run, f"part-{n % 2}", line) for n, (run, line) in enumerate(lines, 1)]
 
 
 def sample(run_id: int, series: str, elapsed_ms: int, value: float | None) -> tuple:

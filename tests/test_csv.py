@@ -82,10 +82,10 @@ def test_whole_files(spark, alphabet, longest):
 
 
 def test_texts_of_megabytes_need_no_deep_stack(spark):
-    parts = """'"', repeat('a""\\n', 500000), '"', repeat(',"b",c"', 200000), repeat('\\n', 500000)"""
+    parts = """'"', repeat('a""\\n', 500000), '"', repeat(',"b",c"', 200000)"""
     rows = (
         spark.range(1)
-        .selectExpr(f"concat({parts}) AS text")
+        .selectExpr(f"concat({parts}, repeat('\\n', 500000)) AS text")
         .select(F.explode(csv.split_records("text")).alias("record"))
         .select(csv.is_valid_record("record"), F.array_size(csv.split_fields("record")))
     )

@@ -205,6 +205,8 @@ def test_the_command_line_runs_jobs_and_streams(spark, odd, csv_files, out, caps
     main(["retain", METRIC_SAMPLES.path(odd), f"{out}/retained", "--keep", "1"])
     retained = VersionedFolder(spark, f"{out}/retained").current().read("retained_samples")
     assert {row.recency for row in retained.collect()} == {1}
+    main(["report", "hospitals.hospital_volume", odd, f"{out}/top"])
+    assert VersionedFolder(spark, f"{out}/top").current().read("hospital_volume").count() == 15
     main(["follow", "insurer-billing", ADMISSIONS.path(odd), f"{out}/live", "--once"])
     assert not VersionedFolder(spark, f"{out}/live").current().read("rows").isEmpty()
 

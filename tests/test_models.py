@@ -27,7 +27,8 @@ _CONDITION = re.compile(r'(\w+) (in|not in|>=|<) (\[(?:"(?:[^"\\]|\\.)*",? ?)*\]
 
 
 def examples_of(spark, *lines: str):
-    return labelled_lines(spark.createDataFrame(key_count_lines({1: lines}), KEY_COUNT_LINES.schema))
+    rows = key_count_lines({1: lines})
+    return labelled_lines(spark.createDataFrame(rows, KEY_COUNT_LINES.schema))
 
 
 def probabilities(model, examples) -> dict[int, float]:
@@ -65,12 +66,13 @@ def test_pooled_examples_keep_their_weight(spark):
     assert 0.18 < by_region["South"] < 0.26
 
 
+@pytest.mark.slow
 def test_rare_and_unseen_categories_are_scored_alike(spark):
     common = [f"Common {n}_U_Low_No\t1" for n in range(NAMED_CATEGORIES)] * 2
     rare = [f"Rare {n}_U_Low_Yes\t1" for n in range(300)]
-    model = train_forest(examples_of(spark, *common, *rare), LINE_FEATURES, FEW_TREES)
-    scores = probabilities(model, examples_of(spark, common[0], rare[0], "Unseen_U_Low_No\t1"))
-    assert scores[1] < scores[2] == scores[3]
+    model = train_forest(examples_of(spark, *common, *rare), LINE_FEATURES)
+    (shared,) = set(probabilities(model, examples_of(spark, *rare, "Unseen_U_Low_No\t1")).values())
+    assert max(probabilities(model, examples_of(spark, *common)).values()) < 0.5 < shared
 
 
 @pytest.mark.parametrize(
@@ -132,14 +134,15 @@ def test_the_count_is_the_most_important_feature(spark, landed):
 def test_the_rules_explain_the_stored_model_exactly(spark, odd, tmp_path):
     lines_path, model_folder = KEY_COUNT_LINES.path(odd), str(tmp_path / "model")
     rules = aid_model.run_forest_rules(spark, lines_path, model_folder).read("rules").collect()
-    dashboard = aid_model.run_model_dashboard(spark, lines_path, model_folder, str(tmp_path / "top"))
-    top = dashboard.read("top_groups")
+    page = aid_model.run_model_dashboard(spark, lines_path, model_folder, str(tmp_path / "top"))
+    top = page.read("top_groups")
     ranked = top.drop("yes_probability", "predicted_aid")
     assert_same_rows(ranked, sql_rows(LARGEST_LINES_PER_RUN, odd))
     for line in with_risk_score(top).collect():
         matching = [rule for rule in rules if holds(rule.rule, line)]
         assert sorted(rule.tree_no for rule in matching) == list(range(1, 151))
-        assert mean(rule.yes_probability for rule in matching) == pytest.approx(line.yes_probability)
+        votes = [rule.yes_probability for rule in matching]
+        assert mean(votes) == pytest.approx(line.yes_probability)
 
 
 @pytest.mark.slow
@@ -168,7 +171,7 @@ def test_pending_stays_are_scored_once_and_always_by_the_first_model(spark, tmp_
         path = write_table(tmp_path, ADMISSIONS, arriving)
         scored = PendingAidPredictions(spark, str(tmp_path / "live")).catch_up(path).collect()
 
-    waiting = [row["admission_id"] for row in rows if row["eligible_for_financial_aid"] == "Pending"]
+    waiting = [row["admission_id"] for row in rows if "Pending" in row.values()]
     assert sorted(row.admission_id for row in scored) == waiting
     answers = defaultdict(set)
     for row in scored:

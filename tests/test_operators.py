@@ -1,7 +1,7 @@
 """General operators against plain Python, on made-up rows of which one group holds most."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -27,10 +27,8 @@ for _row in sorted(ROWS, key=lambda row: (-row[2], row[0])):
     GROUPS[_row[1]].append(_row)
 
 
-@pytest.fixture(params=["small", "huge"])
-def rows(spark, request):
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
+@pytest.fixture
+def rows(spark, either_size):
     return spark.createDataFrame(ROWS, "id bigint, kind string, amount double")
 
 
@@ -83,7 +81,8 @@ def test_box_plot_and_histogram_of_a_whole_table(rows):
     amounts = [row[2] for row in ROWS]
     assert_same_rows(box_stats(rows, "amount", [], "size"), [box_plot(amounts)])
     counts, edges = (part.tolist() for part in np.histogram(amounts, 7))
-    assert_same_rows(histogram(rows, "amount", [], "size", 7), zip(range(7), edges, edges[1:], counts))
+    bins = zip(range(7), edges, edges[1:], counts)
+    assert_same_rows(histogram(rows, "amount", [], "size", 7), bins)
 
 
 def test_group_figures_reach_every_row_of_their_group(spark, rows):
@@ -110,7 +109,7 @@ def test_heavy_hitters_among_more_values_than_a_sketch_tracks(spark):
         WHEN id % 600 IN (5, 7) THEN 'too few' ELSE string(id) END AS name"""
     rows = spark.range(600_000, numPartitions=5).selectExpr(value)
     found = {row.name: row for row in heavy_hitters(rows, "name", 0.005).collect()}
-    truth = Counter({"a third": 200_000, "just enough": 3000})
+    truth = {"a third": 200_000, "just enough": 3000}
     assert found.keys() == truth.keys()
     assert all(abs(row.estimate - truth[name]) <= 300 for name, row in found.items())
     assert {row.total for row in found.values()} == {600_000}

@@ -20,11 +20,14 @@ from wardlens.sources.text_files import read_numbered_lines
 from wardlens.sources.versions import VersionedFolder
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure, either_size):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 0)
     files = {"long": [f"line {n}" * (n % 4) for n in range(400)], "short": ["a\rb", "", "c"]}
-    texts = {"long": "\n".join(files["long"]) + "\n", "in/short": MARK + "\r\n".join(files["short"])}
+    texts = {
+        "long": "\n".join(files["long"]) + "\n",
+        "deeper/short": MARK + "\r\n".join(files["short"]),
+    }
     lines = read_numbered_lines(spark, write_files(tmp_path, texts)).collect()
     assert_same_rows(
         [(Path(file).name, line_no, line) for file, line_no, line in lines],
@@ -33,8 +36,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
 
 
 def test_trusted_files_are_read_by_position(spark, tmp_path):
-    records = [record(hospital='St "A", B\nWing', age="x"), record(billing_amount="1d") + ",more", "Al"]
-    folder = write_files(tmp_path, {"a.csv": "\n".join(["Other,Header", *records]), "b.csv": HEADER})
+    lines = [
+        "Other,Header",
+        record(hospital='St "A", B\nWing', age="x"),
+        record(billing_amount="1d") + ",more",
+        "Only a name",
+    ]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(lines), "b.csv": HEADER})
     stays = read_admission_csv(spark, folder, multi_line=True)
     assert_same_rows(
         stays.select("hospital", "age", "billing_amount", "income_bracket"),
@@ -42,6 +50,12 @@ def test_trusted_files_are_read_by_position(spark, tmp_path):
     )
 
 
+def test_trusted_files_may_escape_quotes_with_a_backslash(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": HEADER + '\n"Ola \\"O\\", Example",40'})
+    stays = read_admission_csv(spark, folder, escape="\\")
+    assert_same_rows(stays.select("patient_name", "age"), [('Ola "O", Example', 40)])
+
+
 @pytest.mark.parametrize("keys", [[*LABELS[2:], *AWKWARD, "\0", "#", "\\"], [MARK + "first"]])
 def test_key_counts_survive_writing_and_reading(spark, tmp_path, keys):
     counts = [(key, number) for number, key in enumerate(keys)]

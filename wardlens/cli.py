@@ -1,7 +1,8 @@
-"""The command line: one command for each job, and ``follow`` for the live tables."""
+"""The command line: a command for each job, ``report`` for reports, ``follow`` for streams."""
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,21 @@ from wardlens.plans import (
     uploads,
     upserts,
 )
+from wardlens.sources.versions import Version, VersionedFolder
 from wardlens.streaming import admissions as live_admissions
 from wardlens.streaming import aid as live_aid
 from wardlens.streaming import monitoring as live_monitoring
 
+
+def run_report(spark: SparkSession, report: str, data_folder: str, output_folder: str) -> Version:
+    """Publish one report on the landed tables, named like ``hospitals.hospital_volume``."""
+    module, _, name = report.rpartition(".")
+    rows = pkgutil.resolve_name(f"wardlens.plans.{module}:{name}")(spark, data_folder)
+    with VersionedFolder(spark, output_folder).publish() as output:
+        output.write(name, rows)
+    return output
+
+
 JOBS = {
     "count": counting.run_patient_count,
     "merge-counts": counting.run_key_count_merge,
@@ -34,6 +46,7 @@ JOBS = {
     "deliver-counts": upserts.run_key_count_delivery,
     "refresh-summary": upserts.run_summary_refresh,
     "apply-uploads": upserts.run_upload_batch,
+    "compact-uploads": upserts.run_upload_compaction,
     "aid-dashboard": aid_page.run_aid_dashboard,
     "count-to-dashboard": aid_page.run_count_to_dashboard,
     "evaluate-noise": aid_page.run_noisy_evaluation,
@@ -44,6 +57,7 @@ JOBS = {
     "model-dashboard": aid_model.run_model_dashboard,
     "retain": monitoring.run_retention,
     "performance": monitoring.run_performance_report,
+    "report": run_report,
 }
 LIVE_TABLES = {
     "patient-counts": live_admissions.PatientCounts,
@@ -64,20 +78,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
-    spark = SparkSession.builder.getOrCreate()
     try:
-        if command == "follow":
-            _follow(spark, **options)
-        else:
-            output = JOBS[command](spark, **options)
-            print(f"published: {output.folder}")
-            for fact, value in output.read_summary().items():
-                print(f"{fact}: {value}")
+        output = command(SparkSession.builder.getOrCreate(), **options)
     except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    if output:
+        print(f"published: {output.folder}")
+        for fact, value in output.read_summary().items():
+            print(f"{fact}: {value}")
 
 
-def _follow(spark: SparkSession, table: str, input_path: str, table_folder: str, once: bool) -> None:
+def _follow(
+    spark: SparkSession, table: str, input_path: str, table_folder: str, once: bool
+) -> None:
     live_table = LIVE_TABLES[table](spark, table_folder)
     if once:
         live_table.catch_up(input_path)
@@ -87,13 +100,14 @@ def _follow(spark: SparkSession, table: str, input_path: str, table_folder: str,
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wardlens", description="Hospital admission analytics.")
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         purpose = description.splitlines()[0].replace("%", "%%")
         _add_parameters(commands.add_parser(name, help=purpose, description=description), job)
 
     follow = commands.add_parser("follow", help="Keep a live table current as files land.")
+    follow.set_defaults(command=_follow)
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("input_path")
     follow.add_argument("table_folder")
@@ -103,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     """A job's required parameters are positional arguments, and the others options."""
+    command.set_defaults(command=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         name, default = parameter.name, parameter.default

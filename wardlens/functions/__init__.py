@@ -1 +1 @@
-"""Column expressions: each takes column names and returns a ``Column``."""
+"""Column expressions, built from column names, and the formats of printed figures."""

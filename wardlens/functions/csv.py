@@ -62,7 +62,8 @@ def split_fields(record: str) -> Column:
     return F.expr(
         f"""CASE
             WHEN NOT contains({record}, '"') THEN split({record}, ',')
-            WHEN NOT contains({record}, '""') THEN regexp_extract_all({ended}, r'{_NEXT_CONTENT}', 1)
+            WHEN NOT contains({record}, '""')
+                THEN regexp_extract_all({ended}, r'{_NEXT_CONTENT}', 1)
             ELSE transform(regexp_extract_all({ended}, r'{_NEXT_FIELD}', 1),
                            field -> if(startswith(field, '"'), {content}, field))
         END"""

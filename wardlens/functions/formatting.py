@@ -12,3 +12,8 @@ def dollars(amount: str) -> Column:
 def fixed_point(number: str, decimals: int, unit: str = "") -> Column:
     """An ungrouped number with that many decimals, halves to even, and its unit: ``12.5 MB``."""
     return F.expr(f"concat(replace(format_number({number}, {decimals}), ',', ''), '{unit}')")
+
+
+def display_name(name: str) -> str:
+    """A result's name as a title: ``Hospital Volume`` for ``hospital_volume``."""
+    return name.replace("_", " ").title()

@@ -20,8 +20,10 @@ from wardlens.sources.versions import Version
 # The functions below travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RULE_COLUMNS = ["tree_no", "rule_no", "rule", "yes_probability", "training_share"]
-_RULE_SCHEMA = "tree_no int, rule_no int, rule string, yes_probability double, training_share double"
+_RULE_SCHEMA = (
+    "tree_no int, rule_no int, rule string, yes_probability double, training_share double"
+)
+_RULE_COLUMNS = _RULE_SCHEMA.split()[::2]
 
 
 @dataclass(frozen=True)

@@ -95,7 +95,7 @@ def _small_group_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _large_group_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact quartiles, for which only about one value in seventy is shuffled.
+    """Exact quartiles, for which only about one value in fifty is shuffled.
 
     A sketch gives a narrow band around each quartile, three times as wide as its error can be.
     Every value outside the bands is moved to a band's edge. That changes no rank inside them,
@@ -104,9 +104,8 @@ def _large_group_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     margin = 3 / SKETCH_ACCURACY
     sketch = _sketch("value", (p + side * margin for p in QUARTILES.values() for side in (-1, 1)))
     edges = [f"{name}_{side}" for name in QUARTILES for side in ("from", "to")]
-    bands = values.groupBy(*by).agg(
-        F.expr("count(*) AS n"), *(F.expr(f"{sketch}[{i}] AS {edge}") for i, edge in enumerate(edges))
-    )
+    estimates = [F.expr(f"{sketch}[{index}] AS {edge}") for index, edge in enumerate(edges)]
+    bands = values.groupBy(*by).agg(F.expr("count(*) AS n"), *estimates)
     into_band = [f"WHEN value >= {q}_from THEN least(value, {q}_to)" for q in reversed(QUARTILES)]
     # Among few values, a band may not reach both neighbours of its quartile.
     moved = f"CASE WHEN n < {SKETCH_ACCURACY} THEN value {' '.join(into_band)} ELSE q1_from END"

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import join_on
+from wardlens.operators.aggregates import count_by
+from wardlens.operators.joins import GroupFigures, join_on
 from wardlens.operators.ranking import with_position
 from wardlens.settings import LOCAL_SORT_ROWS
 from wardlens.sources.scratch import checkpointed, checkpointed_with
@@ -47,6 +48,7 @@ def as_matrix(cells: DataFrame, row: str, column: str, value: str, labels: str)
 def _small_maps(
     counts: DataFrame, row: str, column: str, value: str, by: Sequence[str]
 ) -> DataFrame:
+    """Each count is laid against its map's column labels and adds to the one that it matches."""
     whole_map = Window.partitionBy(*by or [F.spark_partition_id()])
     axis = F.sort_array(F.collect_set(F.struct(column)).over(whole_map))
     return (
@@ -65,15 +67,20 @@ def _large_maps(
     """Only the distinct labels are laid out into cells, so the work is that of the output."""
     labels = counts.selectExpr(
         *by, f"stack(2, true, {row}, NULL, false, NULL, {column}) AS (is_row, {row}, {column})"
-    ).distinct()
+    )
+    labels = count_by(labels, labels.columns, "occurring")
     axes = with_position(labels, [row, column], "position", [*by, "is_row"])
     rows = axes.where("is_row").selectExpr(*by, row, "int(position) AS row_no")
-    columns = axes.where("NOT is_row").selectExpr(*by, column, "int(position) AS col_no")
+    columns = axes.where("NOT is_row").selectExpr(
+        *by, column, "int(position) AS col_no", "occurring"
+    )
 
     widths = columns.groupBy(*by).agg(F.expr("int(count(*)) AS width"))
-    rows = join_on(rows, widths, by) if by else rows.withColumn("width", widths.scalar())
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    places = rows.repartition(cores, *by, row).withColumn(
-        "col_no", F.expr("explode(sequence(1, width))")
+    spread = rows.repartition(counts.sparkSession.sparkContext.defaultParallelism, *by, row)
+    places = (
+        GroupFigures(widths, by, size="width")
+        .attach_to(spread)
+        .withColumn("col_no", F.expr("explode(sequence(1, width))"))
     )
-    return join_on(join_on(places, columns, [*by, "col_no"]), counts, [*by, row, column], "left")
+    cells = GroupFigures(columns, [*by, "col_no"], size="occurring").attach_to(places)
+    return join_on(cells, counts, [*by, row, column], "left")

@@ -52,7 +52,8 @@ def with_intensity(
 ) -> DataFrame:
     """Add ``intensity``: the value scaled from 0 at its group's least to 1 at its greatest."""
     scaled = intensity(F.col(value), F.col("low"), F.col("high"))
-    return _with_range(rows, value, by, identity).withColumn("intensity", scaled).drop("low", "high")
+    ranged = _with_range(rows, value, by, identity)
+    return ranged.withColumn("intensity", scaled).drop("low", "high")
 
 
 def intensity(value: Column, low: Column, high: Column) -> Column:

@@ -46,9 +46,8 @@ def with_scores(counts: DataFrame) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts as two rows per group, one for each ``true_label``."""
-    return counts.selectExpr(
-        *by, f"stack(2, '{NO}', tn, fp, '{YES}', fn, tp) AS (true_label, predicted_no, predicted_yes)"
-    )
+    columns = "true_label, predicted_no, predicted_yes"
+    return counts.selectExpr(*by, f"stack(2, '{NO}', tn, fp, '{YES}', fn, tp) AS ({columns})")
 
 
 def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,9 @@ from wardlens.settings import BROADCAST_BYTES, HOT_GROUPS
 from wardlens.sources.scratch import checkpointed, checkpointed_with
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal keys, where null equals null, since null is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
@@ -34,8 +36,9 @@ class GroupFigures:
         )
         self.is_empty = measured["groups"] == 0
         self._hot = None
-        limit, hot_groups = (s.get(figures.sparkSession) for s in (BROADCAST_BYTES, HOT_GROUPS))
+        limit = BROADCAST_BYTES.get(figures.sparkSession)
         if keys and measured["bytes"] > limit:
+            hot_groups = HOT_GROUPS.get(figures.sparkSession)
             fitting = self._figures.where(f"{_row_bytes(figures)} <= {limit // hot_groups}")
             self._hot = F.broadcast(checkpointed(fitting.orderBy(F.desc(size)).limit(hot_groups)))
 

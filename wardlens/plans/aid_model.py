@@ -255,12 +255,13 @@ def admission_aid_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _against_majority(forest: DataFrame, tally: DataFrame) -> DataFrame:
     """The forest's confusion counts, and those of one constant guess for the same lines."""
-    yes_lead = F.expr("coalesce(sum(if(label = 1, weight, -weight)), 0)")
-    constant_guess = "yes * (tp + fn), yes * (fp + tn), (1 - yes) * (tp + fn), (1 - yes) * (fp + tn)"
-    both = f"stack(2, 'forest', tp, fp, fn, tn, 'majority', {constant_guess})"
-    guesses_yes = tally.where("NOT is_test").agg(yes_lead > 0).scalar()
-    counts = forest.withColumn("yes", guesses_yes.cast("int")).selectExpr(
-        f"{both} AS (model, tp, fp, fn, tn)"
+    yes_leads = F.expr("sum(if(label = 1, weight, -weight)) > 0")
+    always_yes = F.expr("struct(tp + fn AS tp, fp + tn AS fp, 0L AS fn, 0L AS tn)")
+    always_no = F.expr("struct(0L AS tp, 0L AS fp, tp + fn AS fn, fp + tn AS tn)")
+    guess = F.when(tally.where("NOT is_test").agg(yes_leads).scalar(), always_yes)
+    majority = forest.select(guess.otherwise(always_no).alias("counts"))
+    both = forest.selectExpr("'forest' AS model", "*").unionByName(
+        majority.selectExpr("'majority' AS model", "counts.*")
     )
     usable_lines = tally.agg(F.expr("coalesce(sum(weight), 0)")).scalar().alias("usable_lines")
-    return with_scores(counts).select("model", usable_lines, *OUTCOMES, *SCORES)
+    return with_scores(both).select("model", usable_lines, *OUTCOMES, *SCORES)

@@ -7,7 +7,8 @@ LARGEST_LINES_PER_RUN = f"""
 WITH top AS (
     SELECT count_run_id,
            row_number() OVER (PARTITION BY count_run_id
-                              ORDER BY total_patients DESC, composite_key, line_id)::INT AS key_rank,
+                              ORDER BY total_patients DESC, composite_key, line_id)::INT
+               AS key_rank,
            line_id, region, area_type, emergency_risk, aid_eligible, total_patients
     FROM {USABLE_KEY_COUNTS} QUALIFY key_rank <= 10)
 SELECT *, sum(total_patients) OVER (PARTITION BY count_run_id ORDER BY key_rank)

@@ -28,7 +28,8 @@ WITH counted AS (
     SELECT *, {ratio("hits", "guessed")} AS p, {ratio("hits", "support")} AS r,
            {ratio("2 * hits", "guessed + support")} AS f
     FROM counted)
-SELECT batch_id, class AS report_row, p AS precision_score, r AS recall_score, f AS f1_score, support
+SELECT batch_id, class AS report_row, p AS precision_score, r AS recall_score, f AS f1_score,
+       support
 FROM classes
 UNION ALL
 SELECT batch_id, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT

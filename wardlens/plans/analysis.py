@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
+from wardlens.functions.formatting import display_name
 from wardlens.functions.values import finite
 from wardlens.operators.columns import with_calendar
 from wardlens.operators.ranking import top_k
@@ -114,8 +115,7 @@ def result_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     order = [ranked_figure.desc_nulls_last(), *map(F.asc_nulls_last, _key_columns(ANALYSES))]
     first_rows = top_k(groups, order, PREVIEW_ROWS, "row_no", by=["analysis"])
     preview = first_rows.selectExpr("analysis AS title", "row_no", *text_keys(), "figure")
-    titles = {name: name.replace("_", " ").title() for name in ANALYSES}
-    return preview.replace(titles, subset=["title"])
+    return preview.replace({name: display_name(name) for name in ANALYSES}, subset=["title"])
 
 
 def _grouping_sets(

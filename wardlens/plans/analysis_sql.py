@@ -68,7 +68,8 @@ WITH titles(analysis, title) AS (VALUES
 SELECT title,
        row_number() OVER (PARTITION BY title ORDER BY
            if(title IN ('Hospital Volume', 'Avg Billing By Insurance'), figure, 0) DESC,
-           if(title = 'Temporal Analysis', try_cast(key_1 AS INT) * 100 + try_cast(key_2 AS INT), 0),
+           if(title = 'Temporal Analysis', try_cast(key_1 AS INT), 0),
+           if(title = 'Temporal Analysis', try_cast(key_2 AS INT), 0),
            key_1, key_2)::INT AS row_no,
        key_1, key_2, figure
 FROM results QUALIFY row_no <= 15

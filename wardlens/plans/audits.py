@@ -1,11 +1,13 @@
 """What the tolerant readers and the text key lose without saying so."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.fields import ADMISSION_FIELDS, GROUP_FIELDS, NUMERIC_FIELDS
 from wardlens.functions import csv
-from wardlens.functions.keys import composite_key, key_pieces
+from wardlens.functions.keys import SEPARATOR, composite_key, key_pieces
 from wardlens.functions.labels import is_decided
 from wardlens.functions.values import decimal_number, is_finite, real_day, whole_number
 from wardlens.operators.aggregates import count_by
@@ -105,21 +107,25 @@ def reader_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     The analysis reads fields by position and the counting job from the record's end, so they
     part ways on every record that has not exactly 21 fields.
     """
+    pair = ("region", "emergency_risk")
 
-    def reading(positions: dict[str, int], by_position: str, from_end: str) -> Column:
+    def reading(positions: Mapping[str, int], reader: Column) -> Column:
         keys = [csv.filled_field("fields", positions[key]).alias(key) for key in pair]
-        return F.struct(*keys, F.expr(f"{by_position} AS forward"), F.expr(f"{from_end} AS back"))
+        return F.struct(*keys, reader.alias("reader"))
 
-    pair = ("region", "emergency_risk")
+    is_counted = F.array_size("fields") >= MIN_KEY_FIELDS
     readings = F.array(
-        reading(FIELD_POSITIONS, "true", "false"),
-        reading(KEY_POSITIONS, "false", f"array_size(fields) >= {MIN_KEY_FIELDS}"),
+        reading(FIELD_POSITIONS, F.lit("analysis")),
+        reading(KEY_POSITIONS, F.when(is_counted, "counting")),
     )
     return (
         readable_lines(ADMISSION_LINES.read(spark, sf_dir))
         .select(F.inline(readings))
         .groupBy(*pair)
-        .agg(F.expr("count_if(forward) AS by_position"), F.expr("count_if(back) AS from_end"))
+        .agg(
+            F.expr("count_if(reader = 'analysis') AS by_position"),
+            F.expr("count_if(reader = 'counting') AS from_end"),
+        )
         .selectExpr("*", "from_end - by_position AS difference")
         .where("difference != 0")
     )
@@ -128,19 +134,17 @@ def reader_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ambiguous_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The patient groups whose text key cannot be split back, since a value holds the separator.
 
-    A group is ``lost`` if its aid is decided but the aid page no longer reads it so.
+    A group is ``lost`` if its aid is decided but the aid page no longer reads it so. Only garbled
+    groups can share a key, and no more of them than there are ways to cut that key in four.
     """
-    values = [f"coalesce({name}, '') AS {name}" for name in GROUP_FIELDS]
-    groups = count_by(ADMISSIONS.read(spark, sf_dir).selectExpr(*values), GROUP_FIELDS)
-    pieces = key_pieces("composite_key")
+    is_garbled = " OR ".join(f"contains({name}, '{SEPARATOR}')" for name in GROUP_FIELDS)
+    garbled = ADMISSIONS.read(spark, sf_dir).where(is_garbled).fillna("", GROUP_FIELDS)
     return (
-        groups.withColumn("composite_key", composite_key(GROUP_FIELDS))
-        .withColumn("sharing", F.count("*").over(Window.partitionBy("composite_key")))
-        .transform(evaluated_once, "pieces", pieces)
-        .where(f"array_size(pieces) > {len(GROUP_FIELDS)}")
-        .withColumn("aid_as_read", F.get("pieces", len(GROUP_FIELDS) - 1))
+        count_by(garbled, GROUP_FIELDS)
+        .withColumn("composite_key", composite_key(GROUP_FIELDS))
+        .withColumn("aid_as_read", F.get(key_pieces("composite_key"), len(GROUP_FIELDS) - 1))
         .withColumn("lost", is_decided("eligible_for_financial_aid") & ~is_decided("aid_as_read"))
-        .selectExpr("* EXCEPT (pieces, sharing)", "sharing AS groups_sharing_key")
+        .withColumn("groups_sharing_key", F.count("*").over(Window.partitionBy("composite_key")))
     )
 
 

@@ -35,10 +35,12 @@ GROUP BY file_id
 
 READER_RECONCILIATION = f"""
 WITH records AS {READABLE_LINES}, readings AS (
-    SELECT nullif(fields[16], '') AS region, nullif(fields[18], '') AS emergency_risk, 'start' AS side
+    SELECT nullif(fields[16], '') AS region, nullif(fields[18], '') AS emergency_risk,
+           'start' AS side
     FROM records
     UNION ALL
-    SELECT nullif(fields[-6], ''), nullif(fields[-4], ''), 'end' FROM records WHERE len(fields) >= 6)
+    SELECT nullif(fields[-6], ''), nullif(fields[-4], ''), 'end'
+    FROM records WHERE len(fields) >= 6)
 SELECT region, emergency_risk, count(*) FILTER (side = 'start') AS by_position,
        count(*) FILTER (side = 'end') AS from_end, from_end - by_position AS difference
 FROM readings GROUP BY region, emergency_risk HAVING difference != 0

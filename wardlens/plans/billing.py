@@ -16,7 +16,8 @@ def avg_billing_by_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All insurers ranked by mean bill, with the dollar label that the chart prints."""
     insurers = billing_by(ADMISSIONS.read(spark, sf_dir), ["insurance_provider"])
     means = insurers.select("insurance_provider", "avg_billing")
-    ranked = with_position(means, largest_first("avg_billing", "insurance_provider"), "billing_rank")
+    order = largest_first("avg_billing", "insurance_provider")
+    ranked = with_position(means, order, "billing_rank")
     return ranked.withColumns(
         {"billing_rank": F.expr("int(billing_rank)"), "billing_label": dollars("avg_billing")}
     )

@@ -7,7 +7,8 @@ def _matrix(stays: str, row: str, column: str) -> str:
     return f"""
         WITH stays AS (FROM {stays}), per_row AS (
             SELECT {row}, list({column}) AS found,
-                   (SELECT list(DISTINCT {column} ORDER BY {column} NULLS FIRST) FROM stays) AS labels
+                   (SELECT list(DISTINCT {column} ORDER BY {column} NULLS FIRST) FROM stays)
+                       AS labels
             FROM stays GROUP BY {row})
         SELECT {row}, row_number() OVER (ORDER BY {row} NULLS FIRST)::INT AS row_no, labels,
                [len([f FOR f IN found IF f IS NOT DISTINCT FROM l]) FOR l IN labels] AS patients
@@ -40,6 +41,7 @@ HOSPITAL_MONTH_INTENSITY = f"""
 SELECT *, (patients - min(patients) OVER h) / (max(patients) OVER h - min(patients) OVER h + 1e-9)
               AS intensity
 FROM (SELECT hospital, admission_year, admission_month, count(*) AS patients
-      FROM {DATED_ADMISSIONS} WHERE hospital IS NOT NULL AND admission_date IS NOT NULL GROUP BY ALL)
+      FROM {DATED_ADMISSIONS} WHERE hospital IS NOT NULL AND admission_date IS NOT NULL
+      GROUP BY ALL)
 WINDOW h AS (PARTITION BY hospital)
 """

@@ -85,7 +85,7 @@ def snapshot_report(histories: DataFrame) -> DataFrame:
         .groupBy("snapshot_id")
         .agg(*figures)
         .where("duration_seconds IS NOT NULL")
-        .selectExpr("snapshot_id", *(f"coalesce({name}, 0) AS {name}" for name in _SNAPSHOT_FIGURES))
+        .fillna(0.0, list(_SNAPSHOT_FIGURES))
     )
 
 

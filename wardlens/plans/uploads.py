@@ -92,8 +92,8 @@ def read_upload_results(spark: SparkSession, folder: str, upload_id: int) -> Dat
     output = VersionedFolder(spark, folder).current()
     upload = F.lit(upload_id).cast("bigint")
     bucket = _bucket(upload, output.read_summary()["buckets"])
-    results = output.read(RESULTS, _RESULTS_SCHEMA)
-    return results.where((F.col("bucket") == bucket) & (F.col("upload_id") == upload)).drop("bucket")
+    results = output.read(RESULTS, _RESULTS_SCHEMA).where(F.col("bucket") == bucket)
+    return results.where(F.col("upload_id") == upload).drop("bucket")
 
 
 def upload_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,8 +26,10 @@ def _cells(analysis: str, row: str, column: str, keeps_unknown: bool) -> str:
     return f"""
         SELECT upload_id, '{analysis}' AS analysis, r.label::VARCHAR AS row_label,
                c.label::VARCHAR AS column_label,
-               dense_rank() OVER (PARTITION BY upload_id ORDER BY r.label NULLS FIRST)::INT AS row_no,
-               dense_rank() OVER (PARTITION BY upload_id ORDER BY c.label NULLS FIRST)::INT AS col_no,
+               dense_rank() OVER (PARTITION BY upload_id ORDER BY r.label NULLS FIRST)::INT
+                   AS row_no,
+               dense_rank() OVER (PARTITION BY upload_id ORDER BY c.label NULLS FIRST)::INT
+                   AS col_no,
                len([f FOR f IN found IF f IS NOT DISTINCT FROM c.label]) AS patients
         FROM (SELECT upload_id, {row} AS label, list({column}) AS found FROM stays
               WHERE {keeps_unknown} OR ({row} IS NOT NULL AND {column} IS NOT NULL) GROUP BY ALL) r

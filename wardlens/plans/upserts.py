@@ -14,6 +14,7 @@ from wardlens.functions.values import zoneless_time
 from wardlens.operators.aggregates import billing_by, count_by
 from wardlens.operators.batches import in_ranges, range_ends
 from wardlens.operators.columns import with_calendar
+from wardlens.sources.filesystem import require_input
 from wardlens.sources.key_count_files import read_key_count_lines, with_addable_counts
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES, UPLOADS
@@ -128,7 +129,7 @@ class UploadedAdmissions:
         return stored.join(_current_uploads(self._uploads()), "upload_id", "left_semi")
 
     def files(self) -> DataFrame:
-        """Each file's current ``upload_id``, its number of ``versions`` and of stored ``records``."""
+        """Each file's current ``upload_id``, and how many ``versions`` and ``records`` it has."""
         stored = self._folder.read(RECORDS, "upload_id bigint", self._folder.since_full())
         return (
             _current_uploads(self._uploads())
@@ -194,6 +195,12 @@ def run_upload_batch(spark: SparkSession, uploads_path: str, table_folder: str)
     return UploadedAdmissions(spark, table_folder).apply(read_uploads(spark, uploads_path))
 
 
+def run_upload_compaction(spark: SparkSession, table_folder: str) -> Version:
+    """Write a stored admission table anew, without the records of replaced uploads."""
+    require_input(spark, table_folder)
+    return UploadedAdmissions(spark, table_folder).compact()
+
+
 def key_count_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored totals after all counting runs have been merged, in several deliveries."""
     totals = KeyTotals(spark, scratch_folder(spark, "key-totals"))

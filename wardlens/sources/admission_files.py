@@ -31,15 +31,19 @@ def read_admission_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path).withColumnRenamed("file", "file_id")
 
 
-def read_admission_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_admission_csv(
+    spark: SparkSession, path: str, multi_line: bool = False, escape: str = '"'
+) -> DataFrame:
     """Headed CSV files as the 21 typed fields, in one pass of Spark's own reader.
 
     For trusted files: invalid quoting is not detected and lines are not numbered. ``multi_line``
-    allows line breaks inside quotes, at the price that each file is read by one task.
+    allows line breaks inside quotes, at the price that each file is read by one task. ``escape``
+    is the character that stands before a quote inside quotes.
     """
     require_input(spark, path)
     schema = ", ".join(f"{name} string" for name in ADMISSION_FIELDS)
-    return _with_numbers(spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line))
+    texts = spark.read.csv(path, schema, header=True, escape=escape, multiLine=multi_line)
+    return _with_numbers(texts)
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
@@ -78,13 +82,14 @@ def key_fields(lines: DataFrame) -> DataFrame:
     That still finds the group where a stray comma has shifted the earlier fields.
     """
     group = [csv.field("last_fields", i).alias(name) for name, i in KEY_POSITIONS.items()]
-    is_wide_enough = F.array_size("last_fields") >= MIN_KEY_FIELDS
+    # A filter on the width would split each line a second time.
+    if_wide_enough = F.when(F.array_size("last_fields") >= MIN_KEY_FIELDS, F.array(F.struct(group)))
     return (
         readable_lines(lines)
         .withColumn("field_count", F.array_size("fields"))
         .withColumn("line_end", csv.last_fields_text("raw_line", MIN_KEY_FIELDS))
         .withColumn("last_fields", csv.split_fields("line_end"))
-        .select(*LINE_KEY, "field_count", F.inline(F.when(is_wide_enough, F.array(F.struct(group)))))
+        .select(*LINE_KEY, "field_count", F.inline(if_wide_enough))
     )
 
 

@@ -47,7 +47,9 @@ class InsurerBilling(ReplacedTable):
     """Each insurer's stays and mean bill."""
 
     source = ADMISSIONS
-    schema = "insurance_provider string, patients bigint, billed_patients bigint, avg_billing double"
+    schema = (
+        "insurance_provider string, patients bigint, billed_patients bigint, avg_billing double"
+    )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return billing_by(arriving, ["insurance_provider"]).drop("total_billing")
