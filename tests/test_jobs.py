@@ -62,7 +62,7 @@ def test_a_merge_can_read_its_own_output(spark, count_files, out):
         "S_U_Low_Yes\t2",
     ]
     assert_same_rows(merged.read("unusable_lines").select("raw_line"), [("S_U_Low_No\tx",)])
-    again = counting.run_key_count_merge(spark, [out], out)
+    again = counting.run_key_count_merge(spark, [merged.folder], out)
     assert published_lines(again) == published_lines(merged)
     assert again.read("unusable_lines").isEmpty()
 

@@ -1,5 +1,6 @@
 """Live tables end up equal to the batch result, however rows arrive and wherever they stop."""
 
+import os
 import random
 
 import pytest
@@ -7,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import ODD_ROWS
-from tests.tables import landed_stays, sample, stay, write_table
+from tests.tables import HEADER, landed_stays, record, sample, stay, write_files, write_table
 from wardlens.plans import counting_sql, hospitals_sql, monitoring_sql
 from wardlens.plans.shared_sql import DATED_UPLOAD_RECORDS
 from wardlens.sources.tables import ADMISSIONS, METRIC_SAMPLES, UPLOADS
 from wardlens.streaming import admissions, admissions_sql, aid, aid_sql, monitoring
-from wardlens.streaming.live import STATE_ON_DISK
 from wardlens.streaming.monitoring_sql import HOURLY_RESOURCES, LIVE_PERFORMANCE
+from wardlens.streaming.state import ON_DISK, SMALL_STATE_PARTITIONS
 
 SQL = {
     admissions.PatientCounts: counting_sql.PATIENTS_PER_KEY,
@@ -71,7 +72,15 @@ def test_a_running_report_is_readable_and_keeps_few_versions(spark, tmp_path):
     finally:
         query.stop()
     assert [version.number for version in report.versions.versions()] == [2, 3, 4]
-    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+    assert all(spark.conf.get(name, None) is None for name in ON_DISK)
+    assert list(tmp_path.glob("live/_checkpoint/state/*/*/*.changelog"))
+
+
+def test_small_state_takes_few_partitions_however_wide_the_session(spark, odd, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 5000)
+    admissions.InsurerBilling(spark, str(tmp_path)).catch_up(ADMISSIONS.path(odd))
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
 def test_a_hospital_enters_the_list_with_its_earlier_stays(spark, tmp_path):
@@ -88,3 +97,19 @@ def test_unreadable_uploads_are_set_aside(spark, odd, tmp_path):
     table = admissions.IngestedUploads(spark, str(tmp_path))
     table.catch_up(UPLOADS.path(odd))
     assert sorted(row.upload_id for row in table.failed_uploads().collect()) == [10, 11, 12, 13, 23]
+
+
+def test_a_file_with_an_old_change_time_is_not_too_late(spark, tmp_path):
+    table = admissions.MonthlyAdmissions(spark, str(tmp_path / "live"))
+    table.catch_up(write_table(tmp_path, ADMISSIONS, landed_stays([stay()])))
+    path = write_table(tmp_path, ADMISSIONS, landed_stays([stay()]))
+    os.utime(f"{path}/part-001.parquet", (0, 1))
+    assert_same_rows(table.catch_up(path), [(2024, 2, 2)])
+
+
+def test_uploaded_files_are_followed_in_a_folder(spark, tmp_path):
+    table = admissions.IngestedUploads(spark, str(tmp_path / "live"))
+    for hospital in ("First", "Second\nWing"):
+        text = f"{HEADER}\n{record(hospital=hospital)}\n"
+        stays = table.catch_up(write_files(tmp_path / "in", {f"{len(hospital)}/a.csv": text}))
+    assert_same_rows(stays.select("hospital"), [("First",), ("Second\nWing",)])

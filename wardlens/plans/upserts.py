@@ -5,7 +5,7 @@ safely be repeated after a stop.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +89,11 @@ class MonthlySummary:
     def refresh(self, admissions: DataFrame, until: datetime) -> Version:
         """Add the stays that landed since the last refresh, each to its month of admission.
 
-        ``until`` is a zoneless UTC time by which landing is complete: a row that turned up later
-        with an earlier ``received_at`` would be missed.
+        ``until`` is in UTC unless it names a zone. Landing must be complete up to it: a row that
+        turned up later with an earlier ``received_at`` would be missed.
         """
+        if until.tzinfo:
+            until = until.astimezone(timezone.utc).replace(tzinfo=None)
         since = self.applied_until()
         if since and until <= since:
             return self._folder.current()

@@ -10,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,11 +26,12 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
+    def children(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [child.getPath().getName() for child in self._files.listStatus(self._path, matching)]
 
     def read_text(self) -> str:
         """The content of a small file."""

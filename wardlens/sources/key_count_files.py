@@ -9,6 +9,7 @@ from wardlens.functions.keys import fits_on_a_line
 from wardlens.functions.labels import is_decided
 from wardlens.functions.values import decimal_number
 from wardlens.operators.columns import evaluated_once, with_key_pieces
+from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import KEY_COUNT_LINES, is_table
 from wardlens.sources.text_files import read_numbered_lines
@@ -27,14 +28,17 @@ _ADDABLE_LINE = r"\A[^\t]++\t *+([+-]?[0-9]{1,12}) *+\z"
 def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines as ``line_id``, ``count_run_id``, ``count_file`` and ``raw_line``.
 
-    The path is a landed ``.parquet`` table, the output folder of a counting job, or a folder of
-    delivered files. Among files, those in the same folder form one counting run, and that
-    folder's path is its ``count_run_id``.
+    The path is a landed ``.parquet`` table, the output folder of a counting job or one version in
+    it, or a folder of delivered files. Among files, those in the same folder form one counting
+    run, and that folder's path is its ``count_run_id``.
     """
     if is_table(path):
         return KEY_COUNT_LINES.read_path(spark, path)
-    published = VersionedFolder(spark, path).latest()
-    return read_numbered_lines(spark, published.path(COUNTS) if published else path).selectExpr(
+    if published := VersionedFolder(spark, path).latest():
+        path = published.folder
+    if Location(spark, f"{path}/{UNWRITABLE_KEYS}").exists():
+        path = f"{path}/{COUNTS}"
+    return read_numbered_lines(spark, path).selectExpr(
         "shiftright(xxhash64(file), 1) + line_no AS line_id",
         "left(file, length(file) - length(substring_index(file, '/', -1)) - 1) AS count_run_id",
         "file AS count_file",

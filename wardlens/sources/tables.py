@@ -9,6 +9,8 @@ from wardlens.fields import ADMISSION_FIELDS_SCHEMA
 from wardlens.sources.filesystem import Location, require_input
 
 FILES_PER_BATCH = 1000
+# By default a stream passes over a new file whose change time is a week behind the newest.
+ANY_FILE_AGE = "36500d"
 
 # Below the first size a shuffle costs more than it saves; above the second there are splits enough.
 _SPREAD_FROM_BYTES = 512 * 1024
@@ -51,8 +53,10 @@ class Table:
         require_input(spark, path)
         # A file stream refuses a single file as its path, but takes a glob that matches one.
         parent, slash, name = path.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+        )
+        return reader.schema(self.schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def is_table(path: str) -> bool:

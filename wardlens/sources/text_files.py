@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import GroupFigures
 from wardlens.sources.filesystem import require_input
+from wardlens.sources.tables import ANY_FILE_AGE
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +40,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Every non-empty file under a path as ``file``, ``modified_ms``, ``length`` and ``text``."""
     require_input(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr(
-        "path AS file",
-        "unix_millis(modificationTime) AS modified_ms",
-        "length",
-        "string(content) AS text",
-    )
+    return _texts(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def stream_whole_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Like ``read_whole_files``, as a stream that takes each path once."""
+    require_input(spark, path)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _texts(reader.load(path, "binaryFile", schema, maxFileAge=ANY_FILE_AGE))
 
 
 def listing_fingerprint(spark: SparkSession, path: str) -> str:
@@ -53,3 +56,12 @@ def listing_fingerprint(spark: SparkSession, path: str) -> str:
     files = read_whole_files(spark, path)
     digest = "hex(coalesce(bit_xor(xxhash64(file, length, modified_ms)), 0))"
     return files.selectExpr(digest).first()[0]
+
+
+def _texts(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "path AS file",
+        "unix_millis(modificationTime) AS modified_ms",
+        "length",
+        "string(content) AS text",
+    )

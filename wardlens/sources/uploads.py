@@ -11,7 +11,7 @@ from wardlens.operators.columns import evaluated_once
 from wardlens.settings import LARGE_UPLOAD_BYTES
 from wardlens.sources.admission_files import typed_fields
 from wardlens.sources.tables import UPLOADS, is_table
-from wardlens.sources.text_files import read_whole_files
+from wardlens.sources.text_files import read_whole_files, stream_whole_files
 
 # The names under which jobs store the records of readable uploads, and the other uploads.
 RECORDS = "records"
@@ -28,12 +28,14 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return UPLOADS.read_path(spark, path)
-    return read_whole_files(spark, path).selectExpr(
-        "xxhash64(file, modified_ms) AS upload_id",
-        "substring_index(file, '/', -1) AS file_name",
-        "timestampadd(MILLISECOND, modified_ms, TIMESTAMP_NTZ'1970-01-01') AS uploaded_at",
-        "text AS csv_text",
-    )
+    return _as_uploads(read_whole_files(spark, path))
+
+
+def stream_uploads(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Like ``read_uploads``, as a stream. In a folder, each upload needs a path of its own."""
+    if is_table(path):
+        return UPLOADS.stream(spark, path, files_per_batch)
+    return _as_uploads(stream_whole_files(spark, path, files_per_batch))
 
 
 def split_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
@@ -65,6 +67,15 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
     return evaluated_once(uploads, "readable", is_readable()).where("NOT readable").drop("readable")
 
 
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(file, modified_ms) AS upload_id",
+        "substring_index(file, '/', -1) AS file_name",
+        "timestampadd(MILLISECOND, modified_ms, TIMESTAMP_NTZ'1970-01-01') AS uploaded_at",
+        "text AS csv_text",
+    )
+
+
 def _records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     numbered = "posexplode_outer(if(readable, records, NULL)) AS (record_no, record)"
     return (

@@ -89,7 +89,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All complete versions, oldest first."""
-        names = sorted(Location(self.spark, self.folder).children())
+        names = sorted(Location(self.spark, self.folder).children("v[0-9]*"))
         return [
             Version(self.spark, f"{self.folder}/{match[0]}", int(match[1]), match[2])
             for match in map(_VERSION_NAME.fullmatch, names)

@@ -16,11 +16,13 @@ from wardlens.sources.tables import ADMISSION_LINES, ADMISSIONS, UPLOADS
 from wardlens.sources.uploads import (
     FAILED,
     UPLOAD_RECORDS_SCHEMA,
+    stream_uploads,
     typed_upload_records,
     unreadable_uploads,
 )
 from wardlens.sources.versions import Version
-from wardlens.streaming.live import ROWS, STATE_ON_DISK, AppendedTable, ReplacedTable
+from wardlens.streaming.live import ROWS, AppendedTable, ReplacedTable
+from wardlens.streaming.state import State
 
 
 class PatientCounts(ReplacedTable):
@@ -65,7 +67,7 @@ class BusiestHospitals(ReplacedTable):
     source = ADMISSIONS
     schema = "volume_rank int, hospital string, patients bigint"
     output_mode = "update"
-    settings = STATE_ON_DISK
+    state = State.LARGE
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return count_by(arriving, ["hospital"])
@@ -77,11 +79,14 @@ class BusiestHospitals(ReplacedTable):
 
 
 class IngestedUploads(AppendedTable):
-    """The prepared records of all readable uploads."""
+    """The prepared records of all readable uploads, in a landed table or a folder of files."""
 
     source = UPLOADS
     schema = f"{UPLOAD_RECORDS_SCHEMA}, {CALENDAR_SCHEMA}"
 
+    def arriving(self, path: str, files_per_batch: int) -> DataFrame:
+        return stream_uploads(self.spark, path, files_per_batch)
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         # A batch is mostly a few files, too few to give every core text to parse.
         return arriving.repartition("upload_id")

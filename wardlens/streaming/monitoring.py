@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wardlens.fields import RESOURCE_SERIES
 from wardlens.operators.series import SERIES_KEY, distinct_readings, only_series, series_report
 from wardlens.sources.tables import METRIC_SAMPLES
-from wardlens.streaming.live import STATE_ON_DISK, ReplacedTable, UpdatedTable
+from wardlens.streaming.live import ReplacedTable, UpdatedTable
 from wardlens.streaming.retention import SUMMARY_SCHEMA, live_summaries
+from wardlens.streaming.state import State
 
 
 class SeriesReports(UpdatedTable):
@@ -23,7 +24,6 @@ class SeriesReports(UpdatedTable):
         "first_value double, last_value double, delta double, last_elapsed_ms bigint"
     )
     key = SERIES_KEY
-    settings = STATE_ON_DISK
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return series_report(distinct_readings(arriving.drop("sampled_at")))
@@ -35,7 +35,6 @@ class LivePerformance(UpdatedTable):
     source = METRIC_SAMPLES
     schema = SUMMARY_SCHEMA
     key = ("run_id",)
-    settings = STATE_ON_DISK
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return live_summaries(arriving)
@@ -49,7 +48,7 @@ class HourlyResources(ReplacedTable):
         "series string, sample_date date, sample_hour int, samples bigint, max_value double, "
         "avg_value double"
     )
-    settings = STATE_ON_DISK
+    state = State.LARGE
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return (
