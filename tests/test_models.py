@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from tests.comparing import assert_same_rows, sql_rows
+from tests.odd_tables import ODD_ROWS
 from tests.tables import key_count_lines, landed_stays, stay, write_table
 from wardlens.models.features import (
     LINE_FEATURES,
@@ -17,10 +18,11 @@ from wardlens.models.features import (
 )
 from wardlens.models.forest import load_model, save_model, train_forest, with_predictions
 from wardlens.plans import aid_model
+from wardlens.plans.aid_inputs import aid_train_test_split
 from wardlens.plans.aid_page_sql import LARGEST_LINES_PER_RUN
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES
 from wardlens.sources.versions import VersionedFolder
-from wardlens.streaming.aid import PendingAidPredictions
+from wardlens.streaming.aid import PendingAidPredictions, pending_aid_stream
 
 FEW_TREES = 5
 _CONDITION = re.compile(r'(\w+) (in|not in|>=|<) (\[(?:"(?:[^"\\]|\\.)*",? ?)*\]|\S+)')
@@ -86,7 +88,7 @@ def test_training_on_one_label_or_none(spark, lines, expected):
 @pytest.mark.slow
 def test_the_forest_job_scores_every_line_and_generalises(spark, landed):
     rows = aid_model.aid_forest_job(spark, landed).collect()
-    split = aid_model.aid_train_test_split(spark, landed)
+    split = aid_train_test_split(spark, landed)
     expected = split.selectExpr("line_id", "int(aid_eligible = 'Yes')", "subset = 'test'")
     assert_same_rows(expected, [row[:3] for row in rows])
     assert all(0 <= row.yes_probability <= 1 for row in rows)
@@ -94,10 +96,24 @@ def test_the_forest_job_scores_every_line_and_generalises(spark, landed):
     assert mean(row.prediction == row.label for row in rows if row.is_test) >= 0.85
 
 
+@pytest.mark.slow
+def test_held_out_lines_leave_no_trace_in_the_rules(spark, odd, tmp_path):
+    split = aid_train_test_split(spark, odd).where("subset = 'test'")
+    held_out = {row.line_id for row in split.collect()}
+    changed = [
+        (line_id, run, file, "Other_Other_High_Yes\t77" if line_id in held_out else line)
+        for line_id, run, file, line in ODD_ROWS[KEY_COUNT_LINES]
+    ]
+    write_table(tmp_path, KEY_COUNT_LINES, changed)
+    assert held_out
+    rules = aid_model.aid_forest_rules(spark, odd).collect()
+    assert_same_rows(aid_model.aid_forest_rules(spark, str(tmp_path)), rules)
+
+
 @pytest.mark.slow
 def test_the_forest_beats_the_majority_guess_on_held_out_lines(spark, landed):
     forest, majority = aid_model.aid_forest_evaluation(spark, landed).orderBy("model").collect()
-    lines = Counter(row[1:] for row in aid_model.aid_train_test_split(spark, landed).collect())
+    lines = Counter(row[1:] for row in aid_train_test_split(spark, landed).collect())
     yes, no = lines["Yes", "test"], lines["No", "test"]
     guesses_yes = lines["Yes", "train"] > lines["No", "train"]
     assert majority[1:6] == (lines.total(), *((yes, no, 0, 0) if guesses_yes else (0, 0, yes, no)))
@@ -105,13 +121,14 @@ def test_the_forest_beats_the_majority_guess_on_held_out_lines(spark, landed):
     assert forest.accuracy == (forest.tp + forest.tn) / (yes + no) >= 0.85 > majority.accuracy
 
 
+@pytest.mark.slow
 def test_cross_validation_scores_every_line_at_every_depth(spark, landed):
     lines = KEY_COUNT_LINES.read(spark, landed)
-    rows = aid_model.cross_validate(lines, trees=FEW_TREES).orderBy("max_depth").collect()
+    rows = aid_model.aid_forest_tuning(spark, landed).orderBy("max_depth").collect()
     assert [row[:2] for row in rows] == [(d, labelled_lines(lines).count()) for d in (4, 8, 12)]
     best = max(rows, key=lambda row: row.correct_lines)
     assert [row.is_best for row in rows] == [row is best for row in rows]
-    assert best.accuracy == best.correct_lines / best.scored_lines >= 0.75
+    assert best.accuracy == best.correct_lines / best.scored_lines >= 0.85
 
 
 def test_cross_validation_cannot_recall_the_scored_fold(spark):
@@ -136,6 +153,7 @@ def test_the_rules_explain_the_stored_model_exactly(spark, odd, tmp_path):
     rules = aid_model.run_forest_rules(spark, lines_path, model_folder).read("rules").collect()
     page = aid_model.run_model_dashboard(spark, lines_path, model_folder, str(tmp_path / "top"))
     top = page.read("top_groups")
+    assert_same_rows(aid_model.aid_model_top_groups(spark, odd), top.collect())
     ranked = top.drop("yes_probability", "predicted_aid")
     assert_same_rows(ranked, sql_rows(LARGEST_LINES_PER_RUN, odd))
     for line in with_risk_score(top).collect():
@@ -178,3 +196,17 @@ def test_pending_stays_are_scored_once_and_always_by_the_first_model(spark, tmp_
         answers[row.income_bracket].add((row.predicted_aid, row.yes_probability))
     assert all(len(answer) == 1 for answer in answers.values())
     assert (answers["Low"].pop()[0], answers["High"].pop()[0]) == ("Yes", "No")
+
+
+@pytest.mark.slow
+def test_pending_stays_get_the_rate_of_decided_stays_with_their_income(spark, landed):
+    sql = """SELECT income_bracket, (count(*) FILTER (aid = 'Pending'),
+            avg((aid = 'Yes')::INT) FILTER (aid IN ('Yes', 'No')))
+        FROM (SELECT *, eligible_for_financial_aid AS aid FROM admissions) GROUP BY 1"""
+    brackets = dict(sql_rows(sql, landed))
+    scores = defaultdict(list)
+    for row in pending_aid_stream(spark, landed).collect():
+        scores[row.income_bracket].append(row.yes_probability)
+    for bracket, (pending, yes_rate) in brackets.items():
+        assert len(scores[bracket]) == pending
+        assert pending < 200 or abs(mean(scores[bracket]) - yes_rate) < 0.06

@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.tables import key_count_lines, write_table
 from wardlens.plans import aid_page
-from wardlens.plans.aid_model import aid_train_test_split
+from wardlens.plans.aid_inputs import aid_train_test_split
 from wardlens.plans.aid_page_sql import LARGEST_LINES_PER_RUN
 from wardlens.plans.shared_sql import USABLE_KEY_COUNTS
 from wardlens.sources.tables import KEY_COUNT_LINES

@@ -1,13 +1,14 @@
 """Every result whose rows are fixed equals what DuckDB computes from the same tables."""
 
 from operator import attrgetter
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from wardlens.plans import (
-    aid_model,
-    aid_model_sql,
+    aid_inputs,
+    aid_inputs_sql,
     aid_page,
     aid_page_sql,
     aid_quality,
@@ -79,8 +80,8 @@ SQL = {
     aid_page.count_to_dashboard_job: aid_page_sql.LARGEST_COUNTED_GROUPS,
     aid_page.top_keys_region_totals: aid_page_sql.TOP_KEYS_REGION_TOTALS,
     aid_page.aid_rate_by_segment: aid_page_sql.AID_RATE_BY_SEGMENT,
-    aid_model.category_index: aid_model_sql.CATEGORY_INDEX,
-    aid_model.aid_features: aid_model_sql.AID_FEATURES,
+    aid_inputs.category_index: aid_inputs_sql.CATEGORY_INDEX,
+    aid_inputs.aid_features: aid_inputs_sql.AID_FEATURES,
     aid_quality.aid_confusion_matrix: aid_quality_sql.AID_CONFUSION_MATRIX,
     aid_quality.aid_binary_metrics: aid_quality_sql.AID_BINARY_METRICS,
     aid_quality.aid_classification_report: aid_quality_sql.AID_CLASSIFICATION_REPORT,
@@ -119,8 +120,8 @@ SIZE_DEPENDENT = [
     billing.billing_box_stats,
     uploads.upload_records,
     uploads.upload_heatmap_cells,
-    aid_model.category_index,
-    aid_model.aid_features,
+    aid_inputs.category_index,
+    aid_inputs.aid_features,
     monitoring.latest_samples,
     monitoring.resource_intensity,
     monitoring.resource_box_stats,
@@ -158,6 +159,12 @@ def test_the_ways_for_huge_data_give_the_same_result(spark, odd, as_if_huge, que
     assert_matches_sql(query(spark, odd), SQL[query], odd)
 
 
+@pytest.mark.parametrize("query", [audits.csv_file_audit, uploads.upload_validation], ids=by_name)
+def test_text_that_is_dealt_out_to_all_cores_gives_the_same_result(spark, landed, query):
+    larger = str(Path(landed).with_name("sf0.1"))
+    assert_matches_sql(query(spark, larger), SQL[query], larger)
+
+
 @pytest.mark.parametrize("query", STEPWISE, ids=by_name)
 def test_empty_tables_are_no_error(spark, empty, query):
     assert_matches_sql(query(spark, empty), SQL[query], empty)

@@ -1,4 +1,4 @@
-"""The financial-aid classifier: its features, its training and how good it is."""
+"""The financial-aid classifier: training it, applying it, and how good it is."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -38,10 +38,9 @@ from wardlens.operators.evaluation import (
     confusion_matrix,
     with_scores,
 )
-from wardlens.operators.joins import GroupFigures
-from wardlens.operators.ranking import frequency_codes, largest_first, top_k
+from wardlens.operators.ranking import largest_first, top_k
 from wardlens.plans.aid_page import TOP_ENTRIES, TOP_GROUPS, largest_lines
-from wardlens.sources.key_count_files import read_key_count_lines, usable_key_counts
+from wardlens.sources.key_count_files import read_key_count_lines
 from wardlens.sources.scratch import checkpointed, scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES
 from wardlens.sources.versions import Version, VersionedFolder
@@ -184,31 +183,6 @@ def run_stay_forest(spark: SparkSession, admissions_path: str, model_folder: str
     return output
 
 
-def category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Code tables that number all regions, area types and hospitals by frequency."""
-    return frequency_codes(ADMISSIONS.read(spark, sf_dir), ["region", "area_type", "hospital"])
-
-
-def aid_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every usable key-count line as a label and four numbers, categories coded by frequency."""
-    lines = labelled_lines(KEY_COUNT_LINES.read(spark, sf_dir))
-    codes = frequency_codes(lines, LINE_FEATURES.categories)
-    for column, index in {"region": "region_index", "area_type": "area_index"}.items():
-        table = codes.where(f"column_name = '{column}'").selectExpr(
-            f"category AS {column}", f"int(category_index) AS {index}", "occurrences"
-        )
-        lines = GroupFigures(table, [column], "occurrences").attach_to(lines).drop("occurrences")
-    numbers = ("region_index", "area_index", "risk_score", "total_patients")
-    return lines.select("line_id", "label", *numbers, F.array(*numbers).alias("features"))
-
-
-def aid_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each usable key-count line is for training or testing, which its id alone decides."""
-    subset = F.when(is_held_out("line_id"), "test").otherwise("train")
-    lines = usable_key_counts(KEY_COUNT_LINES.read(spark, sf_dir))
-    return lines.select("line_id", "aid_eligible", subset.alias("subset"))
-
-
 def aid_forest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored classifier's prediction for every usable key-count line."""
     folder = scratch_folder(spark, "aid-forest")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.fields import CALENDAR_SCHEMA
 from wardlens.operators.columns import with_calendar
 from wardlens.sources.admission_files import admission_records, invalid_lines, read_admission_lines
 from wardlens.sources.scratch import scratch_folder
@@ -46,7 +47,8 @@ def run_calendar_table(spark: SparkSession, admissions_path: str, output_folder:
 
 def read_month(spark: SparkSession, folder: str, year: int | None, month: int | None) -> DataFrame:
     """One month of a stored calendar table, reading no other; ``None`` gives the undated stays."""
-    stays = VersionedFolder(spark, folder).current().read(PREPARED)
+    output = VersionedFolder(spark, folder).current()
+    stays = output.read(PREPARED, f"{ADMISSIONS.schema}, {CALENDAR_SCHEMA}")
     return stays.where(
         F.col("admission_year").eqNullSafe(year) & F.col("admission_month").eqNullSafe(month)
     )

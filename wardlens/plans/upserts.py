@@ -46,20 +46,22 @@ class KeyTotals:
 
     def merge(self, lines: DataFrame) -> Version:
         """Add the key-count lines of whole runs. A run that was merged before is ignored."""
-        merged = self.merged_runs()
         lines = lines.withColumn("run", F.expr("string(count_run_id)"))
-        added = (
+        per_run = (
             with_addable_counts(lines)
             .where("total_patients IS NOT NULL")
             .groupBy("run", "composite_key")
-            .agg(F.expr("sum(total_patients) AS total_patients"))
-            .join(merged, "run", "left_anti")
-            .selectExpr("composite_key", "total_patients", "1L AS runs")
+            .agg(F.expr("sum(total_patients) AS total_patients"), F.expr("1L AS runs"))
         )
-        totals = _add_up(self.read(), added, ["composite_key"])
-        runs = merged.unionByName(lines.select("run")).distinct()
         with self._folder.publish() as version:
-            version.write_all({"totals": totals, "merged_runs": runs})
+            merged = self.merged_runs()
+            added = per_run.join(merged, "run", "left_anti").drop("run")
+            version.write_all(
+                {
+                    "totals": _add_up(self.read(), added, ["composite_key"]),
+                    "merged_runs": merged.unionByName(lines.select("run")).distinct(),
+                }
+            )
         return version
 
 

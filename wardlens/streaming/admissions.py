@@ -21,15 +21,19 @@ from wardlens.sources.uploads import (
     unreadable_uploads,
 )
 from wardlens.sources.versions import Version
-from wardlens.streaming.live import ROWS, AppendedTable, ReplacedTable
+from wardlens.streaming.live import ROWS, AppendedTable, ReplacedTable, UpdatedTable
 from wardlens.streaming.state import State
 
 
-class PatientCounts(ReplacedTable):
-    """The patients per composite key in all admission lines so far."""
+class PatientCounts(UpdatedTable):
+    """The patients per composite key in all admission lines so far.
+
+    A line that was cut short has names and dates in its key, so the keys grow with the data.
+    """
 
     source = ADMISSION_LINES
     schema = KEY_COUNTS_SCHEMA
+    key = ("composite_key",)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return count_lines(arriving)
