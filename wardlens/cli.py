@@ -78,8 +78,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
+    session = SparkSession.builder
+    if not options.pop("spark_ui"):
+        session = session.config("spark.ui.enabled", "false")
     try:
-        output = command(SparkSession.builder.getOrCreate(), **options)
+        output = command(session.getOrCreate(), **options)
     except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if output:
@@ -100,6 +103,7 @@ def _follow(
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wardlens", description="Hospital admission analytics.")
+    parser.add_argument("--spark-ui", action="store_true", help="let Spark serve its web page")
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
