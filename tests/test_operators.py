@@ -77,6 +77,12 @@ def test_box_plots_of_large_groups_are_exact(spark, as_if_huge):
     assert_same_rows(box_stats(with_copies, "x", ["kind"], "size", ["kind", "id"]), expected)
 
 
+def test_a_quartile_outside_its_band_is_an_error_not_a_guess(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("wardlens.operators.box_plots.BAND", 0)
+    with pytest.raises(Exception, match="missed its band"):
+        box_stats(spark.range(10_000), "id", [], "size").collect()
+
+
 def test_box_plot_and_histogram_of_a_whole_table(rows):
     amounts = [row[2] for row in ROWS]
     assert_same_rows(box_stats(rows, "amount", [], "size"), [box_plot(amounts)])

@@ -20,6 +20,8 @@ from wardlens.settings import LOCAL_SORT_ROWS
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 1000
+# An exact quartile is looked for within this share of the ranks on either side of its estimate.
+BAND = 3 / SKETCH_ACCURACY
 
 # The margin keeps a value that lies on a fence inside, whatever the last bit of the arithmetic.
 _INSIDE = "value BETWEEN q1 - 1.5 * (q3 - q1) - 1e-6 AND q3 + 1.5 * (q3 - q1) + 1e-6"
@@ -97,26 +99,29 @@ def _small_group_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _large_group_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact quartiles, for which only about one value in fifty is shuffled.
 
-    A sketch gives a narrow band around each quartile, three times as wide as its error can be.
-    Every value outside the bands is moved to a band's edge. That changes no rank inside them,
-    and lets each task reduce all such values to a few counts.
+    A sketch gives a narrow band around each quartile. Every value outside the bands is moved to a
+    band's edge, which changes no rank inside them and lets each task reduce all such values to a
+    few counts. Should a quartile ever fall on a moved value, the job fails rather than guess.
     """
-    margin = 3 / SKETCH_ACCURACY
-    sketch = _sketch("value", (p + side * margin for p in QUARTILES.values() for side in (-1, 1)))
+    sketch = _sketch("value", (p + side * BAND for p in QUARTILES.values() for side in (-1, 1)))
     edges = [f"{name}_{side}" for name in QUARTILES for side in ("from", "to")]
     estimates = [F.expr(f"{sketch}[{index}] AS {edge}") for index, edge in enumerate(edges)]
     bands = values.groupBy(*by).agg(F.expr("count(*) AS n"), *estimates)
+
     into_band = [f"WHEN value >= {q}_from THEN least(value, {q}_to)" for q in reversed(QUARTILES)]
     # Among few values, a band may not reach both neighbours of its quartile.
-    moved = f"CASE WHEN n < {SKETCH_ACCURACY} THEN value {' '.join(into_band)} ELSE q1_from END"
+    placed = f"CASE WHEN n < {SKETCH_ACCURACY} THEN value {' '.join(into_band)} ELSE q1_from END"
     counted = (
         GroupFigures(bands, by, size="n")
         .attach_to(values)
-        .groupBy(*by, "n", F.expr(f"{moved} AS value"))
+        .withColumn("placed", F.expr(placed))
+        .groupBy(*by, "n", "placed", F.expr("sign(value - placed) AS moved_from"))
         .agg(F.expr("count(*) AS weight"))
     )
-    ranked = with_running_totals(counted, ["value"], {"at_or_below": "weight"}, by)
-    picks = _quartiles(value_at="min(value) FILTER (WHERE at_or_below > {0})")
+    ranked = with_running_totals(counted, ["placed", "moved_from"], {"up_to": "weight"}, by)
+
+    holder = "min(placed) FILTER (WHERE moved_from = 0 AND up_to - weight <= {0} AND {0} < up_to)"
+    picks = _quartiles(value_at=f"coalesce({holder}, raise_error('A quartile missed its band'))")
     return ranked.groupBy(*by, "n").agg(*map(F.expr, picks))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
+from wardlens.fields import NO, YES
 from wardlens.functions.csv import BYTE_ORDER_MARK
 from wardlens.functions.keys import fits_on_a_line
 from wardlens.functions.labels import is_decided
@@ -66,7 +67,9 @@ def parse_key_counts(lines: DataFrame) -> DataFrame:
 
 def usable_key_counts(lines: DataFrame) -> DataFrame:
     """The parsed lines with a decided aid status and a count."""
-    return parse_key_counts(lines).where("status = 'usable'").drop("status")
+    # A glance at the text spares parsing the many pending lines.
+    likely = lines.where(f"contains(raw_line, '_{YES}') OR contains(raw_line, '_{NO}')")
+    return parse_key_counts(likely).where("status = 'usable'").drop("status")
 
 
 def with_addable_counts(lines: DataFrame) -> DataFrame:
