@@ -1,12 +1,14 @@
 """Reading real files, and outputs that appear whole or not at all."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.odd_tables import AWKWARD, LABELS, MARK
 from tests.tables import HEADER, record, write_files
+from wardlens.settings import WHOLE_FILE_BYTES
 from wardlens.sources.admission_files import read_admission_csv
 from wardlens.sources.key_count_files import (
     KEY_COUNTS_SCHEMA,
@@ -20,17 +22,23 @@ from wardlens.sources.text_files import read_numbered_lines
 from wardlens.sources.versions import VersionedFolder
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure, either_size):
+@pytest.mark.parametrize("whole_up_to", [0, 100, 100_000])
+def test_lines_are_numbered_alike_in_whole_files_and_across_blocks(
+    spark, tmp_path, configure, either_size, whole_up_to
+):
+    configure(WHOLE_FILE_BYTES.name, whole_up_to)
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 0)
     files = {"long": [f"line {n}" * (n % 4) for n in range(400)], "short": ["a\rb", "", "c"]}
+    files["blank end"] = ["", "a", ""]
     texts = {
         "long": "\n".join(files["long"]) + "\n",
         "deeper/short": MARK + "\r\n".join(files["short"]),
+        "blank end": "\na\n\r\n",
     }
     lines = read_numbered_lines(spark, write_files(tmp_path, texts)).collect()
     assert_same_rows(
-        [(Path(file).name, line_no, line) for file, line_no, line in lines],
+        [(Path(unquote(file)).name, line_no, line) for file, line_no, line in lines],
         [(name, *numbered) for name in files for numbered in enumerate(files[name], 1)],
     )
 

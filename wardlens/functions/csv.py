@@ -29,6 +29,7 @@ _NOT_PLAIN = rf'(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)|(?<=[^,\n])"|\r(?!\n)'
 _RECORD = rf"({_PLAIN}(?:(?:{_NOT_PLAIN}){_PLAIN})*+)(?:\r?\n|\z)"
 _BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
 _NEXT_RECORD = rf"\G{_BLANK_LINES}(?:{_RECORD}|(?s:.*))"
+_NEXT_LINE = r"(?!\z)([^\n]*)\n?"
 
 
 def is_blank(line: str) -> Column:
@@ -41,13 +42,17 @@ def is_valid_record(record: str) -> Column:
     return F.expr(f"NOT contains({record}, '\"') OR {record} RLIKE r'{_VALID_RECORD}'")
 
 
+def split_lines(text: str) -> Column:
+    """The physical lines of a file, whatever its quotes, without its byte-order mark and LFs."""
+    return F.expr(f"regexp_extract_all({_without_mark(text)}, r'{_NEXT_LINE}', 1)")
+
+
 def split_records(text: str) -> Column:
     """The records of a file, without its byte-order mark, line ends and blank lines.
 
     An invalidly quoted record and all text after it come back as one empty string.
     """
-    content = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
-    return F.expr(f"regexp_extract_all({content}, r'{_NEXT_RECORD}', 1)")
+    return F.expr(f"regexp_extract_all({_without_mark(text)}, r'{_NEXT_RECORD}', 1)")
 
 
 def all_valid(records: Column | str) -> Column:
@@ -93,3 +98,7 @@ def filled_field(fields: str, position: int) -> Column:
 def _at(fields: str, position: int) -> str:
     index = position - 1 if position > 0 else f"array_size({fields}) - {-position}"
     return f"get({fields}, {index})"
+
+
+def _without_mark(text: str) -> str:
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions import csv
 from wardlens.operators.joins import GroupFigures
+from wardlens.settings import WHOLE_FILE_BYTES
 from wardlens.sources.filesystem import require_input
 from wardlens.sources.tables import ANY_FILE_AGE
 
@@ -11,30 +13,16 @@ from wardlens.sources.tables import ANY_FILE_AGE
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path as ``file``, ``line_no`` (from 1) and ``raw_line``.
 
-    Lines end at LF or CRLF. A large file is still read by many tasks: a first pass counts the
-    lines of each block, and a line's number is its place in its block plus the lines before that.
+    Lines end at LF or CRLF. The sizes in the listing decide, before any file is opened, which are
+    read whole and which by many tasks.
     """
     require_input(spark, path)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
-        "monotonically_increasing_id() AS place",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
-    )
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file", "start", "block")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-        .drop("file", "start")
-    )
-    # Both passes must cut the files alike. If they ever don't, fail rather than misnumber.
-    line_no = """CASE WHEN place - first_place BETWEEN 0 AND lines - 1
-        THEN lines_before + place - first_place + 1
-        ELSE raise_error(concat('Blocks changed while reading ', file)) END AS line_no"""
-    placed = GroupFigures(blocks, ["block"], size="lines").attach_to(lines, "left")
-    return placed.selectExpr("file", line_no, "raw_line")
+    is_small = F.expr(f"_metadata.file_size <= {WHOLE_FILE_BYTES.get(spark)}")
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    without_cr = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    lines = _number_within_files(small).unionByName(_number_across_blocks(large))
+    return lines.selectExpr("file", "line_no", f"{without_cr} AS raw_line")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +46,37 @@ def listing_fingerprint(spark: SparkSession, path: str) -> str:
     return files.selectExpr(digest).first()[0]
 
 
+def _number_within_files(texts: DataFrame) -> DataFrame:
+    lines = F.posexplode(csv.split_lines("value")).alias("place", "line")
+    return texts.select("_metadata.file_path", lines).selectExpr(
+        "file_path AS file", "place + 1L AS line_no", "line"
+    )
+
+
+def _number_across_blocks(lines: DataFrame) -> DataFrame:
+    """A first pass counts each block's lines; a line follows those of the blocks before its own."""
+    lines = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+    )
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file", "start", "block")
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .drop("file", "start")
+    )
+    # Both passes must cut the files alike. If they ever don't, fail rather than misnumber.
+    line_no = """CASE WHEN place - first_place BETWEEN 0 AND lines - 1
+        THEN lines_before + place - first_place + 1
+        ELSE raise_error(concat('Blocks changed while reading ', file)) END AS line_no"""
+    placed = GroupFigures(blocks, ["block"], size="lines").attach_to(lines, "left")
+    return placed.selectExpr("file", line_no, "line")
+
+
 def _texts(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "path AS file",
