@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a Parquet table, and read that.
+
+    Unlike a checkpoint it is compressed, can be read column by column, and tells Spark its size.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is removed again when the block ends."""
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, purpose))
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and store them, so that all later readers see the same ones."""
     checkpoint_folder(rows.sparkSession)
@@ -47,3 +67,8 @@ def checkpointed_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     # An ``Observation`` would wait for a listener event, which a busy application may drop.
     measures = observed._jdf.queryExecution().observedMetrics().apply(name)
     return stored, {key: measures.get(index) for index, key in enumerate(aggregates)}
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
