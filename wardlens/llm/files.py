@@ -1,0 +1,43 @@
+"""Binary files that tasks write and read on the cluster's shared storage."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+_BUFFER_BYTES = 1024**2
+
+
+@contextmanager
+def create(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all.
+
+    Each attempt of a task writes under a hidden name of its own, so a lost executor leaves no half
+    file behind, and a repeated task no second one.
+    """
+    files, target = _resolve(path)
+    attempt = posixpath.join(posixpath.dirname(target), f".attempt-{uuid.uuid4().hex}")
+    try:
+        with files.open_output_stream(attempt, compression=None, buffer_size=_BUFFER_BYTES) as out:
+            yield out
+        files.move(attempt, target)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(attempt)
+        raise
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading, from its start or at any offset."""
+    files, inside = _resolve(path)
+    return files.open_input_file(inside)
+
+
+def _resolve(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified Hadoop path, which is not escaped as a URI is."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
