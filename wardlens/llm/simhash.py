@@ -80,7 +80,7 @@ def drop_near_duplicates(
         documents.withColumn(key, document_order("doc_id", "text"))
         .withColumn(copy, F.row_number().over(same_document))
         .where(F.col(copy) == 1)
-        .join(firsts, key)
+        .join(firsts, key, "left_semi")
         .drop(key, copy)
     )
 
