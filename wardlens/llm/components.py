@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.sources.scratch import stored
-from wardlens.sources.tables import no_rows
+from wardlens.sources.versions import no_rows
 
 
 def merge_into(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
