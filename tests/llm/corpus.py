@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "word",
     "1234 !?",
     "nul\x00byte and\x0bvertical\x0ctab\x1fend",
-    "ÉCOLE école İstanbul ß 日本語 😀😀 é no-break em",
+    "ÉCOLE école İstanbul ß 日本語 😀😀 e\u0301\xa0no-break\u2003em",
 ]
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (

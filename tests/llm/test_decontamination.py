@@ -4,7 +4,14 @@ import re
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, landed_rows, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    landed_rows,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 from wardlens.llm.decontamination import (
     benchmark_contamination,
     drop_contaminated,
@@ -80,7 +87,8 @@ def test_spans_point_into_the_original_text(spark, items):
 
 
 def test_questions_and_answers_are_found_apart(spark):
-    test = spark.createDataFrame([(None, "why so", "just because")], "item_id int, q string, a string")
+    item = (None, "why so", "just because")
+    test = spark.createDataFrame([item], "item_id int, q string, a string")
     table = documents(spark, [(1, "well, just because"), (2, "so just")])
     found = find_contamination(table, test, ["q", "a"]).select("doc_id", "items")
     assert_same_rows(found, [(1, ["null"]), (2, [])])

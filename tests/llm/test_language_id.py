@@ -24,7 +24,7 @@ ALPHABETS = {f"l{n:02}": "".join(random.Random(n).sample(ascii_lowercase, 9)) fo
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 40, letters), lang) for lang, letters in ALPHABETS.items() for n in range(20)]
+    rows = [(n, prose(n, 40, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(20)]
     useless = [(1, None, "null text"), (2, "123", "no letter"), (3, "no language", None)]
     return train_language_model(with_clashing_columns(documents(spark, rows + useless)))
 

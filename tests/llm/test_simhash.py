@@ -120,7 +120,8 @@ def test_crowded_buckets_lose_no_link(spark, configure, as_if_huge, tile_rows):
     values = clustered(900).view(np.int64).tolist()
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint").coalesce(2)
     labels = connected_components(near_links(table, tile_rows=tile_rows))
-    assert found_groups(labels) == {group for group in near_groups(values).values() if len(group) > 1}
+    linked = {group for group in near_groups(values).values() if len(group) > 1}
+    assert found_groups(labels) == linked
 
 
 def test_chains_and_stars_are_contracted(spark):

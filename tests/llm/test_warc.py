@@ -123,7 +123,10 @@ def test_foreign_archives_are_merged_around_the_oldest_capture(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "damaged",
-    [foreign_record("response", 1, b"cut")[:-6], foreign_record("response", 1, b"", "sha256:" + "0" * 64)],
+    [
+        foreign_record("response", 1, b"cut")[:-6],
+        foreign_record("response", 1, b"", "sha256:" + "0" * 64),
+    ],
     ids=["truncated", "wrong digest"],
 )
 def test_damage_fails_the_read(spark, tmp_path, damaged):

@@ -9,7 +9,7 @@ from wardlens.sources.versions import no_rows
 
 
 def merge_into(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
-    """Link the nodes pairwise, so that ``roots`` again names the smallest node that each reaches."""
+    """Link the nodes pairwise, so that ``roots`` names the smallest node that each reaches."""
     while len(apart := np.flatnonzero(roots[ones] != roots[others])):
         ones, others = roots[ones[apart]], roots[others[apart]]
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
@@ -53,4 +53,5 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         "explode(array(one, other)) AS node",
         f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) AS offer",
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+    lowest = F.expr(f"min_by(offer, xxhash64({seed}, offer))")
+    return offers.groupBy("node").agg(lowest.alias("component"))

@@ -34,7 +34,7 @@ def draw(seed: int, *columns: Column | str) -> Column:
 
 
 def document_order(id_column: str, text_column: str) -> Column:
-    """A never-null key that sorts documents by id, nulls last, and tells apart those that share one."""
+    """A never-null key that sorts documents by id, nulls last, and equal ids by their texts."""
     return F.struct(
         F.isnull(id_column).alias("unnamed"),
         F.col(id_column).alias("id"),
@@ -48,7 +48,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free each step's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -37,8 +37,11 @@ Grams = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` of -1 and 1 and their ``reliability``, by language and bit, and the classifiers'
-    ``weights``, by n-gram bucket and bit."""
+    """A trained identifier.
+
+    ``codewords`` of -1 and 1 and their ``reliability`` have a row per language, the classifiers'
+    ``weights`` a row per n-gram bucket, and all a column per bit.
+    """
 
     languages: Sequence[str]
     codewords: np.ndarray
@@ -46,7 +49,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's score, given the classifiers' outputs. The nearest codeword scores most."""
+        """Each language's score, given the classifiers' outputs; highest for the nearest."""
         losses = np.logaddexp(0, -self.codewords * margins)
         distances = (self.reliability * losses).sum(axis=1)
         # Two codewords differ in half their bits, so twice the gap is the mean log-odds of those.
@@ -74,11 +77,11 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def identify_languages(
     documents: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from each whole ``text`` alone.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` to every row.
 
-    They replace any columns so named. A text that is null or has no letter is ``UNDETERMINED``,
-    with score 0 and ambiguous, as is every text for a model that knows no language. Of equally
-    near codewords the first language by code point wins. Repeated rows each get their result.
+    They follow from the whole ``text`` alone, and replace any columns so named. A text that is null
+    or has no letter is ``UNDETERMINED``, with score 0 and ambiguous, as is every text for a model
+    that knows no language. Of equally near codewords the first language by code point wins.
     """
     shared = once_per_worker(documents.sparkSession, LanguageModel, *vars(model).values())
     predict = batched(
@@ -140,7 +143,7 @@ def _margins(grams: Grams, weights: np.ndarray) -> np.ndarray:
 
 
 def _collect_grams(sample: DataFrame, languages: Sequence[str]) -> tuple[list[Grams], np.ndarray]:
-    """The n-grams and the number of the language of each sampled text, in the order of the draws."""
+    """The n-grams and the language number of each sampled text, in the order of the draws."""
     pack = batched(
         lambda text: tuple(part.tobytes() for part in _grams(text.decode(errors="replace"))),
         "buckets binary, values binary",

@@ -3,9 +3,9 @@
 Near repeats are found by joining deletion neighbourhoods (Bocek, Hunt and Stiller, 2007). A variant
 of a line lacks some of its characters. A deletion either closes the gap, which stands for an
 inserted or deleted character, or leaves a mark, which stands for a replaced one. Two lines are
-within ``k`` edits exactly if they have a variant in common whose marks and gaps on both sides number
-at most ``k``. So a line needs comparing only with the earliest holder of each variant, never with
-all of them.
+within ``k`` edits exactly if they have a variant in common whose marks and gaps on both sides
+number at most ``k``. So a line needs comparing only with the earliest holder of each variant, never
+with all of them.
 
 A line has as many variants as characters, or more. They are made only for lines that pass a cheap
 test which loses nothing: of ``k + 1`` segments of a line, ``k`` edits leave one untouched.

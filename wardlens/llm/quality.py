@@ -23,11 +23,12 @@ from wardlens.sources.scratch import stored_meanwhile
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
 
+_SCORES = ("quality_score", "content_score", "metadata_score")
 _PENALTY = {"content": 0.1, "metadata": 1.0}
 # The views mostly agree, so a weak penalty would let few examples set one against the other.
 _BLEND_PENALTY = 5.0
 _CALIBRATION_SHARE = 4
-# With fewer examples of a class, none can be spared: the model is calibrated on what it learnt from.
+# With fewer examples of a class, none can be spared, and all serve for calibration too.
 _MIN_EXAMPLES_TO_HOLD_OUT = 2 * _CALIBRATION_SHARE
 
 
@@ -66,7 +67,7 @@ class QualityModel:
             odds = np.array([logits(unpacked([view])[0], weights[name]) for name, view in views])
             return tuple(sigmoid(np.append(logits(odds, blend), odds)).tolist())
 
-        result = "quality_score double, content_score double, metadata_score double"
+        result = ", ".join(f"{name} double" for name in _SCORES)
         return batched(score, result)(utf8("text"), _tags(self.metadata_columns))
 
 
@@ -87,7 +88,7 @@ def score_quality(
     They replace any columns so named. A document is kept if its quality score reaches the
     threshold, but never if its text is null or blank. Null metadata is a value like any other.
     """
-    scored = with_fields(documents, model.scores(), [f"{name}_score" for name in ("quality", *VIEWS)])
+    scored = with_fields(documents, model.scores(), _SCORES)
     return scored.withColumn("keep", _has_text() & (F.col("quality_score") >= threshold))
 
 
@@ -101,7 +102,7 @@ def drop_low_quality(
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> QualityModel:
-    """Learn from rows of ``doc_id``, ``text`` and metadata, and labels of ``doc_id`` and ``quality``.
+    """Learn from ``text`` and metadata, and from labels of ``quality``, both keyed by ``doc_id``.
 
     A document is unlabelled unless all its labels agree on 0 or on 1. Null and blank texts teach
     nothing, and repeated rows count once. Unless both classes have an example there is nothing to

@@ -95,7 +95,9 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return batched(lambda data: _simhash(data, shingle_words), "bigint")(utf8(text))
 
 
-def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Links from ``one`` ``fingerprint`` to an ``other`` that connect all within the radius."""
     if not 0 <= radius < 64:
         raise ValueError(f"The radius must be from 0 to 63 bits, not {radius}")
@@ -131,7 +133,7 @@ def key_masks(count: int, radius: int, tile_rows: int) -> list[int]:
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and a fingerprint naming its ``component``."""
+    """Each row's ``document`` key and ``fingerprint``, and the label of its ``component``."""
     prints = documents.select(
         document_order("doc_id", "text").alias("document"),
         simhash("text", shingle_words).alias("fingerprint"),

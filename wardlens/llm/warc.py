@@ -38,7 +38,9 @@ RESPONSE, REVISIT = "response", "revisit"
 MIN_REVISIT_BYTES = 100
 COMPRESSION_LEVEL = 3
 
-_HTML_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _PAGE_ID = "Wardlens-Page-ID"
 _RECORDS = (
     "archive string, record_id string, record_type string, page_id string, url string, "

@@ -55,7 +55,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The kept hashes of one text and their positions. Long texts are worked in overlapping parts."""
+    """The kept hashes of one text and their positions, found in overlapping parts of it."""
     if not text:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     # The low bits of a hash make room for its distance from the window's right end.

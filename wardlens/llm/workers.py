@@ -34,7 +34,7 @@ def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Col
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *inputs: Any) -> Callable[[], T]:
-    """Broadcast inputs of bounded size; the result builds an object of them once in each process."""
+    """Broadcast inputs of bounded size; the result builds an object of them once per process."""
     shared = spark.sparkContext.broadcast({"inputs": inputs})
 
     def built() -> T:
