@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.aggregates import count_by
 from wardlens.operators.joins import join_on
 from wardlens.settings import LOCAL_SORT_ROWS
 from wardlens.sources.scratch import checkpointed, checkpointed_with
@@ -109,15 +110,10 @@ def frequency_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return coded.selectExpr("* EXCEPT (position)", "position - 1 AS category_index")
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
+def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``occurrences`` of each non-null ``category`` of each ``column_name``, in one scan."""
-    weighted = rows.selectExpr(f"{weight} AS weight", *columns)
-    return (
-        weighted.unpivot("weight", list(columns), "column_name", "category")
-        .where("category IS NOT NULL")
-        .groupBy("column_name", "category")
-        .agg(F.expr("sum(weight) AS occurrences"))
-    )
+    values = rows.unpivot([], list(columns), "column_name", "category")
+    return count_by(values.where("category IS NOT NULL"), values.columns, "occurrences")
 
 
 def _first_rows(rows: DataFrame, by: Order, order: Order, k: int, rank: str) -> DataFrame:

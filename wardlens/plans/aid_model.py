@@ -20,14 +20,14 @@ from wardlens.models.features import (
     with_risk_score,
 )
 from wardlens.models.forest import (
+    MAX_TRAINING_ROWS,
     TREES,
     TrainingSet,
-    count_correct,
     load_model,
     save_model,
-    tally_examples,
     train_forest,
     with_predictions,
+    with_shared_predictions,
 )
 from wardlens.models.rules import forest_rules
 from wardlens.operators.evaluation import (
@@ -41,7 +41,7 @@ from wardlens.operators.evaluation import (
 from wardlens.operators.ranking import largest_first, top_k
 from wardlens.plans.aid_page import TOP_ENTRIES, TOP_GROUPS, largest_lines
 from wardlens.sources.key_count_files import read_key_count_lines
-from wardlens.sources.scratch import checkpointed, scratch_folder
+from wardlens.sources.scratch import checkpointed, scratch_folder, stored
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES
 from wardlens.sources.versions import Version, VersionedFolder
 
@@ -52,9 +52,17 @@ EVALUATION = "evaluation"
 RULES = "rules"
 
 
-def train_on_lines(lines: DataFrame) -> PipelineModel:
-    """The classifier of patient groups, trained on the key-count lines that are not held out."""
-    return train_forest(labelled_lines(lines).where(~is_held_out("line_id")), LINE_FEATURES)
+def line_examples(lines: DataFrame) -> DataFrame:
+    """The labelled key-count lines, parsed once and stored, with whether each ``is_test``."""
+    examples = labelled_lines(lines).withColumn("is_test", is_held_out("line_id"))
+    return stored(examples.select("line_id", "label", "is_test", *LINE_FEATURES.names), "examples")
+
+
+def train_on_lines(
+    examples: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+) -> PipelineModel:
+    """The classifier of patient groups, trained on the ``line_examples`` that are not held out."""
+    return train_forest(examples.where("NOT is_test"), LINE_FEATURES, TREES, max_training_rows)
 
 
 def predict_top_groups(
@@ -62,24 +70,30 @@ def predict_top_groups(
 ) -> DataFrame:
     """Each run's largest lines with a model's ``yes_probability`` and ``predicted_aid``."""
     top = largest_lines(lines, entries)
-    scored = with_predictions(model, with_risk_score(checkpointed(top)))
+    scored = with_predictions(model, with_risk_score(top))
     predicted_aid = label_text("prediction").alias("predicted_aid")
     return scored.select(*top.columns, "yes_probability", predicted_aid)
 
 
 def cross_validate(
-    lines: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = FOLDS, trees: int = TREES
+    lines: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+    trees: int = TREES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """For each depth, how many lines are predicted rightly by forests that never saw their fold."""
-    examples = labelled_lines(lines).withColumn("fold", fold_number("line_id", folds))
-    tally = tally_examples(examples, LINE_FEATURES, "fold")
+    examples = line_examples(lines).withColumn("fold", fold_number("line_id", folds))
 
     def try_depth(training: TrainingSet, fold: int, depth: int) -> DataFrame:
-        outcome = count_correct(training.grow_forest(depth, trees), tally.where(f"fold = {fold}"))
-        return checkpointed(outcome.withColumn("max_depth", F.lit(depth)))
+        model = training.grow_forest(depth, trees)
+        outcome = with_predictions(model, examples.where(f"fold = {fold}")).selectExpr(
+            f"{depth} AS max_depth", "count(*) AS scored", "count_if(prediction = label) AS correct"
+        )
+        return checkpointed(outcome)
 
     def try_fold(fold: int) -> DataFrame:
-        training = TrainingSet(tally.where(f"fold != {fold}"), LINE_FEATURES)
+        training = TrainingSet(examples.where(f"fold != {fold}"), LINE_FEATURES, max_training_rows)
         trials = [partial(try_depth, training, fold, depth) for depth in depths]
         return reduce(DataFrame.unionByName, run_together(lines.sparkSession, trials))
 
@@ -94,19 +108,21 @@ def cross_validate(
     return ranked.selectExpr("* EXCEPT (rank)", "rank = 1 AS is_best")
 
 
-def run_aid_forest(spark: SparkSession, key_counts_path: str, model_folder: str) -> Version:
+def run_aid_forest(
+    spark: SparkSession,
+    key_counts_path: str,
+    model_folder: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Version:
     """Train on 80% of the lines, and publish the ``model`` with ``predictions`` for all of them.
 
     The predictions come from the stored copy, so a model that cannot be loaded is never published.
     """
-    lines = read_key_count_lines(spark, key_counts_path)
+    examples = line_examples(read_key_count_lines(spark, key_counts_path))
     with VersionedFolder(spark, model_folder).publish() as output:
-        save_model(output, train_on_lines(lines))
-        scored = with_predictions(load_model(output), labelled_lines(lines))
-        is_test = is_held_out("line_id").alias("is_test")
-        output.write(
-            PREDICTIONS, scored.select("line_id", "label", is_test, "yes_probability", "prediction")
-        )
+        save_model(output, train_on_lines(examples, max_training_rows))
+        scored = with_predictions(load_model(output), examples)
+        output.write(PREDICTIONS, scored.drop(*LINE_FEATURES.names))
     return output
 
 
@@ -125,22 +141,26 @@ def run_model_dashboard(
     return output
 
 
-def run_forest_evaluation(spark: SparkSession, key_counts_path: str, output_folder: str) -> Version:
+def run_forest_evaluation(
+    spark: SparkSession,
+    key_counts_path: str,
+    output_folder: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Version:
     """Publish the ``evaluation`` on held-out lines of the forest and of the majority guess.
 
     The forest's ``confusion_matrix`` and ``classification_report`` lie beside it.
     """
-    examples = labelled_lines(read_key_count_lines(spark, key_counts_path))
-    examples = examples.withColumn("is_test", is_held_out("line_id"))
-    tally = tally_examples(examples, LINE_FEATURES, "is_test")
-    model = TrainingSet(tally.where("NOT is_test"), LINE_FEATURES).grow_forest()
-    held_out = with_predictions(model, examples.where("is_test"))
-    pairs = held_out.withColumn("predicted_aid", label_text("prediction"))
+    examples = line_examples(read_key_count_lines(spark, key_counts_path))
+    model = train_on_lines(examples, max_training_rows)
+    pairs = with_predictions(model, examples.where("is_test")).withColumns(
+        {"aid_eligible": label_text("label"), "predicted_aid": label_text("prediction")}
+    )
     forest = checkpointed(confusion_counts(pairs, ()))
     with VersionedFolder(spark, output_folder).publish() as output:
         output.write_all(
             {
-                EVALUATION: _against_majority(forest, tally),
+                EVALUATION: _against_majority(forest, examples),
                 "confusion_matrix": confusion_matrix(forest, ()),
                 "classification_report": classification_report(forest, ()),
             }
@@ -148,16 +168,27 @@ def run_forest_evaluation(spark: SparkSession, key_counts_path: str, output_fold
     return output
 
 
-def run_forest_rules(spark: SparkSession, key_counts_path: str, model_folder: str) -> Version:
+def run_forest_rules(
+    spark: SparkSession,
+    key_counts_path: str,
+    model_folder: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Version:
     """Train on 80% of the lines, and publish the ``model`` with its ``rules``."""
-    model = train_on_lines(read_key_count_lines(spark, key_counts_path))
+    examples = line_examples(read_key_count_lines(spark, key_counts_path))
+    model = train_on_lines(examples, max_training_rows)
     with VersionedFolder(spark, model_folder).publish() as output:
         save_model(output, model)
         output.write(RULES, forest_rules(output, model, LINE_FEATURES))
     return output
 
 
-def run_stay_forest(spark: SparkSession, admissions_path: str, model_folder: str) -> Version:
+def run_stay_forest(
+    spark: SparkSession,
+    admissions_path: str,
+    model_folder: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Version:
     """Train on 80% of the decided stays, and publish the ``model`` with its ``predictions``.
 
     Those have a folder for each ``subset``: ``train``, ``test`` and ``pending``.
@@ -171,12 +202,12 @@ def run_stay_forest(spark: SparkSession, admissions_path: str, model_folder: str
     )
     stays = labelled_stays(known).withColumn("subset", subset)
     stays = stays.select("admission_id", "label", "subset", *STAY_FEATURES.names)
-    model = train_forest(stays.where("subset = 'train'"), STAY_FEATURES)
+    model = train_forest(stays.where("subset = 'train'"), STAY_FEATURES, TREES, max_training_rows)
 
     with VersionedFolder(spark, model_folder).publish() as output:
 
         def write_predictions() -> None:
-            scored = with_predictions(model, stays).drop(*STAY_FEATURES.names)
+            scored = with_shared_predictions(model, stays, STAY_FEATURES).drop(*STAY_FEATURES.names)
             output.write(PREDICTIONS, scored, partition_by=["subset"])
 
         run_together(spark, [partial(save_model, output, model), write_predictions])
@@ -202,7 +233,7 @@ def aid_forest_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def aid_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's share of the trained classifier's impurity reduction."""
-    forest = train_on_lines(KEY_COUNT_LINES.read(spark, sf_dir)).stages[-1]
+    forest = train_on_lines(line_examples(KEY_COUNT_LINES.read(spark, sf_dir))).stages[-1]
     shares = {"feature": LINE_FEATURES.names, "importance": forest.featureImportances.toArray()}
     features = spark.createDataFrame(pa.table(shares))
     order = largest_first("importance", "feature")
@@ -218,7 +249,7 @@ def aid_forest_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aid_model_top_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The aid page's table for each counting run, with the classifier's own predictions."""
     lines = KEY_COUNT_LINES.read(spark, sf_dir)
-    return predict_top_groups(train_on_lines(lines), lines)
+    return predict_top_groups(train_on_lines(line_examples(lines)), lines)
 
 
 def admission_aid_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,15 +258,15 @@ def admission_aid_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_stay_forest(spark, ADMISSIONS.path(sf_dir), folder).read(PREDICTIONS)
 
 
-def _against_majority(forest: DataFrame, tally: DataFrame) -> DataFrame:
+def _against_majority(forest: DataFrame, examples: DataFrame) -> DataFrame:
     """The forest's confusion counts, and those of one constant guess for the same lines."""
-    yes_leads = F.expr("sum(if(label = 1, weight, -weight)) > 0")
+    yes_leads = F.expr("sum(if(label = 1, 1, -1)) > 0")
     always_yes = F.expr("struct(tp + fn AS tp, fp + tn AS fp, 0L AS fn, 0L AS tn)")
     always_no = F.expr("struct(0L AS tp, 0L AS fp, tp + fn AS fn, fp + tn AS tn)")
-    guess = F.when(tally.where("NOT is_test").agg(yes_leads).scalar(), always_yes)
+    guess = F.when(examples.where("NOT is_test").agg(yes_leads).scalar(), always_yes)
     majority = forest.select(guess.otherwise(always_no).alias("counts"))
     both = forest.selectExpr("'forest' AS model", "*").unionByName(
         majority.selectExpr("'majority' AS model", "counts.*")
     )
-    usable_lines = tally.agg(F.expr("coalesce(sum(weight), 0)")).scalar().alias("usable_lines")
+    usable_lines = examples.agg(F.count("*")).scalar().alias("usable_lines")
     return with_scores(both).select("model", usable_lines, *OUTCOMES, *SCORES)
