@@ -16,6 +16,7 @@ from wardlens.operators.distributions import without_copies
 from wardlens.operators.joins import GroupFigures
 from wardlens.operators.ranking import with_running_totals
 from wardlens.settings import LOCAL_SORT_ROWS
+from wardlens.sources.scratch import stored
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one in this many ranks.
@@ -32,8 +33,9 @@ def box_stats(
 ) -> DataFrame:
     """Exact statistics, with quartiles interpolated linearly, for groups of any size.
 
-    Groups are counted first. Those within ``LOCAL_SORT_ROWS`` are each sorted as one list. Of a
-    larger one, only the values near its quartiles are sorted, across the cluster.
+    Groups are counted first. Those within ``LOCAL_SORT_ROWS`` are each sorted as one list. The
+    values of larger ones are stored once, and only those near the quartiles are sorted, across the
+    cluster.
     """
     values = _finite_values(rows, value, by, identity)
     limit = LOCAL_SORT_ROWS.get(rows.sparkSession)
@@ -43,10 +45,10 @@ def box_stats(
         stats = _small_group_stats(without_copies(values, identity), by)
     else:
         in_small = large.attach_to(values, "left").where("large_size IS NULL")
-        in_large = large.attach_to(values)
-        quartiles = _large_group_quartiles(without_copies(in_large, identity), by)
+        in_large = without_copies(large.attach_to(values), identity)
+        in_large = stored(in_large.select(*by, "value"), "large-groups")
         stats = _small_group_stats(without_copies(in_small, identity), by).unionByName(
-            _with_whiskers(quartiles, values, by, identity)
+            _with_whiskers(_large_group_quartiles(in_large, by), in_large, by, identity=())
         )
     return stats.withColumnRenamed("n", count)
 

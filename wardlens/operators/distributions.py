@@ -1,7 +1,8 @@
 """Histograms and min-max scaling per group, over the finite values of a column.
 
 ``identity`` names the columns that tell rows apart, where copies should count once. Copies change
-no minimum or maximum, so only the second pass pays for removing them.
+no minimum or maximum, so only the second pass pays for removing them. A caller that has the
+``ranges`` already, as each group's ``low``, ``high`` and ``size``, saves the first pass.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ def histogram(
     count: str,
     bins: int = BINS,
     identity: Sequence[str] = (),
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width bins from each group's least to its greatest value, empty bins included.
 
@@ -32,7 +34,7 @@ def histogram(
     bin_no = f"if(high = low, 0, least({bins - 1}, floor(({value} - low) / (high - low) * {bins})))"
     per_bin = ", ".join(f"count_if(bin_no = {number})" for number in range(bins))
     return (
-        _with_range(rows, value, by, identity)
+        _with_range(rows, value, by, identity, ranges)
         .withColumn("bin_no", F.expr(bin_no))
         .groupBy(*by, "low", "high")
         .agg(F.expr(f"array({per_bin}) AS per_bin"))
@@ -48,11 +50,15 @@ def histogram(
 
 
 def with_intensity(
-    rows: DataFrame, value: str, by: Sequence[str], identity: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    identity: Sequence[str] = (),
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``intensity``: the value scaled from 0 at its group's least to 1 at its greatest."""
     scaled = intensity(F.col(value), F.col("low"), F.col("high"))
-    ranged = _with_range(rows, value, by, identity)
+    ranged = _with_range(rows, value, by, identity, ranges)
     return ranged.withColumn("intensity", scaled).drop("low", "high")
 
 
@@ -67,13 +73,17 @@ def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def _with_range(
-    rows: DataFrame, value: str, by: Sequence[str], identity: Sequence[str]
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    identity: Sequence[str],
+    ranges: DataFrame | None,
 ) -> DataFrame:
     rows = rows.where(is_finite(value))
-    ranges = rows.groupBy(*by).agg(
-        F.expr(f"double(min({value})) AS low"),
-        F.expr(f"double(max({value})) AS high"),
-        F.expr("count(*) AS _rows"),
-    )
+    if ranges is None:
+        ranges = rows.groupBy(*by).agg(
+            F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size")
+        )
+    ranges = ranges.selectExpr(*by, "double(low) AS low", "double(high) AS high", "size AS _rows")
     figures = GroupFigures(ranges, by, size="_rows")
     return figures.attach_to(without_copies(rows, identity)).drop("_rows")

@@ -6,7 +6,7 @@ spreads even a run that never stops over the whole cluster.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.fields import BYTES_PER_MB, CHART_SERIES
@@ -48,7 +48,7 @@ def retain_latest(samples: DataFrame, keep: int = RETAINED_SAMPLES) -> DataFrame
     return top_k(readings, [F.desc("elapsed_ms")], keep, "recency", by=SERIES_KEY)
 
 
-def series_report(readings: DataFrame) -> DataFrame:
+def series_report(readings: DataFrame, *more: Column) -> DataFrame:
     """Count, peak, mean, first and last of each run's distinct readings; also for streams."""
     return (
         readings.groupBy(*SERIES_KEY)
@@ -59,6 +59,7 @@ def series_report(readings: DataFrame) -> DataFrame:
             F.expr("min_by(metric_value, elapsed_ms) AS first_value"),
             F.expr("max_by(metric_value, elapsed_ms) AS last_value"),
             F.expr("max(elapsed_ms) AS last_elapsed_ms"),
+            *more,
         )
         .selectExpr(
             "* EXCEPT (last_elapsed_ms)", "last_value - first_value AS delta", "last_elapsed_ms"

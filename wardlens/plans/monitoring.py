@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
-from wardlens.fields import BYTES_PER_MB, CHART_SERIES, LOAD_SERIES, RESOURCE_SERIES
+from wardlens.fields import CHART_SERIES, LOAD_SERIES, RESOURCE_SERIES
 from wardlens.operators.box_plots import approx_box_stats, box_stats
 from wardlens.operators.distributions import histogram, with_intensity
 from wardlens.operators.series import (
@@ -19,7 +19,7 @@ from wardlens.operators.series import (
     series_wide,
 )
 from wardlens.plans.histories import key_figure_table
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.scratch import checkpointed, scratch_folder
 from wardlens.sources.tables import METRIC_SAMPLES
 from wardlens.sources.versions import Version, VersionedFolder
 
@@ -30,40 +30,46 @@ REPORT = "report"
 _RUN_FIGURES = {
     "max_cpu_percent": ("cpu_percent", "max_value"),
     "avg_cpu_percent": ("cpu_percent", "avg_value"),
-    "peak_process_memory_mb": ("process_memory_bytes", f"max_value / {BYTES_PER_MB}"),
-    "total_read_mb": ("disk_read_bytes", f"delta / {BYTES_PER_MB}"),
-    "total_write_mb": ("disk_write_bytes", f"delta / {BYTES_PER_MB}"),
-    "total_sent_mb": ("network_sent_bytes", f"delta / {BYTES_PER_MB}"),
-    "total_recv_mb": ("network_recv_bytes", f"delta / {BYTES_PER_MB}"),
+    "peak_process_memory_mb": ("process_memory_mb", "max_value"),
+    "total_read_mb": ("disk_read_mb", "delta"),
+    "total_write_mb": ("disk_write_mb", "delta"),
+    "total_sent_mb": ("network_sent_mb", "delta"),
+    "total_recv_mb": ("network_recv_mb", "delta"),
 }
 
 
-def performance_report(samples: DataFrame, retained: DataFrame) -> DataFrame:
-    """Each run's duration over all its samples, and its other figures over the retained ones."""
+def performance_report(samples: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each run's duration over all its samples, and the rest from its series' ``summaries``."""
     figures = [
         F.expr(f"coalesce(max({figure}) FILTER (WHERE series = '{series}'), 0) AS {column}")
         for column, (series, figure) in _RUN_FIGURES.items()
     ]
     ends = samples.groupBy("run_id").agg(F.expr("max(elapsed_ms) AS last_elapsed_ms"))
     return (
-        series_report(retained)
-        .unionByName(ends, allowMissingColumns=True)
+        summaries.unionByName(ends, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(F.expr("max(last_elapsed_ms) / 1000 AS duration_seconds"), *figures)
     )
 
 
-def cpu_load_bins(samples: DataFrame, has_copies: bool = True) -> DataFrame:
-    """Each run's CPU readings in 20 bins of equal width."""
+def cpu_load_bins(samples: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Each run's CPU readings in 20 bins of equal width.
+
+    Samples that come with the ``ranges`` of their series are taken to be free of copies.
+    """
     cpu = only_series(samples, ["cpu_percent"])
-    identity = ("run_id", "elapsed_ms") if has_copies else ()
-    return histogram(cpu, "metric_value", ["run_id"], "samples", identity=identity)
+    if ranges is None:
+        known = {"identity": ("run_id", "elapsed_ms")}
+    else:
+        known = {"ranges": only_series(ranges, ["cpu_percent"])}
+    return histogram(cpu, "metric_value", ["run_id"], "samples", **known)
 
 
-def intensity_map(samples: DataFrame, has_copies: bool = True) -> DataFrame:
-    """Each CPU and memory reading scaled from 0 to 1 within its run and series."""
+def intensity_map(samples: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Each CPU and memory reading scaled from 0 to 1 in its run and series; ``ranges`` as above."""
     resources = in_chart_units(only_series(samples, RESOURCE_SERIES))
-    scaled = with_intensity(resources, "metric_value", SERIES_KEY, SAMPLE_KEY if has_copies else ())
+    identity = SAMPLE_KEY if ranges is None else ()
+    scaled = with_intensity(resources, "metric_value", SERIES_KEY, identity, ranges)
     return scaled.select(*SAMPLE_KEY, "intensity")
 
 
@@ -86,9 +92,12 @@ def run_performance_report(spark: SparkSession, samples_path: str, output_folder
     with VersionedFolder(spark, output_folder).publish() as output:
         output.write(RETAINED, retain_latest(only_series(samples, CHART_SERIES)))
         retained = output.read(RETAINED)
+        low = F.min("metric_value").alias("low")
+        summaries = checkpointed(series_report(in_chart_units(retained), low))
+        ranges = summaries.selectExpr(*SERIES_KEY, "low", "max_value AS high", "samples AS size")
 
         def write_report() -> None:
-            output.write(REPORT, performance_report(samples, retained))
+            output.write(REPORT, performance_report(samples, summaries))
             output.write("key_figures", key_figure_table(output.read(REPORT), ["run_id"]))
 
         run_together(
@@ -96,8 +105,8 @@ def run_performance_report(spark: SparkSession, samples_path: str, output_folder
             [
                 write_report,
                 lambda: output.write("series", series_wide(retained)),
-                lambda: output.write("cpu_histogram", cpu_load_bins(retained, has_copies=False)),
-                lambda: output.write("intensity", intensity_map(retained, has_copies=False)),
+                lambda: output.write("cpu_histogram", cpu_load_bins(retained, ranges)),
+                lambda: output.write("intensity", intensity_map(retained, ranges)),
             ],
         )
     return output
