@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import ODD_ROWS
 from tests.tables import write_table
-from wardlens.settings import BROADCAST_BYTES, HOT_GROUPS, LARGE_UPLOAD_BYTES, LOCAL_SORT_ROWS
+from wardlens.settings import BROADCAST_BYTES, HOT_GROUPS, LOCAL_SORT_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def landed() -> str:
     """The folder of landed tables that results are checked on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -72,13 +75,31 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans_run_by(spark: SparkSession) -> Callable[[Callable[[], object]], list[str]]:
+    """Runs a job and gives the physical plan of each query that it executed."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return (executions.apply(index) for index in reversed(range(executions.size())))
+
+    def run(job: Callable[[], object]) -> list[str]:
+        last = next((execution.executionId() for execution in newest_first()), -1)
+        job()
+        new = takewhile(lambda execution: execution.executionId() > last, newest_first())
+        return [execution.physicalPlanDescription() for execution in new]
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Limits so low that a few rows take the ways meant for data of cluster size."""
     configure(BROADCAST_BYTES.name, 90)
     configure(HOT_GROUPS.name, 1)
     configure(LOCAL_SORT_ROWS.name, 8)
-    configure(LARGE_UPLOAD_BYTES.name, 500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.optimizer.windowGroupLimitThreshold", 2)
 

@@ -3,20 +3,23 @@
 import json
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import mean
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, sql_rows
 from tests.odd_tables import ODD_ROWS
 from tests.tables import key_count_lines, landed_stays, stay, write_table
-from wardlens.models.features import (
-    LINE_FEATURES,
-    NAMED_CATEGORIES,
-    labelled_lines,
-    with_risk_score,
+from wardlens.models.features import LINE_FEATURES, labelled_lines, with_risk_score
+from wardlens.models.forest import (
+    load_model,
+    save_model,
+    train_forest,
+    with_predictions,
+    with_shared_predictions,
 )
-from wardlens.models.forest import load_model, save_model, train_forest, with_predictions
 from wardlens.plans import aid_model
 from wardlens.plans.aid_inputs import aid_train_test_split
 from wardlens.plans.aid_page_sql import LARGEST_LINES_PER_RUN
@@ -57,7 +60,7 @@ def test_the_same_examples_give_the_same_model_also_once_stored(spark, landed, t
     assert probabilities(load_model(version), examples) == first
 
 
-def test_pooled_examples_keep_their_weight(spark):
+def test_equal_examples_all_count(spark):
     mixes = {"North_U_Low_Yes": 900, "North_U_Low_No": 100, "South_U_Low_Yes": 2000}
     mixes["South_U_Low_No"] = 8000
     examples = examples_of(spark, *(f"{key}\t1" for key in Counter(mixes).elements()))
@@ -69,12 +72,25 @@ def test_pooled_examples_keep_their_weight(spark):
 
 
 @pytest.mark.slow
-def test_rare_and_unseen_categories_are_scored_alike(spark):
-    common = [f"Common {n}_U_Low_No\t1" for n in range(NAMED_CATEGORIES)] * 2
-    rare = [f"Rare {n}_U_Low_Yes\t1" for n in range(300)]
-    model = train_forest(examples_of(spark, *common, *rare), LINE_FEATURES)
-    (shared,) = set(probabilities(model, examples_of(spark, *rare, "Unseen_U_Low_No\t1")).values())
-    assert max(probabilities(model, examples_of(spark, *common)).values()) < 0.5 < shared
+def test_each_of_many_regions_is_learnt_and_unseen_ones_are_scored(spark):
+    lines = [f"Region {n}_U_Low_{('Yes', 'No')[n % 2]}\t1" for n in range(400)]
+    model = train_forest(examples_of(spark, *lines * 5), LINE_FEATURES)
+    scored = with_predictions(model, examples_of(spark, *lines)).collect()
+    assert len(scored) == 400 and all(row.prediction == row.label for row in scored)
+    assert 0 <= probabilities(model, examples_of(spark, "Unseen_U_Low_No\t1"))[1] <= 1
+
+
+def test_the_bound_on_training_rows_picks_by_id_and_every_row_is_scored(spark, either_size):
+    lines = [f"R{n}_U_Low_{('Yes', 'No')[n % 2]}\t{n % 2}" for n in range(900)]
+    examples = examples_of(spark, *lines)
+    one, other = (
+        train_forest(rows, LINE_FEATURES, FEW_TREES, max_training_rows=50)
+        for rows in (examples, examples.repartition(7))
+    )
+    assert len(one.stages[0].labelsArray[0]) == 50
+    shared = with_shared_predictions(other, examples, LINE_FEATURES)
+    scores = shared.select("line_id", "yes_probability").collect()
+    assert len(scores) == 900 and dict(scores) == probabilities(one, examples)
 
 
 @pytest.mark.parametrize(
@@ -210,3 +226,22 @@ def test_pending_stays_get_the_rate_of_decided_stays_with_their_income(spark, la
     for bracket, (pending, yes_rate) in brackets.items():
         assert len(scores[bracket]) == pending
         assert pending < 200 or abs(mean(scores[bracket]) - yes_rate) < 0.06
+
+
+@pytest.mark.slow
+def test_no_model_is_stored_before_a_stay_is_decided(spark, tmp_path):
+    def arrive(aid: str | None, count: int):
+        stays = landed_stays([stay(eligible_for_financial_aid=aid)] * count)
+        table = PendingAidPredictions(spark, str(tmp_path / "live"))
+        return table.catch_up(write_table(tmp_path, ADMISSIONS, stays)).collect()
+
+    assert arrive(None, 1) == []
+    with pytest.raises(StreamingQueryException, match="no decision to learn from"):
+        arrive("Pending", 2)
+    assert not (tmp_path / "live/classifier").exists()
+    assert [row.yes_probability for row in arrive("Yes", 200)] == [1.0, 1.0]
+
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(checkpoints.glob("*/*"))
+    assert len(arrive("Pending", 3)) == 5
+    assert set(checkpoints.glob("*/*")) == before

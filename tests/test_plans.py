@@ -6,15 +6,36 @@ import pytest
 
 from wardlens.operators.columns import with_calendar
 from wardlens.operators.series import retain_latest
-from wardlens.plans import aid_page, analysis, billing, counting, hospitals, monitoring
+from wardlens.plans import (
+    aid_model,
+    aid_page,
+    analysis,
+    billing,
+    counting,
+    hospitals,
+    monitoring,
+    uploads,
+    upserts,
+)
 from wardlens.sources.admission_files import admission_records
 from wardlens.sources.tables import ADMISSION_LINES, METRIC_SAMPLES, UPLOADS
-from wardlens.sources.uploads import typed_upload_records
+from wardlens.sources.uploads import split_uploads, typed_upload_records
+from wardlens.streaming.admissions import IngestedUploads
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
 
 
+def scans(plans: list[str], column: str) -> int:
+    """How often the plans read a column from files. Their outlines list first what finally ran."""
+    scan = rf"\((\d+)\) Scan parquet ?\n(?:.+\n)*?ReadSchema: struct<.*\b{column}:"
+    return sum(
+        f"Scan parquet  ({node})" in plan.partition("== Initial Plan ==")[0]
+        for plan in plans
+        for node in re.findall(scan, plan)
+    )
+
+
 @pytest.fixture
 def plan_of(capsys, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
@@ -67,6 +88,44 @@ def test_counting_splits_each_line_once_and_in_the_jvm(spark, landed, plan_of):
 def test_parsing_code_is_short_enough_to_be_compiled(spark, landed, plan_of, configure):
     configure("spark.sql.adaptive.enabled", "false")
     lines = with_calendar(admission_records(ADMISSION_LINES.read(spark, landed)))
-    for records in (lines, typed_upload_records(UPLOADS.read(spark, landed))):
+    for records in (lines, typed_upload_records(split_uploads(UPLOADS.read(spark, landed)))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def ingest(spark, path: str, folder: str) -> None:
+    IngestedUploads(spark, folder).catch_up(path)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        uploads.run_upload_load,
+        uploads.run_upload_analysis,
+        uploads.run_upload_dashboard,
+        upserts.run_upload_batch,
+        ingest,
+    ],
+)
+def test_upload_text_is_read_once_and_never_shuffled(
+    spark, odd, tmp_path, configure, plans_run_by, job
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans = plans_run_by(lambda: job(spark, UPLOADS.path(odd), str(tmp_path)))
+    assert len(re.findall(r"Location: .*uploads\.parquet", "\n".join(plans))) == 1
+    assert not any("hashpartitioning" in plan for plan in plans if "csv_text" in plan)
+
+
+def test_an_uploads_hospitals_are_trimmed_before_any_shuffle(spark, odd, plans_run_by):
+    plans = plans_run_by(lambda: uploads.upload_analysis_job(spark, odd))
+    assert any(re.search(r"row_number\(\), 15, Partial", plan) for plan in plans)
+
+
+@pytest.mark.slow
+def test_the_forest_job_parses_its_lines_once(spark, odd, plans_run_by):
+    assert scans(plans_run_by(lambda: aid_model.aid_forest_job(spark, odd)), "raw_line") == 1
+
+
+def test_large_box_plots_store_their_values_once(spark, odd, as_if_huge, plans_run_by):
+    plans = plans_run_by(lambda: billing.billing_box_stats(spark, odd).collect())
+    assert scans(plans, "billing_amount") == 3

@@ -2,13 +2,24 @@
 
 import os
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import ODD_ROWS
-from tests.tables import HEADER, landed_stays, record, sample, stay, write_files, write_table
+from tests.tables import (
+    HEADER,
+    landed_stays,
+    record,
+    sample,
+    stay,
+    upload,
+    write_files,
+    write_table,
+)
 from wardlens.plans import counting_sql, hospitals_sql, monitoring_sql
 from wardlens.plans.shared_sql import DATED_UPLOAD_RECORDS
 from wardlens.sources.tables import ADMISSIONS, METRIC_SAMPLES, UPLOADS
@@ -60,7 +71,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, kind)
 
 def test_a_running_report_is_readable_and_keeps_few_versions(spark, tmp_path):
     report = monitoring.SeriesReports(spark, str(tmp_path / "live"))
-    report.full_every = report.superseded_versions = 2
+    report.full_every = report.grace_batches = 2
     assert report.read().isEmpty()
     query = report.start(write_table(tmp_path, METRIC_SAMPLES, [sample(9, "cpu_percent", 0, 1.0)]))
     try:
@@ -76,6 +87,44 @@ def test_a_running_report_is_readable_and_keeps_few_versions(spark, tmp_path):
     assert list(tmp_path.glob("live/_checkpoint/state/*/*/*.changelog"))
 
 
+def test_a_new_sample_rewrites_only_its_run_and_in_the_jvm(spark, tmp_path, plans_run_by):
+    table = monitoring.LivePerformance(spark, str(tmp_path / "live"))
+    peak_first = [sample(1, "cpu_percent", tick, 1.0 if tick else 99.0) for tick in range(1000)]
+    others = [sample(run, "cpu_percent", 0, 5.0) for run in range(2, 9)]
+    table.catch_up(write_table(tmp_path, METRIC_SAMPLES, peak_first + others))
+
+    path = write_table(tmp_path, METRIC_SAMPLES, [sample(1, "cpu_percent", 1000, 1.0)])
+    plans = "".join(plans_run_by(lambda: table.catch_up(path)))
+    assert "WindowGroupLimit" in plans and not re.search("Python|Pandas|Arrow", plans)
+    (written,) = table.versions.current().read("rows").collect()
+    assert (written.run_id, written.max_cpu_percent, len(written.retained)) == (1, 1.0, 1000)
+    assert_matches_sql(table.read(), LIVE_PERFORMANCE, tmp_path)
+
+
+def test_an_appended_table_keeps_few_folders_and_no_scratch_files(spark, tmp_path):
+    def ingested():
+        table = admissions.IngestedUploads(spark, str(tmp_path / "live"))
+        table.merge_every, table.grace_batches = 3, 1
+        return table
+
+    for number in range(14):
+        text = '"never closed' if number == 1 else record()
+        path = write_table(tmp_path, UPLOADS, [upload(number, "a.csv", 0, text)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stop_after_publishing(ingested(), 2).catch_up(path, files_per_batch=1)
+    stays = ingested().catch_up(path, files_per_batch=1)
+
+    assert sorted(row.upload_id for row in stays.collect()) == [0, *range(2, 14)]
+    assert [row.upload_id for row in ingested().failed_uploads().collect()] == [1]
+    assert [version.number for version in ingested().current_versions()] == [13, 12, 11, 8]
+    # A stream removes only its own versions, not those from before the stop.
+    left = [version.number for version in ingested().versions.versions()]
+    assert left == [0, 1, 2, 8, 11, 12, 13]
+    assert set(scratch.glob("*/*")) == before
+
+
 def test_small_state_takes_few_partitions_however_wide_the_session(spark, odd, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 5000)
     admissions.InsurerBilling(spark, str(tmp_path)).catch_up(ADMISSIONS.path(odd))

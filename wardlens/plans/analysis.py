@@ -12,6 +12,7 @@ from wardlens.functions.formatting import display_name
 from wardlens.functions.values import finite
 from wardlens.operators.columns import with_calendar
 from wardlens.operators.ranking import top_k
+from wardlens.plans.billing import ranked_insurers
 from wardlens.plans.heatmaps import heat_map_cells
 from wardlens.plans.hospitals import busiest_hospitals
 from wardlens.sources.admission_files import admission_records, read_admission_lines
@@ -53,8 +54,10 @@ def count_groups(admissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def one_analysis(groups: DataFrame, name: str) -> DataFrame:
     """The result table of one analysis, with only its own columns, cut from all groups."""
-    figures = ["patients", "avg_billing"] if name == AVG_BILLING else ["patients"]
-    result = groups.where(_is(name)).selectExpr(*ANALYSES[name], *figures)
+    result = groups.where(_is(name)).selectExpr(*ANALYSES[name], "patients", "avg_billing")
+    if name == AVG_BILLING:
+        return ranked_insurers(result)
+    result = result.drop("avg_billing")
     return busiest_hospitals(result) if name == HOSPITAL_VOLUME else result
 
 
@@ -67,27 +70,33 @@ def text_keys() -> list[str]:
     return texts
 
 
+def preview(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The first rows of each of the six results, cut from all groups, under a readable ``title``.
+
+    Hospitals and insurers come by their ``figure``, largest first; the counts come by their keys.
+    """
+    figure = F.when(_is(AVG_BILLING), F.col("avg_billing")).otherwise(F.col("patients"))
+    ranked_figure = F.when(_is(HOSPITAL_VOLUME) | _is(AVG_BILLING), F.col("figure"))
+    order = [ranked_figure.desc_nulls_last(), *map(F.asc_nulls_last, _key_columns(ANALYSES))]
+    figures = groups.withColumn("figure", figure)
+    first_rows = top_k(figures, order, PREVIEW_ROWS, "row_no", by=[*by, "analysis"])
+    named = first_rows.selectExpr(*by, "analysis AS title", "row_no", *text_keys(), "figure")
+    return named.replace({name: display_name(name) for name in ANALYSES}, subset=["title"])
+
+
 def run_admission_analysis(spark: SparkSession, input_path: str, output_folder: str) -> Version:
     """Analyse raw admission files and publish all that the dashboard shows.
 
-    That is a table for each of the ``ANALYSES``, and the ``heat_map_cells`` of the four counts.
-    The summary has the number of ``records``.
+    That is a table for each of the ``ANALYSES``, hospitals and insurers with their ranks, and the
+    ``heat_map_cells`` of the four counts. The summary has the number of ``records``.
     """
     admissions = admission_records(read_admission_lines(spark, input_path))
-    with VersionedFolder(spark, output_folder).publish() as output:
-        records = f"coalesce(sum(if(analysis = '{AVG_BILLING}', patients, 0)), 0)"
-        groups, summary = checkpointed_with(analysis_groups(admissions), records=records)
-        results = {name: one_analysis(groups, name) for name in ANALYSES}
-        run_together(
-            spark,
-            [
-                lambda: output.write_all(results),
-                lambda: output.write(HEAT_MAP_CELLS, heat_map_cells(groups)),
-            ],
-        )
-        output.write_summary(**summary)
-    _log.info("Analysed %d records into %s", summary["records"], output.folder)
-    return output
+    return _publish_analysis(admissions, output_folder)
+
+
+def run_table_analysis(spark: SparkSession, admissions_path: str, output_folder: str) -> Version:
+    """Analyse a landed or loaded admission table and publish all that the dashboard shows."""
+    return _publish_analysis(ADMISSIONS.read_path(spark, admissions_path), output_folder)
 
 
 def admission_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,17 +114,24 @@ def analysis_count_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def result_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The first rows of each of the six results, under a readable title.
+    """The first rows of each of the six results of the landed admissions."""
+    return preview(analysis_groups(ADMISSIONS.read(spark, sf_dir)))
 
-    Hospitals and insurers come by their figure, largest first; the counts come by their keys.
-    """
-    figure = F.when(_is(AVG_BILLING), F.col("avg_billing")).otherwise(F.col("patients"))
-    groups = analysis_groups(ADMISSIONS.read(spark, sf_dir)).withColumn("figure", figure)
-    ranked_figure = F.when(_is(HOSPITAL_VOLUME) | _is(AVG_BILLING), F.col("figure"))
-    order = [ranked_figure.desc_nulls_last(), *map(F.asc_nulls_last, _key_columns(ANALYSES))]
-    first_rows = top_k(groups, order, PREVIEW_ROWS, "row_no", by=["analysis"])
-    preview = first_rows.selectExpr("analysis AS title", "row_no", *text_keys(), "figure")
-    return preview.replace({name: display_name(name) for name in ANALYSES}, subset=["title"])
+
+def _publish_analysis(admissions: DataFrame, output_folder: str) -> Version:
+    spark = admissions.sparkSession
+    with VersionedFolder(spark, output_folder).publish() as output:
+        records = f"coalesce(sum(if(analysis = '{AVG_BILLING}', patients, 0)), 0)"
+        groups, summary = checkpointed_with(analysis_groups(admissions), records=records)
+
+        def write(name: str) -> None:
+            is_result = name in ANALYSES
+            output.write(name, one_analysis(groups, name) if is_result else heat_map_cells(groups))
+
+        run_together(spark, [partial(write, name) for name in (HEAT_MAP_CELLS, *ANALYSES)])
+        output.write_summary(**summary)
+    _log.info("Analysed %d records into %s", summary["records"], output.folder)
+    return output
 
 
 def _grouping_sets(

@@ -52,25 +52,31 @@ FROM (
     FROM stays GROUP BY ALL)
 """
 
+
+def previews(stays: str) -> str:
+    """The first rows of the six results for each ``upload_id`` of a query of dated stays."""
+    return f"""
+        WITH titles(analysis, title) AS (VALUES
+            ('regional_distribution', 'Regional Distribution'),
+            ('condition_intensity', 'Condition Intensity'),
+            ('temporal_analysis', 'Temporal Analysis'),
+            ('emergency_risk', 'Emergency Risk'),
+            ('hospital_volume', 'Hospital Volume'),
+            ('avg_billing_by_insurance', 'Avg Billing By Insurance')
+        ), results AS (
+            SELECT upload_id, title, key_1, key_2,
+                   if(title = 'Avg Billing By Insurance', avg_billing, patients) AS figure
+            FROM ({six_results(stays)}) JOIN titles USING (analysis))
+        SELECT upload_id, title,
+               row_number() OVER (PARTITION BY upload_id, title ORDER BY
+                   if(title IN ('Hospital Volume', 'Avg Billing By Insurance'), figure, 0) DESC,
+                   if(title = 'Temporal Analysis', try_cast(key_1 AS INT), 0),
+                   if(title = 'Temporal Analysis', try_cast(key_2 AS INT), 0),
+                   key_1, key_2)::INT AS row_no,
+               key_1, key_2, figure
+        FROM results QUALIFY row_no <= 15"""
+
+
 RESULT_PREVIEW = f"""
-WITH titles(analysis, title) AS (VALUES
-    ('regional_distribution', 'Regional Distribution'),
-    ('condition_intensity', 'Condition Intensity'),
-    ('temporal_analysis', 'Temporal Analysis'),
-    ('emergency_risk', 'Emergency Risk'),
-    ('hospital_volume', 'Hospital Volume'),
-    ('avg_billing_by_insurance', 'Avg Billing By Insurance')
-), results AS (
-    SELECT title, key_1, key_2,
-           if(title = 'Avg Billing By Insurance', avg_billing, patients) AS figure
-    FROM ({six_results(f"SELECT 0 AS upload_id, * FROM {DATED_ADMISSIONS}")})
-    JOIN titles USING (analysis))
-SELECT title,
-       row_number() OVER (PARTITION BY title ORDER BY
-           if(title IN ('Hospital Volume', 'Avg Billing By Insurance'), figure, 0) DESC,
-           if(title = 'Temporal Analysis', try_cast(key_1 AS INT), 0),
-           if(title = 'Temporal Analysis', try_cast(key_2 AS INT), 0),
-           key_1, key_2)::INT AS row_no,
-       key_1, key_2, figure
-FROM results QUALIFY row_no <= 15
+SELECT * EXCLUDE (upload_id) FROM ({previews(f"SELECT 0 AS upload_id, * FROM {DATED_ADMISSIONS}")})
 """

@@ -1,5 +1,7 @@
 """Mean billing per insurer, and the distributions behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +14,20 @@ from wardlens.operators.ranking import largest_first, with_position
 from wardlens.sources.tables import ADMISSIONS
 
 
-def avg_billing_by_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All insurers ranked by mean bill, with the dollar label that the chart prints."""
-    insurers = billing_by(ADMISSIONS.read(spark, sf_dir), ["insurance_provider"])
-    means = insurers.select("insurance_provider", "avg_billing")
+def ranked_insurers(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each insurer's ``billing_rank`` in its group, and the ``billing_label`` of its bar."""
     order = largest_first("avg_billing", "insurance_provider")
-    ranked = with_position(means, order, "billing_rank")
-    return ranked.withColumns(
+    return with_position(means, order, "billing_rank", by).withColumns(
         {"billing_rank": F.expr("int(billing_rank)"), "billing_label": dollars("avg_billing")}
     )
 
 
+def avg_billing_by_insurance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All insurers ranked by mean bill, with the dollar label that the chart prints."""
+    insurers = billing_by(ADMISSIONS.read(spark, sf_dir), ["insurance_provider"])
+    return ranked_insurers(insurers.select("insurance_provider", "avg_billing"))
+
+
 def billing_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each insurer's bills in 20 bins of equal width."""
     admissions = ADMISSIONS.read(spark, sf_dir)

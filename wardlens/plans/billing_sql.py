@@ -4,10 +4,12 @@ from wardlens.plans.shared_sql import box_stats, finite, histogram
 
 _BILLS = "SELECT *, billing_amount AS v FROM admissions WHERE isfinite(billing_amount)"
 
+DOLLAR_LABEL = """
+if(avg_billing < 0, '$-', '$') || format('{:,}', printf('%.0f', abs(avg_billing))::HUGEINT)"""
+
 AVG_BILLING_BY_INSURANCE = f"""
 SELECT *, row_number() OVER (ORDER BY avg_billing DESC, insurance_provider)::INT AS billing_rank,
-       if(avg_billing < 0, '$-', '$') || format('{{:,}}', printf('%.0f', abs(avg_billing))::HUGEINT)
-           AS billing_label
+       {DOLLAR_LABEL} AS billing_label
 FROM (SELECT insurance_provider, avg({finite("billing_amount")}) AS avg_billing
       FROM admissions GROUP BY ALL)
 """

@@ -1,48 +1,56 @@
 """Checks and analyses for each uploaded file by itself."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.fields import ADMISSION_FIELDS, ADMISSION_HEADER
-from wardlens.operators.ranking import largest_first
-from wardlens.plans.analysis import HOSPITAL_VOLUME, analysis_groups, count_groups, text_keys
+from wardlens.functions import csv
+from wardlens.plans.analysis import (
+    AVG_BILLING,
+    HEAT_MAP_CELLS,
+    HOSPITAL_VOLUME,
+    analysis_groups,
+    count_groups,
+    preview,
+    text_keys,
+)
+from wardlens.plans.billing import ranked_insurers
 from wardlens.plans.heatmaps import heat_map_cells
-from wardlens.plans.hospitals import TOP_HOSPITALS
+from wardlens.plans.hospitals import busiest_hospitals
 from wardlens.sources.filesystem import Location
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.scratch import scratch_folder, stored, stored_meanwhile
 from wardlens.sources.tables import UPLOADS
 from wardlens.sources.uploads import (
     FAILED,
     RECORDS,
-    is_readable,
     read_uploads,
-    split_uploads,
+    split_once,
     typed_upload_records,
     unreadable_uploads,
+    upload_list,
 )
 from wardlens.sources.versions import Version, VersionedFolder
 
 RESULTS = "results"
 OUTCOMES = "outcomes"
+VALIDATION = "validation"
+PREVIEW = "preview"
 
-_RESULTS_SCHEMA = (
-    "upload_id bigint, analysis string, key_1 string, key_2 string, patients bigint, "
-    "avg_billing double, bucket int"
-)
-_MIN_BUCKETS = 16
+_MIN_BUCKETS = 4
 _INPUT_BYTES_PER_BUCKET = 256 * 1024**2
 
 
-def validate_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload's ``status``, whether its header is the usual one, and its records by width."""
+def validate_uploads(split: DataFrame) -> DataFrame:
+    """Each split upload's ``status``, whether its header is usual, and its records by width."""
     usual_header = F.col("fields") == F.lit(list(ADMISSION_HEADER.values()))
     is_ragged = f"array_size(fields) != {len(ADMISSION_FIELDS)}"
     status = """CASE WHEN NOT readable THEN 'unreadable' WHEN last_record IS NULL THEN 'empty'
         WHEN last_record = 0 THEN 'header_only' ELSE 'ok' END AS status"""
     return (
-        split_uploads(uploads)
+        split.withColumn("fields", csv.split_fields("record"))
         .groupBy("upload_id", "readable")
         .agg(
             F.max("record_no").alias("last_record"),
@@ -59,41 +67,73 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def upload_results(groups: DataFrame) -> DataFrame:
+    """The six results of each upload from all its groups; hospitals have a ``volume_rank``."""
+    is_hospital = F.col("analysis") == HOSPITAL_VOLUME
+    hospitals = busiest_hospitals(groups.where(is_hospital), by=["upload_id"])
+    results = groups.where(~is_hospital).unionByName(hospitals, allowMissingColumns=True)
+    return results.selectExpr(
+        "upload_id", "analysis", *text_keys(), "patients", "avg_billing", "volume_rank"
+    )
+
+
 def run_upload_load(spark: SparkSession, uploads_path: str, output_folder: str) -> Version:
     """Publish the typed ``records`` of all readable uploads, and the ``failed`` uploads whole."""
-    uploads = read_uploads(spark, uploads_path)
-    tables = {RECORDS: typed_upload_records(uploads), FAILED: unreadable_uploads(uploads)}
-    with VersionedFolder(spark, output_folder).publish() as output:
-        output.write_all(tables)
+    with (
+        split_once(read_uploads(spark, uploads_path)) as split,
+        VersionedFolder(spark, output_folder).publish() as output,
+    ):
+        output.write_all({RECORDS: typed_upload_records(split), FAILED: unreadable_uploads(split)})
     return output
 
 
 def run_upload_analysis(spark: SparkSession, uploads_path: str, output_folder: str) -> Version:
-    """Publish the six ``results`` of every readable upload, and the ``outcomes`` of all uploads.
+    """Publish the six ``results`` of every readable upload, and the ``outcomes`` of all uploads."""
+    with (
+        split_once(read_uploads(spark, uploads_path)) as split,
+        stored_meanwhile(_groups(split), "upload-groups") as groups,
+    ):
+        tables = {RESULTS: upload_results(groups), OUTCOMES: _outcomes(split)}
+        return _publish_by_upload(spark, tables, uploads_path, output_folder)
 
-    A folder per upload would drown the file system in small files. The results lie sorted in
-    buckets instead, of which ``read_upload_results`` opens one.
-    """
-    uploads = read_uploads(spark, uploads_path)
-    size = Location(spark, uploads_path).size()
-    buckets = max(_MIN_BUCKETS, math.ceil(size / _INPUT_BYTES_PER_BUCKET))
-    outcomes = uploads.select("upload_id", "file_name", is_readable().alias("succeeded"))
-    with VersionedFolder(spark, output_folder).publish() as output:
-        output.write_all(
-            {RESULTS: _bucketed_results(uploads, buckets), OUTCOMES: outcomes},
-            partition_by={RESULTS: ["bucket"]},
-        )
-        output.write_summary(buckets=buckets)
-    return output
 
+def run_upload_dashboard(spark: SparkSession, uploads_path: str, output_folder: str) -> Version:
+    """Publish all that each uploader sees.
 
-def read_upload_results(spark: SparkSession, folder: str, upload_id: int) -> DataFrame:
-    """The published results of one upload."""
+    That is the ``outcomes`` and ``validation`` of all uploads, and of the readable ones the six
+    ``results``, insurers with rank and dollar label, the ``heat_map_cells`` and the ``preview``.
+    """
+    with (
+        split_once(read_uploads(spark, uploads_path)) as split,
+        stored_meanwhile(_groups(split), "upload-groups") as groups,
+    ):
+        is_insurer = F.col("analysis") == AVG_BILLING
+        means = groups.where(is_insurer).select(
+            "upload_id", "analysis", "insurance_provider", "patients", "avg_billing"
+        )
+        insurers = ranked_insurers(means, by=["upload_id"])
+        results = upload_results(groups.where(~is_insurer)).unionByName(
+            insurers.withColumnRenamed("insurance_provider", "key_1"), allowMissingColumns=True
+        )
+        tables = {
+            OUTCOMES: _outcomes(split),
+            VALIDATION: validate_uploads(split),
+            RESULTS: results,
+            HEAT_MAP_CELLS: heat_map_cells(groups, ["upload_id"]),
+            PREVIEW: preview(groups, ["upload_id"]),
+        }
+        return _publish_by_upload(spark, tables, uploads_path, output_folder)
+
+
+def read_upload_results(
+    spark: SparkSession, folder: str, upload_id: int, table: str = RESULTS
+) -> DataFrame:
+    """One upload's rows of a published table, for which only its bucket is opened."""
     output = VersionedFolder(spark, folder).current()
-    upload = F.lit(upload_id).cast("bigint")
-    bucket = _bucket(upload, output.read_summary()["buckets"])
-    results = output.read(RESULTS, _RESULTS_SCHEMA).where(F.col("bucket") == bucket)
-    return results.where(F.col("upload_id") == upload).drop("bucket")
+    summary, upload = output.read_summary(), F.lit(upload_id).cast("bigint")
+    rows = output.read(table, summary["schemas"][table])
+    in_bucket = rows.where(F.col("bucket") == _bucket(upload, summary["buckets"]))
+    return in_bucket.where(F.col("upload_id") == upload).drop("bucket")
 
 
 def upload_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,35 +144,57 @@ def upload_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upload_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a check of every upload finds before it is analysed."""
-    return validate_uploads(UPLOADS.read(spark, sf_dir))
+    with split_once(UPLOADS.read(spark, sf_dir)) as split:
+        return stored(validate_uploads(split), "upload-validation")
 
 
 def upload_analysis_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six published results of every upload."""
-    folder = scratch_folder(spark, "upload-analysis")
-    return run_upload_analysis(spark, UPLOADS.path(sf_dir), folder).read(RESULTS).drop("bucket")
+    output = run_upload_analysis(spark, UPLOADS.path(sf_dir), scratch_folder(spark, "analyses"))
+    return output.read(RESULTS).drop("volume_rank", "bucket")
+
+
+def upload_dashboard_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published preview of every upload, or the status that says why it has none."""
+    output = run_upload_dashboard(spark, UPLOADS.path(sf_dir), scratch_folder(spark, "dashboards"))
+    without = output.read(VALIDATION).where("status != 'ok'").select("upload_id", "status")
+    previews = output.read(PREVIEW).drop("bucket").withColumn("status", F.lit("ok"))
+    return without.unionByName(previews, allowMissingColumns=True)
 
 
 def upload_heatmap_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the four heat maps that each uploader sees, with axes from that file alone."""
-    records = typed_upload_records(UPLOADS.read(spark, sf_dir))
-    return heat_map_cells(count_groups(records, ["upload_id"]), ["upload_id"])
+    with split_once(UPLOADS.read(spark, sf_dir)) as split:
+        groups = stored(count_groups(typed_upload_records(split), ["upload_id"]), "upload-groups")
+    return heat_map_cells(groups, ["upload_id"])
 
 
-def _bucketed_results(uploads: DataFrame, buckets: int) -> DataFrame:
-    """One shuffle and sort of the counted groups both ranks them and lays them out for writing."""
-    groups = analysis_groups(typed_upload_records(uploads), by=["upload_id"])
-    result = Window.partitionBy("bucket", "upload_id", "analysis")
-    rank = F.row_number().over(result.orderBy(*largest_first("patients", "key_1")))
-    return (
-        groups.selectExpr("upload_id", "analysis", *text_keys(), "patients", "avg_billing")
-        .withColumn("bucket", _bucket(F.col("upload_id"), buckets))
-        .repartition("bucket")
-        .withColumn("rank", rank)
-        .where(f"analysis != '{HOSPITAL_VOLUME}' OR rank <= {TOP_HOSPITALS}")
-        .drop("rank")
+def _groups(split: DataFrame) -> DataFrame:
+    return analysis_groups(typed_upload_records(split), by=["upload_id"])
+
+
+def _outcomes(split: DataFrame) -> DataFrame:
+    return upload_list(split).selectExpr("upload_id", "file_name", "readable AS succeeded")
+
+
+def _publish_by_upload(
+    spark: SparkSession, tables: Mapping[str, DataFrame], uploads_path: str, output_folder: str
+) -> Version:
+    """A folder per upload would drown the file system in small files, so the rows lie sorted in
+    buckets. Rebalancing gives the bucket of a huge upload as many writers as it needs."""
+    size = Location(spark, uploads_path).size()
+    buckets = max(_MIN_BUCKETS, math.ceil(size / _INPUT_BYTES_PER_BUCKET))
+    bucketed = {
+        name: rows.withColumn("bucket", _bucket(F.col("upload_id"), buckets))
+        .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "upload_id")
-    )
+        for name, rows in tables.items()
+    }
+    schemas = {name: rows.schema.toNullable().toDDL() for name, rows in bucketed.items()}
+    with VersionedFolder(spark, output_folder).publish() as output:
+        output.write_all(bucketed, partition_by=dict.fromkeys(tables, ["bucket"]))
+        output.write_summary(buckets=buckets, schemas=schemas)
+    return output
 
 
 def _bucket(upload_id: Column, buckets: int) -> Column:

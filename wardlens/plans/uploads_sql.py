@@ -1,7 +1,7 @@
 """The checks and analyses of uploads in DuckDB SQL."""
 
 from wardlens.fields import ADMISSION_HEADER
-from wardlens.plans.analysis_sql import six_results
+from wardlens.plans.analysis_sql import previews, six_results
 from wardlens.plans.shared_sql import DATED_UPLOAD_RECORDS, SPLIT_UPLOADS
 
 UPLOAD_RECORDS = f"""
@@ -21,6 +21,11 @@ FROM {SPLIT_UPLOADS} AS u
 
 RESULTS_PER_UPLOAD = six_results(f"FROM {DATED_UPLOAD_RECORDS}")
 
+PREVIEW_PER_UPLOAD = f"""
+SELECT upload_id, status, title, row_no, key_1, key_2, figure
+FROM ({UPLOAD_VALIDATION}) LEFT JOIN ({previews(f"FROM {DATED_UPLOAD_RECORDS}")}) USING (upload_id)
+"""
+
 
 def _cells(analysis: str, row: str, column: str, keeps_unknown: bool) -> str:
     return f"""

@@ -14,20 +14,26 @@ from wardlens.functions.values import zoneless_time
 from wardlens.operators.aggregates import billing_by, count_by
 from wardlens.operators.batches import in_ranges, range_ends
 from wardlens.operators.columns import with_calendar
+from wardlens.settings import BROADCAST_BYTES
 from wardlens.sources.filesystem import require_input
-from wardlens.sources.key_count_files import read_key_count_lines, with_addable_counts
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.key_count_files import read_run_lines, with_addable_counts
+from wardlens.sources.scratch import checkpointed_with, scratch_folder
 from wardlens.sources.tables import ADMISSIONS, KEY_COUNT_LINES, UPLOADS
 from wardlens.sources.uploads import (
     FAILED,
     RECORDS,
     UPLOAD_RECORDS_SCHEMA,
-    is_readable,
     read_uploads,
+    split_once,
     typed_upload_records,
+    unreadable_uploads,
+    upload_list,
 )
 from wardlens.sources.versions import FULL, Version, VersionedFolder
 
+# The memory that one id takes in a broadcast table.
+_BYTES_PER_ID = 40
+
 
 class KeyTotals:
     """The patients per key over all counting runs delivered so far."""
@@ -41,8 +47,12 @@ class KeyTotals:
         return self._folder.read_current("totals", schema)
 
     def merged_runs(self) -> DataFrame:
-        """The id, as text, of each ``run`` that is in the totals."""
-        return self._folder.read_current("merged_runs", "run string")
+        """The id, as text, of each ``run`` that is in the totals, and a ``checksum`` of its lines.
+
+        A run is ``in_conflict`` if other lines were delivered under its id later, and ignored.
+        """
+        schema = "run string, checksum bigint, in_conflict boolean"
+        return self._folder.read_current("merged_runs", schema)
 
     def merge(self, lines: DataFrame) -> Version:
         """Add the key-count lines of whole runs. A run that was merged before is ignored."""
@@ -59,7 +69,7 @@ class KeyTotals:
             version.write_all(
                 {
                     "totals": _add_up(self.read(), added, ["composite_key"]),
-                    "merged_runs": merged.unionByName(lines.select("run")).distinct(),
+                    "merged_runs": _with_delivered_runs(merged, lines),
                 }
             )
         return version
@@ -123,67 +133,76 @@ class UploadedAdmissions:
         "upload_id bigint, file_name string, uploaded_at timestamp_ntz, readable boolean, "
         "batch_no bigint"
     )
+    # Of an upload that several batches have stored, only the first copy counts.
+    _COPY = ["upload_id", "batch_no"]
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = VersionedFolder(spark, folder)
 
     def read(self) -> DataFrame:
         """The current records, under the 21 admission fields."""
-        stored = self._folder.read(RECORDS, UPLOAD_RECORDS_SCHEMA, self._folder.since_full())
-        return stored.join(_current_uploads(self._uploads()), "upload_id", "left_semi")
+        return self._records().drop("batch_no")
 
     def files(self) -> DataFrame:
         """Each file's current ``upload_id``, and how many ``versions`` and ``records`` it has."""
-        stored = self._folder.read(RECORDS, "upload_id bigint", self._folder.since_full())
+        counts = count_by(self._stored(RECORDS, "upload_id bigint"), self._COPY, "records")
         return (
             _current_uploads(self._uploads())
-            .join(count_by(stored, ["upload_id"], "records"), "upload_id", "left")
+            .join(counts, self._COPY, "left")
             .selectExpr("file_name", "upload_id", "versions", "coalesce(records, 0) AS records")
         )
 
     def failed_uploads(self) -> DataFrame:
         """The uploads that were set aside for invalid quoting."""
-        return self._folder.read(FAILED, UPLOADS.schema, self._folder.since_full())
+        return self._failed().drop("batch_no")
 
     def apply(self, uploads: DataFrame) -> Version:
-        """Apply a batch of different uploads. Batches may overlap and come in any order."""
-        with self._folder.publish() as version:
-            arrived = uploads.withColumns(
-                {"readable": is_readable(), "batch_no": F.lit(version.number)}
-            ).drop("csv_text")
+        """Apply a batch of different uploads. Batches may overlap and come in any order.
+
+        Each text is read once and never shuffled.
+        """
+        with split_once(uploads) as split, self._folder.publish() as version:
+            batch_no = {"batch_no": F.lit(version.number).cast("bigint")}
             known = (
                 self._uploads()
-                .unionByName(arrived)
+                .unionByName(upload_list(split).withColumns(batch_no))
                 .groupBy("upload_id", "file_name", "uploaded_at", "readable")
                 .agg(F.expr("min(batch_no) AS batch_no"))
             )
             version.write("uploads", known)
-
-            known, is_new = version.read("uploads"), f"batch_no = {version.number}"
-            replacing = _current_uploads(known).where(is_new)
-            failed = known.where(is_new).where("NOT readable")
-            version.write_all(
-                {
-                    RECORDS: typed_upload_records(uploads.join(replacing, "upload_id", "semi")),
-                    FAILED: uploads.join(failed, "upload_id", "semi"),
-                }
-            )
+            needed = _worth_storing(split, version.read("uploads"), version.number)
+            tables = {RECORDS: typed_upload_records(needed), FAILED: unreadable_uploads(needed)}
+            version.write_all({name: rows.withColumns(batch_no) for name, rows in tables.items()})
         return version
 
     def compact(self) -> Version:
         """Write the table anew without replaced records; earlier versions are needless then."""
-        tables = {"uploads": self._uploads(), RECORDS: self.read(), FAILED: self.failed_uploads()}
+        tables = {"uploads": self._uploads(), RECORDS: self._records(), FAILED: self._failed()}
         with self._folder.publish(label=FULL) as version:
             version.write_all(tables)
         return version
 
+    def _records(self) -> DataFrame:
+        current = _current_uploads(self._uploads())
+        return self._stored(RECORDS, UPLOAD_RECORDS_SCHEMA).join(current, self._COPY, "left_semi")
+
+    def _failed(self) -> DataFrame:
+        failed = self._uploads().where("NOT readable")
+        return self._stored(FAILED, UPLOADS.schema).join(failed, self._COPY, "left_semi")
+
+    def _stored(self, table: str, schema: str) -> DataFrame:
+        return self._folder.read(table, f"{schema}, batch_no bigint", self._folder.since_full())
+
     def _uploads(self) -> DataFrame:
         return self._folder.read_current("uploads", self._UPLOADS_SCHEMA)
 
 
 def run_key_count_delivery(spark: SparkSession, key_counts_path: str, table_folder: str) -> Version:
-    """Merge the counting runs at a path into stored totals, passing over those merged before."""
-    return KeyTotals(spark, table_folder).merge(read_key_count_lines(spark, key_counts_path))
+    """Merge the counting runs at a path into stored totals, passing over those merged before.
+
+    A run is known by its folder's name inside the delivery, so each needs a name of its own.
+    """
+    return KeyTotals(spark, table_folder).merge(read_run_lines(spark, key_counts_path))
 
 
 def run_summary_refresh(
@@ -235,6 +254,28 @@ def _add_up(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFram
     return stored.unionByName(added).groupBy(*key).agg(*sums)
 
 
+def _with_delivered_runs(merged: DataFrame, lines: DataFrame) -> DataFrame:
+    delivered = lines.groupBy("run").agg(F.sum(F.hash("raw_line")).alias("delivered"))
+    return merged.join(delivered, "run", "full").selectExpr(
+        "run",
+        "coalesce(checksum, delivered) AS checksum",
+        "coalesce(in_conflict OR checksum != delivered, false) AS in_conflict",
+    )
+
+
+def _worth_storing(split: DataFrame, known: DataFrame, batch_no: int) -> DataFrame:
+    """Leave out repeated and outdated uploads, if the others' ids are few enough to broadcast.
+
+    Otherwise all are stored; readers pass over them, and a compaction removes them.
+    """
+    needed = _current_uploads(known).unionByName(known.where("NOT readable"), True)
+    ids = needed.where(f"batch_no = {batch_no}").select("upload_id")
+    ids, measured = checkpointed_with(ids, count="count(*)")
+    if measured["count"] * _BYTES_PER_ID > BROADCAST_BYTES.get(split.sparkSession):
+        return split
+    return split.join(F.broadcast(ids), "upload_id", "left_semi")
+
+
 def _current_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.where("readable")

@@ -22,7 +22,5 @@ BROADCAST_BYTES = Setting("spark.wardlens.broadcastBytes", 64 * 1024**2)
 HOT_GROUPS = Setting("spark.wardlens.hotGroups", 10_000)
 # The most rows of one group that a single task sorts; larger groups are sorted across the cluster.
 LOCAL_SORT_ROWS = Setting("spark.wardlens.localSortRows", 250_000)
-# The records of an upload above this size are parsed by many tasks.
-LARGE_UPLOAD_BYTES = Setting("spark.wardlens.largeUploadBytes", 1024**2)
 # A text file up to this size is read whole, in one pass; a larger one in blocks, in two.
 WHOLE_FILE_BYTES = Setting("spark.wardlens.wholeFileBytes", 16 * 1024**2)

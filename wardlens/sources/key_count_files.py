@@ -1,6 +1,8 @@
 """Key-count files: headless, unquoted UTF-8 lines of a composite key, a tab and a patient count."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.concurrency import run_together
@@ -9,12 +11,14 @@ from wardlens.functions.csv import BYTE_ORDER_MARK
 from wardlens.functions.keys import fits_on_a_line
 from wardlens.functions.labels import is_decided
 from wardlens.functions.values import decimal_number
+from wardlens.operators.aggregates import count_by
 from wardlens.operators.columns import evaluated_once, with_key_pieces
+from wardlens.operators.joins import GroupFigures
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import KEY_COUNT_LINES, is_table
-from wardlens.sources.text_files import read_numbered_lines
-from wardlens.sources.versions import Version, VersionedFolder
+from wardlens.sources.text_files import list_files, read_numbered_lines
+from wardlens.sources.versions import VERSION_NAME, Version
 
 KEY_COUNTS_SCHEMA = "composite_key string, total_patients bigint"
 COUNTS = "counts"
@@ -24,26 +28,52 @@ MAX_LINE_COUNT = 999_999_999_999
 
 _LINE_SCHEMA = "composite_key string, count_text string"
 _ADDABLE_LINE = r"\A[^\t]++\t *+([+-]?[0-9]{1,12}) *+\z"
+# A file in a published version: its output folder, then the version's number.
+_IN_VERSION = rf"^(.*)/{VERSION_NAME.pattern}/"
+_BESIDE_COUNTS = rf"/{VERSION_NAME.pattern}/(?!{COUNTS}/)"
+_COPIES_AT_ONCE = 100_000
 
 
 def read_key_count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as ``line_id``, ``count_run_id``, ``count_file`` and ``raw_line``.
+    """The ``read_run_lines``, each with a ``line_id`` that a move or a recount does not change.
 
-    The path is a landed ``.parquet`` table, the output folder of a counting job or one version in
-    it, or a folder of delivered files. Among files, those in the same folder form one counting
-    run, and that folder's path is its ``count_run_id``.
+    For files it is a hash of the line's run, its text, and which of the run's equal lines it is.
     """
     if is_table(path):
         return KEY_COUNT_LINES.read_path(spark, path)
-    if published := VersionedFolder(spark, path).latest():
-        path = published.folder
-    if Location(spark, f"{path}/{UNWRITABLE_KEYS}").exists():
-        path = f"{path}/{COUNTS}"
-    return read_numbered_lines(spark, path).selectExpr(
-        "shiftright(xxhash64(file), 1) + line_no AS line_id",
-        "left(file, length(file) - length(substring_index(file, '/', -1)) - 1) AS count_run_id",
-        "file AS count_file",
-        "raw_line",
+    equal = count_by(read_run_lines(spark, path), ["count_run_id", "count_file", "raw_line"], "n")
+    in_run = Window.partitionBy("count_run_id", "raw_line").orderBy("count_file")
+    lots = f"explode(sequence(last - n + 1, last, {_COPIES_AT_ONCE}))"
+    copies = f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, last)))"
+    return (
+        equal.withColumn("last", F.sum("n").over(in_run))
+        .withColumn("first", F.expr(lots))
+        .withColumn("occurrence", F.expr(copies))
+        .withColumn("line_id", F.xxhash64("count_run_id", "raw_line", "occurrence"))
+        .select("line_id", "count_run_id", "count_file", "raw_line")
+    )
+
+
+def read_run_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` with its ``count_run_id``, ``count_file`` and ``line_id`` or ``line_no``.
+
+    The path is a landed ``.parquet`` table, or a delivery of files. There a counting run is a
+    folder of files, or the output of a counting job, of which only the current version's counts
+    are read. A run's id is its folder's path inside the delivery, or its name if it is delivered
+    by itself.
+    """
+    if is_table(path):
+        return KEY_COUNT_LINES.read_path(spark, path)
+    lines = _with_run(read_numbered_lines(spark, path, skipped=_BESIDE_COUNTS), spark, path)
+    published = _with_run(list_files(spark, path), spark, path).where("version IS NOT NULL")
+    current = published.groupBy("count_run_id").agg(
+        F.max("version").alias("current"), F.sum("length").alias("size")
+    )
+    return (
+        GroupFigures(current, ["count_run_id"], size="size")
+        .attach_to(lines, "left")
+        .where("version IS NULL OR version = current")
+        .selectExpr("count_run_id", "file AS count_file", "line_no", "raw_line")
     )
 
 
@@ -110,3 +140,14 @@ def read_key_counts(version: Version) -> DataFrame:
 def read_all_key_counts(version: Version) -> DataFrame:
     """The written counts together with those that were set aside."""
     return read_key_counts(version).unionByName(version.read(UNWRITABLE_KEYS, KEY_COUNTS_SCHEMA))
+
+
+def _with_run(files: DataFrame, spark: SparkSession, delivery: str) -> DataFrame:
+    """Add each ``file``'s ``count_run_id``, and its ``version`` if a job has published it."""
+    depth = len(re.split("/+", Location(spark, delivery).qualified()))
+    parts = (F.regexp_extract("file", _IN_VERSION, group) for group in (1, 2))
+    output, version = (F.nullif(part, F.lit("")) for part in parts)
+    folders = F.split(F.coalesce(output, F.regexp_extract("file", "^(.*)/", 1)), "/+")
+    inside = F.slice(folders, F.least(F.size(folders), F.lit(depth + 1)), F.size(folders))
+    name = F.url_decode(F.replace(F.array_join(inside, "/"), F.lit("+"), F.lit("%2B")))
+    return files.withColumns({"count_run_id": name, "version": version})

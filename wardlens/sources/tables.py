@@ -1,12 +1,14 @@
-"""The landed Parquet tables, with declared schemas so that none has to be inferred."""
+"""The landed Parquet tables, each read under its declared schema."""
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.fields import ADMISSION_FIELDS_SCHEMA
 from wardlens.sources.filesystem import Location, require_input
+from wardlens.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1000
 # By default a stream passes over a new file whose change time is a week behind the newest.
@@ -17,10 +19,16 @@ _SPREAD_FROM_BYTES = 512 * 1024
 _SPREAD_UP_TO_BYTES_PER_CORE = 16 * 1024**2
 
 
+class UnusableInput(ValueError):
+    """An input exists, but lacks what a job needs."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that lies in a data folder as the file or folder ``<name>.parquet``.
 
+    The output folder of a job that publishes a table of this name can stand for either.
+
     CSV text costs far more to parse than to read. If such a table is too small to give each core a
     split, its rows are first dealt out by the columns ``spread_by``.
     """
@@ -34,11 +42,15 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table in a data folder."""
-        return self.read_path(spark, self.path(folder))
+        is_landed = Location(spark, self.path(folder)).exists()
+        is_output = not is_landed and VersionedFolder(spark, folder).latest()
+        return self.read_path(spark, folder if is_output else self.path(folder))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """A table of this shape at any path."""
-        require_input(spark, path)
+        if not is_table(path) and (published := VersionedFolder(spark, path).latest()):
+            path = published.path(self.name)
+        self._require_columns(spark, path)
         rows = spark.read.schema(self.schema).parquet(path)
         if self.spread_by:
             size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
@@ -50,7 +62,7 @@ class Table:
         self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The files at a path as a stream: those that are there, then those that land later."""
-        require_input(spark, path)
+        self._require_columns(spark, path)
         # A file stream refuses a single file as its path, but takes a glob that matches one.
         parent, slash, name = path.rstrip("/").rpartition("/")
         reader = spark.readStream.options(
@@ -58,17 +70,25 @@ class Table:
         )
         return reader.schema(self.schema).parquet(f"{parent}{slash}{{{name}}}")
 
+    def _require_columns(self, spark: SparkSession, path: str) -> None:
+        """Spark would fill a missing column with nulls, so one file's footer is looked at first."""
+        require_input(spark, path)
+        try:
+            stored = {name.lower() for name in spark.read.parquet(path).columns}
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        declared = StructType.fromDDL(self.schema).names
+        if missing := [name for name in declared if name not in stored]:
+            raise UnusableInput(f"{path} lacks the {self.name} columns {', '.join(missing)}")
+
 
 def is_table(path: str) -> bool:
     """Whether a job's input is a landed table rather than raw text files."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-
-
 ADMISSIONS = Table(
     "admissions", f"admission_id bigint, {ADMISSION_FIELDS_SCHEMA}, received_at timestamp_ntz"
 )

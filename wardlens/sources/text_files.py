@@ -10,23 +10,26 @@ from wardlens.sources.filesystem import require_input
 from wardlens.sources.tables import ANY_FILE_AGE
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, skipped: str | None = None) -> DataFrame:
     """Every line under a path as ``file``, ``line_no`` (from 1) and ``raw_line``.
 
     Lines end at LF or CRLF. The sizes in the listing decide, before any file is opened, which are
-    read whole and which by many tasks.
+    read whole and which by many tasks. Files whose path matches ``skipped`` are not opened.
     """
     require_input(spark, path)
     is_small = F.expr(f"_metadata.file_size <= {WHOLE_FILE_BYTES.get(spark)}")
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    if skipped:
+        is_wanted = ~F.col("_metadata.file_path").rlike(skipped)
+        small, large = small.where(is_wanted), large.where(is_wanted)
     without_cr = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
     lines = _number_within_files(small).unionByName(_number_across_blocks(large))
     return lines.selectExpr("file", "line_no", f"{without_cr} AS raw_line")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty file under a path as ``file``, ``modified_ms``, ``length`` and ``text``."""
+    """What Spark finds under a path, as ``file``, ``modified_ms``, ``length`` and ``text``."""
     require_input(spark, path)
     return _texts(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
@@ -39,6 +42,13 @@ def stream_whole_files(spark: SparkSession, path: str, files_per_batch: int) ->
     return _texts(reader.load(path, "binaryFile", schema, maxFileAge=ANY_FILE_AGE))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that ``read_numbered_lines`` reads, with ``length`` and time ``modified``."""
+    require_input(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file", "length", "modificationTime AS modified")
+
+
 def listing_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files under a path, none being read."""
     files = read_whole_files(spark, path)

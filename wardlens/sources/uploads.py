@@ -1,15 +1,15 @@
 """Whole uploaded CSV files, whose quoted fields may hold line breaks."""
 
-from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.fields import ADMISSION_FIELDS_SCHEMA
 from wardlens.functions import csv
-from wardlens.operators.columns import evaluated_once
-from wardlens.settings import LARGE_UPLOAD_BYTES
 from wardlens.sources.admission_files import typed_fields
+from wardlens.sources.overlooked_files import read_overlooked_files
+from wardlens.sources.scratch import stored_meanwhile
 from wardlens.sources.tables import UPLOADS, is_table
 from wardlens.sources.text_files import read_whole_files, stream_whole_files
 
@@ -20,51 +20,72 @@ UPLOAD_RECORDS_SCHEMA = (
     f"upload_id bigint, record_no bigint, field_count int, {ADMISSION_FIELDS_SCHEMA}"
 )
 
+_UPLOAD = ("upload_id", "file_name", "uploaded_at")
+
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploads from a landed ``.parquet`` table, or from a folder of files.
 
-    In a folder, a file is uploaded anew whenever its modification time changes.
+    In a folder, every file but the markers of other tools is an upload, an empty one too, and it
+    is uploaded anew whenever its modification time changes.
     """
     if is_table(path):
         return UPLOADS.read_path(spark, path)
-    return _as_uploads(read_whole_files(spark, path))
+    files = read_whole_files(spark, path)
+    return _as_uploads(files.unionByName(read_overlooked_files(spark, path)))
 
 
 def stream_uploads(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_uploads``, as a stream. In a folder, each upload needs a path of its own."""
+    """Like ``read_uploads``, as a stream.
+
+    In a folder, each upload needs a path of its own, and a name that starts with ``_`` or ``.``
+    marks a file that is still being written.
+    """
     if is_table(path):
         return UPLOADS.stream(spark, path, files_per_batch)
     return _as_uploads(stream_whole_files(spark, path, files_per_batch))
 
 
-def split_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
-    """One row per record, with ``readable``, ``record_no`` (0 for the header) and ``fields``.
+def split_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per ``record``, with its upload, ``readable`` and ``record_no`` (0 for the header).
 
-    An upload that is empty or unreadable gives one row without a record. The task that holds a
-    large upload only finds the ends of its records; they are parsed across the cluster.
+    An upload is readable if it is validly quoted; after a bad quote no record's end can be trusted.
+    One that is empty or unreadable gives one row without a record; the latter keeps ``csv_text``.
     """
-    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES.get(uploads.sparkSession)
-    spread = _records(uploads.where(is_large), keep).repartition(*keep, "record_no")
-    records = _records(uploads.where(~is_large), keep).unionByName(spread)
-    return records.withColumn("fields", csv.split_fields("record")).drop("record")
+    numbered = "posexplode_outer(if(readable, records, NULL)) AS (record_no, record)"
+    return (
+        uploads.withColumn("records", csv.split_records("csv_text"))
+        .withColumn("readable", csv.all_valid("records"))
+        .withColumn("csv_text", F.expr("if(readable, NULL, csv_text)"))
+        .selectExpr(*_UPLOAD, "readable", "csv_text", numbered)
+        .withColumn("record_no", F.expr("bigint(record_no)"))
+    )
 
 
-def typed_upload_records(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
-    """The records after each readable upload's header, under the 21 admission fields."""
-    records = split_uploads(uploads, keep).where("record_no > 0")
-    counted = records.withColumn("field_count", F.array_size("fields"))
-    return typed_fields(counted, [*keep, "record_no", "field_count"])
+def split_once(uploads: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The ``split_uploads``, stored for the length of a block.
 
+    Each text is thus read once, by a task that only finds the ends of its records. All that follows
+    reads the stored records in splits, so a large upload is parsed by many tasks without a shuffle.
+    """
+    return stored_meanwhile(split_uploads(uploads), "split-uploads")
 
-def is_readable() -> Column:
-    """Whether an upload is validly quoted. After a bad quote no record's end can be trusted."""
-    return csv.all_valid(csv.split_records("csv_text"))
 
+def upload_list(split: DataFrame) -> DataFrame:
+    """Each split upload once, with whether it is ``readable``."""
+    return split.where("record_no = 0 OR record_no IS NULL").select(*_UPLOAD, "readable")
 
-def unreadable_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads with invalid quoting."""
-    return evaluated_once(uploads, "readable", is_readable()).where("NOT readable").drop("readable")
+
+def typed_upload_records(split: DataFrame) -> DataFrame:
+    """The records after each split upload's header, under the 21 admission fields."""
+    records = split.where("record_no > 0").withColumn("fields", csv.split_fields("record"))
+    counted = records.withColumn("field_count", F.array_size("fields"))
+    return typed_fields(counted, ["upload_id", "record_no", "field_count"])
+
+
+def unreadable_uploads(split: DataFrame) -> DataFrame:
+    """The split uploads with invalid quoting, whole."""
+    return split.where("NOT readable").select(*_UPLOAD, "csv_text")
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
@@ -74,13 +95,3 @@ def _as_uploads(files: DataFrame) -> DataFrame:
         "timestampadd(MILLISECOND, modified_ms, TIMESTAMP_NTZ'1970-01-01') AS uploaded_at",
         "text AS csv_text",
     )
-
-
-def _records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    numbered = "posexplode_outer(if(readable, records, NULL)) AS (record_no, record)"
-    return (
-        uploads.withColumn("records", csv.split_records("csv_text"))
-        .withColumn("readable", csv.all_valid("records"))
-        .selectExpr(*keep, "readable", numbered)
-        .selectExpr(*keep, "readable", "bigint(record_no) AS record_no", "record")
-    )

@@ -13,7 +13,7 @@ wants one writer at a time and a file system whose renames are atomic.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -21,18 +21,23 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.concurrency import run_together
 from wardlens.sources.filesystem import Location
-from wardlens.sources.tables import no_rows
 
 # The label of a version that makes all earlier ones of a growing table needless.
 FULL = "full"
-_VERSION_NAME = re.compile(r"v(\d{10})-(\w+)")
+VERSION_NAME = re.compile(r"v(\d{10})-(\w+)")
 _SUMMARY = "_summary.json"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 @dataclass
 class Version:
     """The named tables that one run or batch writes."""
@@ -92,7 +97,7 @@ class VersionedFolder:
         names = sorted(Location(self.spark, self.folder).children("v[0-9]*"))
         return [
             Version(self.spark, f"{self.folder}/{match[0]}", int(match[1]), match[2])
-            for match in map(_VERSION_NAME.fullmatch, names)
+            for match in map(VERSION_NAME.fullmatch, names)
             if match
         ]
 
@@ -160,10 +165,11 @@ class VersionedFolder:
         version.folder = self._path(number, label)
         self._published.append(version)
 
-    def discard_own_before(self, number: int) -> None:
-        """Remove the versions below a number that this very object published."""
-        while self._published and self._published[0].number < number:
-            Location(self.spark, self._published.pop(0).folder).remove()
+    def discard_own(self, is_needless: Callable[[int], bool]) -> None:
+        """Remove those of the versions published by this very object whose number is needless."""
+        for version in [version for version in self._published if is_needless(version.number)]:
+            Location(self.spark, version.folder).remove()
+            self._published.remove(version)
 
     def _path(self, number: int, label: str) -> str:
         return f"{self.folder}/v{number:010d}-{label}"

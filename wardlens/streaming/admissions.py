@@ -16,6 +16,7 @@ from wardlens.sources.tables import ADMISSION_LINES, ADMISSIONS, UPLOADS
 from wardlens.sources.uploads import (
     FAILED,
     UPLOAD_RECORDS_SCHEMA,
+    split_once,
     stream_uploads,
     typed_upload_records,
     unreadable_uploads,
@@ -92,16 +93,16 @@ class IngestedUploads(AppendedTable):
         return stream_uploads(self.spark, path, files_per_batch)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # A batch is mostly a few files, too few to give every core text to parse.
-        return arriving.repartition("upload_id")
+        return arriving
 
     def write(self, version: Version, batch: DataFrame) -> None:
-        records = with_calendar(typed_upload_records(batch))
-        version.write_all({ROWS: records, FAILED: unreadable_uploads(batch)})
+        with split_once(batch) as split:
+            self.append(version, ROWS, self.schema, with_calendar(typed_upload_records(split)))
+            self.append(version, FAILED, UPLOADS.schema, unreadable_uploads(split))
 
     def failed_uploads(self) -> DataFrame:
         """The uploads that were set aside for invalid quoting."""
-        return self.versions.read(FAILED, UPLOADS.schema, self.versions.since_full())
+        return self.versions.read(FAILED, UPLOADS.schema, self.current_versions())
 
 
 def patient_count_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,16 +4,24 @@ A sample may be sent again at any time and none is ever too late. Reports over t
 therefore remember the key of every sample, in state that lies on disk and is spread by that key.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.fields import RESOURCE_SERIES
-from wardlens.operators.series import SERIES_KEY, distinct_readings, only_series, series_report
+from wardlens.fields import BYTES_PER_MB, RESOURCE_SERIES
+from wardlens.operators.series import (
+    SERIES_KEY,
+    distinct_readings,
+    only_series,
+    retain_latest,
+    series_report,
+)
 from wardlens.sources.tables import METRIC_SAMPLES
+from wardlens.sources.versions import Version
 from wardlens.streaming.live import ReplacedTable, UpdatedTable
-from wardlens.streaming.retention import SUMMARY_SCHEMA, live_summaries
 from wardlens.streaming.state import State
 
+_CPU, _MEMORY = "cpu_percent", "process_memory_bytes"
+
 
 class SeriesReports(UpdatedTable):
     """The summary of every run's series over its whole history."""
@@ -30,14 +38,48 @@ class SeriesReports(UpdatedTable):
 
 
 class LivePerformance(UpdatedTable):
-    """Each run's duration, and its CPU and peak memory over the latest 1,000 samples."""
+    """Each run's duration, and its CPU and peak memory over the latest 1,000 samples.
+
+    The stream itself has no state. A run's stored row carries its ``retained`` samples, which
+    readers never open, and a batch merges its own into those of the runs that it touches.
+    """
 
     source = METRIC_SAMPLES
-    schema = SUMMARY_SCHEMA
+    schema = (
+        "run_id bigint, duration_seconds double, max_cpu_percent double, avg_cpu_percent double, "
+        "peak_process_memory_mb double, "
+        "retained array<struct<series: string, elapsed_ms: bigint, metric_value: double>>"
+    )
     key = ("run_id",)
+    output_mode = "append"
+    state = State.NONE
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return live_summaries(arriving)
+        return arriving.drop("sampled_at")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("retained")
+
+    def write(self, version: Version, batch: DataFrame) -> None:
+        touched = batch.groupBy("run_id").agg(F.expr("max(elapsed_ms) / 1000 AS duration_seconds"))
+        before = self.read_keys(touched)
+        arrived = only_series(batch, [_CPU, _MEMORY])
+        retained = retain_latest(arrived.unionByName(before.select("run_id", F.inline("retained"))))
+        durations = touched.unionByName(before.select(*touched.columns))
+
+        def over(series: str, aggregate: str) -> Column:
+            return F.expr(f"coalesce({aggregate}(if(series = '{series}', metric_value, NULL)), 0)")
+
+        sample = F.when(F.isnotnull("series"), F.struct("series", "elapsed_ms", "metric_value"))
+        runs = retained.unionByName(durations, allowMissingColumns=True).groupBy("run_id")
+        summaries = runs.agg(
+            F.max("duration_seconds").alias("duration_seconds"),
+            over(_CPU, "max").alias("max_cpu_percent"),
+            over(_CPU, "avg").alias("avg_cpu_percent"),
+            (over(_MEMORY, "max") / BYTES_PER_MB).alias("peak_process_memory_mb"),
+            F.collect_list(sample).alias("retained"),
+        )
+        super().write(version, summaries)
 
 
 class HourlyResources(ReplacedTable):
