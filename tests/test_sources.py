@@ -76,6 +76,17 @@ def test_key_counts_survive_writing_and_reading(spark, tmp_path, keys):
     assert_same_rows(lines, [(f"{key}\t{number}",) for key, number in writable])
 
 
+def test_line_ids_differ_and_survive_a_move_and_another_cut_into_files(spark, tmp_path):
+    lines = [f"R{n % 40}_U_Low_Yes\t1\n" for n in range(300)]
+    here = write_files(tmp_path / "here/run-7", {"part-0": "".join(lines)})
+    recut = {"run-7/a": "".join(lines[:99:-1]), "run-7/b": "".join(lines[:100])}
+    one, other = (
+        dict(read_key_count_lines(spark, path).select("line_id", "raw_line").collect())
+        for path in (here, write_files(tmp_path / "there", recut))
+    )
+    assert one == other and len(one) == 300
+
+
 def test_a_failed_run_leaves_the_last_output_as_it_was(spark, tmp_path):
     folder = VersionedFolder(spark, write_files(tmp_path, {"notes.txt": "not ours"}))
     with folder.publish() as first:
@@ -110,7 +121,7 @@ def test_only_own_versions_are_discarded(spark, tmp_path):
     for folder in (earlier_run, this_run, this_run):
         with folder.publish():
             pass
-    this_run.discard_own_before(2)
+    this_run.discard_own(lambda number: number < 2)
     assert [version.number for version in this_run.versions()] == [0, 2]
 
 

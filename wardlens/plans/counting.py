@@ -1,7 +1,7 @@
 """Patient counts per group, and the key-count files in which sites exchange them."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from wardlens.sources.key_count_files import (
     MAX_LINE_COUNT,
     parse_key_counts,
     read_all_key_counts,
-    read_key_count_lines,
     read_key_counts,
+    read_run_lines,
     with_addable_counts,
     write_key_counts,
 )
@@ -61,8 +61,9 @@ def run_key_count_merge(
     if not input_paths:
         raise ValueError("A merge needs at least one input")
     run = {"count_run_id": F.expr("string(count_run_id)")}
-    inputs = [read_key_count_lines(spark, path).withColumns(run) for path in input_paths]
-    lines = with_addable_counts(reduce(DataFrame.unionByName, inputs))
+    inputs = [read_run_lines(spark, path).withColumns(run) for path in input_paths]
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    lines = with_addable_counts(reduce(stack, inputs))
     totals = merge_counts(lines.where("total_patients IS NOT NULL"))
     unusable = lines.where("total_patients IS NULL").drop("composite_key", "total_patients")
     with VersionedFolder(spark, output_folder).publish() as output:
