@@ -1,5 +1,6 @@
 """The batch jobs on real files: what they publish beside their main result, and reruns."""
 
+import os
 import re
 from pathlib import Path
 
@@ -8,7 +9,18 @@ import pytest
 from tests.comparing import assert_same_rows, sql_rows
 from tests.tables import HEADER, record, write_files
 from wardlens.cli import JOBS, main
-from wardlens.plans import aid_page, analysis, audits, counting, loading, monitoring, uploads
+from wardlens.plans import (
+    aid_page,
+    analysis,
+    audits,
+    billing,
+    counting,
+    hospitals,
+    loading,
+    monitoring,
+    uploads,
+    upserts,
+)
 from wardlens.plans.uploads_sql import RESULTS_PER_UPLOAD
 from wardlens.sources.tables import ADMISSIONS, METRIC_SAMPLES, UPLOADS
 from wardlens.sources.versions import Version, VersionedFolder
@@ -67,6 +79,18 @@ def test_a_merge_can_read_its_own_output(spark, count_files, out):
     assert again.read("unusable_lines").isEmpty()
 
 
+def test_a_parent_folder_merges_only_each_sites_current_count(spark, csv_files, tmp_path, out):
+    sites = tmp_path / "sites"
+    tabbed = write_files(tmp_path / "tabbed", {"a.csv": "\n".join([HEADER, record(region="\t")])})
+    for site, files in (("a", csv_files), ("a", csv_files), ("b/c", csv_files), ("d", csv_files)):
+        counting.run_patient_count(spark, files, str(sites / site))
+    counting.run_patient_count(spark, tabbed, str(sites / "d"))
+    write_files(sites, {"by hand/part-0": "North_Urban_Low_Yes\t100\n"})
+    merged = counting.run_key_count_merge(spark, [str(sites)], out)
+    assert published_lines(merged) == ["North_Urban_Low_Yes\t106", "South_Rural_Low_No\t2"]
+    assert merged.read("unusable_lines").isEmpty()
+
+
 def test_an_export_replaces_another_only_when_told_to(spark, odd, out):
     first = counting.run_key_count_export(spark, ADMISSIONS.path(odd), out)
     with pytest.raises(FileExistsError):
@@ -84,6 +108,31 @@ def test_a_load_reports_its_records_and_sets_broken_lines_aside(spark, csv_files
     assert_same_rows(output.read("invalid_lines"), [(f"file:{csv_files}/b.csv", 3, '"broken')])
 
 
+def test_reports_and_refreshes_run_on_a_loaded_table(spark, csv_files, out):
+    os.utime(f"{csv_files}/a.csv", (86_400, 86_400))
+    first, again = (loading.run_admission_load(spark, csv_files, out) for _ in range(2))
+    assert_same_rows(first.read("admissions"), again.read("admissions").collect())
+    ids = [row.admission_id for row in ADMISSIONS.read(spark, out).collect()]
+    assert len(set(ids)) == len(ids) == 5 and None not in ids
+
+    busiest = [(1, "General", 3), (2, "Kim Sample", 1), (3, None, 1)]
+    assert_same_rows(hospitals.hospital_volume(spark, out), busiest)
+    assert_same_rows(billing.billing_box_stats(spark, out), [("General", 3, *[100.0] * 5, 0)])
+    for until, patients in (("1970-01-01T23:59:59", None), ("1970-01-02", 2), ("9999-01-01", 5)):
+        summary = upserts.run_summary_refresh(spark, out, f"{out}/summary", until).read("summary")
+        assert summary.groupBy().sum("patients").first()[0] == patients
+
+
+@pytest.mark.parametrize("command", ["analyse-table", "train-stays", "refresh-summary"])
+def test_a_missing_column_fails_before_any_output(spark, odd, tmp_path, out, capsys, command):
+    table = str(tmp_path / "admissions.parquet")
+    ADMISSIONS.read(spark, odd).drop("admission_id", "received_at").write.parquet(table)
+    with pytest.raises(SystemExit, match="1"):
+        main([command, table, out, *["2030-01-01"] * (command == "refresh-summary")])
+    assert "lacks the admissions columns admission_id, received_at" in capsys.readouterr().err
+    assert not Path(out).exists()
+
+
 def test_a_month_is_read_without_the_others(spark, odd, out):
     output = loading.run_calendar_table(spark, ADMISSIONS.path(odd), out)
     # Overwritten on purpose: reading any file of this month would fail.
@@ -109,6 +158,10 @@ def test_the_analysis_publishes_results_and_heat_maps(spark, csv_files, out):
     assert output.read_summary() == {"records": 5}
     tables = {path.name for path in Path(output.folder).iterdir() if path.is_dir()}
     assert tables == {*analysis.ANALYSES, "heat_map_cells"}
+    assert_same_rows(
+        output.read("avg_billing_by_insurance").drop("patients", "avg_billing"),
+        [("Acme Cover", 1, "$100"), ("General", 2, None), (None, 3, None)],
+    )
     cells = output.read("heat_map_cells")
     assert {row.analysis for row in cells.collect()} == set(analysis.COUNT_ANALYSES)
     assert_same_rows(
@@ -126,7 +179,7 @@ def test_the_results_of_one_upload_are_fetched_alone(spark, odd, out):
     output = uploads.run_upload_analysis(spark, UPLOADS.path(odd), out)
     failed = output.read("outcomes").where("NOT succeeded").select("upload_id")
     assert_same_rows(failed, [(10,), (11,), (12,), (13,), (23,)])
-    results = uploads.read_upload_results(spark, out, 21)
+    results = uploads.read_upload_results(spark, out, 21).drop("volume_rank")
     assert_same_rows(results, sql_rows(f"FROM ({RESULTS_PER_UPLOAD}) WHERE upload_id = 21", odd))
 
 
@@ -135,6 +188,47 @@ def test_a_folder_of_files_is_analysed_as_uploads(spark, csv_files, out):
     assert_same_rows(outcomes.select("file_name", "succeeded"), [("a.csv", True), ("b.csv", False)])
 
 
+def test_every_uploader_gets_a_dashboard_whatever_the_file(spark, tmp_path, out):
+    south = {"region": "South", "area_type": "Rural"}
+    dearer = record(**south, insurance_provider="Zed", billing_amount=1234.5)
+    texts = {
+        "_jan.csv": "\n".join([HEADER, record(), record() + ",extra", dearer]),
+        "_old/feb.csv": HEADER,
+        "nothing 100%.csv": "",
+        ".broken.CSV": '"never closed',
+    }
+    markers = dict.fromkeys(["_SUCCESS", "._jan.csv", ".DS_Store", "_temporary/0/part.csv"], "")
+    output = uploads.run_upload_dashboard(spark, write_files(tmp_path / "in", texts | markers), out)
+    checked = output.read("outcomes").join(output.read("validation"), "upload_id")
+    assert_same_rows(
+        checked.select("file_name", "succeeded", "status", "records", "ragged_records"),
+        [
+            ("_jan.csv", True, "ok", 3, 1),
+            ("feb.csv", True, "header_only", 0, 0),
+            ("nothing 100%.csv", True, "empty", 0, 0),
+            (".broken.CSV", False, "unreadable", None, None),
+        ],
+    )
+
+    january = checked.where("status = 'ok'").first().upload_id
+    results, cells, preview = (
+        uploads.read_upload_results(spark, out, january, table)
+        for table in ("results", "heat_map_cells", "preview")
+    )
+    assert_same_rows(
+        results.select("billing_rank", "key_1", "billing_label").dropna(),
+        [(1, "Zed", "$1,234"), (2, "Acme Cover", "$100")],
+    )
+    busiest = results.select("volume_rank", "key_1", "patients").dropna()
+    assert_same_rows(busiest, [(1, "General", 3)])
+    regional = cells.where("analysis = 'regional_distribution'")
+    assert_same_rows(
+        regional.select("row_label", "col_no", "patients"),
+        [("North", 1, 0), ("North", 2, 2), ("South", 1, 1), ("South", 2, 0)],
+    )
+    assert preview.count() == results.count() == 10
+
+
 def test_the_dashboard_ranks_over_all_files_of_a_run(spark, count_files, out):
     output = aid_page.run_aid_dashboard(spark, f"{count_files}/run-1", out, entries=3)
     top = output.read("top_groups")
@@ -143,8 +237,7 @@ def test_the_dashboard_ranks_over_all_files_of_a_run(spark, count_files, out):
         [(1, "N", 5.0, 50.0), (2, "N", 3.0, 80.0), (3, "S", 2.0, 100.0)],
     )
     assert {row.prediction_source for row in top.collect()} == {aid_page.SIMULATED}
-    run = f"file:{count_files}/run-1"
-    assert_same_rows(output.read("region_totals"), [(run, "N", 2, 8.0), (run, "S", 1, 2.0)])
+    assert_same_rows(output.read("region_totals"), [("run-1", "N", 2, 8.0), ("run-1", "S", 1, 2.0)])
 
 
 def test_all_tables_of_a_noisy_evaluation_agree(spark, count_files, out):

@@ -51,6 +51,7 @@ SQL = {
     counting.ragged_key_fields: counting_sql.RAGGED_KEY_FIELDS,
     counting.key_count_read: counting_sql.KEY_COUNTS_WITH_STATUS,
     loading.admission_load_job: loading_sql.LOADED_ADMISSIONS,
+    loading.load_to_report_job: loading_sql.CHARTS_OF_LOADED_ADMISSIONS,
     loading.admission_calendar_table: loading_sql.ADMISSION_CALENDAR_TABLE,
     audits.csv_file_audit: audits_sql.CSV_FILE_AUDIT,
     audits.reader_reconciliation: audits_sql.READER_RECONCILIATION,
@@ -73,6 +74,7 @@ SQL = {
     uploads.upload_records: uploads_sql.UPLOAD_RECORDS,
     uploads.upload_validation: uploads_sql.UPLOAD_VALIDATION,
     uploads.upload_analysis_job: uploads_sql.RESULTS_PER_UPLOAD,
+    uploads.upload_dashboard_job: uploads_sql.PREVIEW_PER_UPLOAD,
     uploads.upload_heatmap_cells: uploads_sql.UPLOAD_HEATMAP_CELLS,
     upserts.key_count_upsert: upserts_sql.KEY_TOTALS,
     upserts.monthly_summary_refresh: upserts_sql.MONTHLY_SUMMARY,
@@ -118,8 +120,9 @@ SIZE_DEPENDENT = [
     billing.avg_billing_by_insurance,
     billing.billing_histogram,
     billing.billing_box_stats,
-    uploads.upload_records,
+    loading.load_to_report_job,
     uploads.upload_heatmap_cells,
+    upserts.upload_replace_upsert,
     aid_inputs.category_index,
     aid_inputs.aid_features,
     monitoring.latest_samples,
@@ -135,7 +138,9 @@ STEPWISE = [
     heatmaps.region_area_matrix,
     hospitals.hospital_cumulative_share,
     billing.billing_box_stats,
+    loading.load_to_report_job,
     uploads.upload_analysis_job,
+    uploads.upload_dashboard_job,
     upserts.key_count_upsert,
     upserts.monthly_summary_refresh,
     upserts.upload_replace_upsert,

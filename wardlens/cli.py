@@ -18,6 +18,7 @@ from wardlens.plans import (
     uploads,
     upserts,
 )
+from wardlens.sources.tables import UnusableInput
 from wardlens.sources.versions import Version, VersionedFolder
 from wardlens.streaming import admissions as live_admissions
 from wardlens.streaming import aid as live_aid
@@ -38,11 +39,14 @@ JOBS = {
     "merge-counts": counting.run_key_count_merge,
     "export-counts": counting.run_key_count_export,
     "load": loading.run_admission_load,
+    "load-to-report": loading.run_load_to_report,
     "calendar": loading.run_calendar_table,
     "audit": audits.run_file_audit,
     "analyse": analysis.run_admission_analysis,
+    "analyse-table": analysis.run_table_analysis,
     "load-uploads": uploads.run_upload_load,
     "analyse-uploads": uploads.run_upload_analysis,
+    "upload-dashboard": uploads.run_upload_dashboard,
     "deliver-counts": upserts.run_key_count_delivery,
     "refresh-summary": upserts.run_summary_refresh,
     "apply-uploads": upserts.run_upload_batch,
@@ -83,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         session = session.config("spark.ui.enabled", "false")
     try:
         output = command(session.getOrCreate(), **options)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, UnusableInput) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if output:
         print(f"published: {output.folder}")
@@ -130,4 +134,4 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, bool):
             command.add_argument(f"--{name}", action="store_true")
         else:
-            command.add_argument(f"--{name}", type=type(default), default=default)
+            command.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from wardlens.fields import CALENDAR_SCHEMA
 from wardlens.operators.columns import with_calendar
-from wardlens.sources.admission_files import admission_records, invalid_lines, read_admission_lines
+from wardlens.operators.joins import GroupFigures
+from wardlens.operators.ranking import with_position
+from wardlens.plans.analysis import AVG_BILLING, HOSPITAL_VOLUME, run_table_analysis
+from wardlens.sources.admission_files import (
+    admission_records,
+    invalid_lines,
+    list_admission_files,
+    read_admission_lines,
+)
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import ADMISSION_LINES, ADMISSIONS
 from wardlens.sources.versions import Version, VersionedFolder
@@ -15,6 +23,8 @@ from wardlens.sources.versions import Version, VersionedFolder
 PREPARED = "admissions"
 INVALID_LINES = "invalid_lines"
 MONTH = ("admission_year", "admission_month")
+# A stay's id is its file's number times this, plus its line's number.
+MAX_LINES_PER_FILE = 10**11
 
 _log = logging.getLogger(__name__)
 
@@ -22,10 +32,20 @@ _log = logging.getLogger(__name__)
 def run_admission_load(spark: SparkSession, input_path: str, output_folder: str) -> Version:
     """Load raw admission files into the table ``admissions``.
 
+    Every job and report on landed admissions takes the output folder in their place. A stay's
+    ``admission_id`` follows from its file's place by name and its line, and ``received_at`` is when
+    its file was written, so loading the same files again gives the same table.
+
     Invalidly quoted lines go to ``invalid_lines``. The summary has the number of ``records``.
     """
     lines = read_admission_lines(spark, input_path)
-    prepared = with_calendar(admission_records(lines))
+    files = with_position(list_admission_files(spark, input_path), ["file_id"], "file_no")
+    prepared = (
+        GroupFigures(files, ["file_id"], size="size")
+        .attach_to(with_calendar(admission_records(lines)))
+        .withColumn("admission_id", F.expr(f"file_no * {MAX_LINES_PER_FILE} + line_no"))
+        .drop("file_no", "size")
+    )
     with VersionedFolder(spark, output_folder).publish() as output:
         output.write_all({PREPARED: prepared, INVALID_LINES: invalid_lines(lines)})
         records = output.read(PREPARED).count()
@@ -34,6 +54,12 @@ def run_admission_load(spark: SparkSession, input_path: str, output_folder: str)
     return output
 
 
+def run_load_to_report(spark: SparkSession, input_path: str, table_folder: str) -> Version:
+    """Load raw admission files, and publish the analysis of the stored table under ``analysis``."""
+    run_admission_load(spark, input_path, table_folder)
+    return run_table_analysis(spark, table_folder, f"{table_folder}/analysis")
+
+
 def run_calendar_table(spark: SparkSession, admissions_path: str, output_folder: str) -> Version:
     """Store landed admissions as the table ``admissions``, with a folder for each month.
 
@@ -57,7 +83,22 @@ def read_month(spark: SparkSession, folder: str, year: int | None, month: int |
 def admission_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prepared table loaded from the raw admission lines."""
     folder = scratch_folder(spark, "loaded-admissions")
-    return run_admission_load(spark, ADMISSION_LINES.path(sf_dir), folder).read(PREPARED)
+    stays = run_admission_load(spark, ADMISSION_LINES.path(sf_dir), folder).read(PREPARED)
+    return stays.drop("admission_id", "received_at")
+
+
+def load_to_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bars of the hospital and billing charts, from raw lines through the stored table."""
+    folder = scratch_folder(spark, "load-to-report")
+    output = run_load_to_report(spark, ADMISSION_LINES.path(sf_dir), folder)
+    hospitals = output.read(HOSPITAL_VOLUME).selectExpr(
+        f"'{HOSPITAL_VOLUME}'", "volume_rank", "hospital", "double(patients)", "string(patients)"
+    )
+    insurers = output.read(AVG_BILLING).selectExpr(
+        f"'{AVG_BILLING}'", "billing_rank", "insurance_provider", "avg_billing", "billing_label"
+    )
+    bars = hospitals.union(insurers).toDF("chart", "bar_rank", "bar_name", "figure", "bar_label")
+    return bars.withColumn("loaded_records", F.lit(output.read_summary()["records"]).cast("bigint"))
 
 
 def admission_calendar_table(spark: SparkSession, sf_dir: str) -> DataFrame:

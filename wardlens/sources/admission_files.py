@@ -10,7 +10,7 @@ from wardlens.functions import csv
 from wardlens.functions.values import decimal_number, whole_number
 from wardlens.sources.filesystem import require_input
 from wardlens.sources.tables import ADMISSION_LINES, is_table
-from wardlens.sources.text_files import read_numbered_lines
+from wardlens.sources.text_files import list_files, read_numbered_lines
 
 # Where each field stands, counted from the start of a record.
 FIELD_POSITIONS = {name: position for position, name in enumerate(ADMISSION_FIELDS, 1)}
@@ -31,6 +31,24 @@ def read_admission_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path).withColumnRenamed("file", "file_id")
 
 
+def list_admission_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_id`` of ``read_admission_lines``, its ``size`` and when it was ``received_at``.
+
+    That is the UTC time at which the file was written, or in a landed table the last of its lines.
+    The size is in bytes or lines. No line is read.
+    """
+    if is_table(path):
+        lines = spark.read.schema(ADMISSION_LINES.schema).parquet(path)
+        written = lines.selectExpr("file_id", "_metadata.file_modification_time AS modified")
+        files = written.groupBy("file_id").agg(
+            F.count("*").alias("length"), F.max("modified").alias("modified")
+        )
+    else:
+        files = list_files(spark, path).withColumnRenamed("file", "file_id")
+    utc = "timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ'1970-01-01')"
+    return files.selectExpr("file_id", "length AS size", f"{utc} AS received_at")
+
+
 def read_admission_csv(
     spark: SparkSession, path: str, multi_line: bool = False, escape: str = '"'
 ) -> DataFrame:
