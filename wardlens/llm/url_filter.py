@@ -84,15 +84,15 @@ def judge_urls(
     Null html has no links. Every row gets a row, repeated ones too; other columns are ignored.
     """
     ruled = _with_rule(pages.select("page_id", *_host_and_path("url")), rules)
-    hosts, measured = checkpointed_with(
-        _seeded_hosts(ruled, seeds, blocked_words), crawled="count_if(pages > 0)"
-    )
-    trusted, blocked = (
-        hosts.where(F.col("seed") == verdict).selectExpr("host AS node")
-        for verdict in (ALLOW, BLOCK)
-    )
     rank = partial(personalised_pagerank, damping=damping, max_iterations=max_iterations)
     with stored_meanwhile(host_links(pages), "host-links") as links:
+        hosts, measured = checkpointed_with(
+            _seeded_hosts(ruled, links, seeds, blocked_words), crawled="count_if(pages > 0)"
+        )
+        trusted, blocked = (
+            hosts.where(F.col("seed") == verdict).selectExpr("host AS node")
+            for verdict in (ALLOW, BLOCK)
+        )
         reversed_links = links.selectExpr("target AS source", "source AS target")
         trust, distrust = run_together(
             pages.sparkSession,
@@ -149,15 +149,20 @@ def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _seeded_hosts(
-    ruled: DataFrame, seeds: DataFrame | None, blocked_words: Sequence[str]
+    ruled: DataFrame, links: DataFrame, seeds: DataFrame | None, blocked_words: Sequence[str]
 ) -> DataFrame:
-    """Each ``host`` with its number of ``pages`` and, if it is a ``seed``, its verdict."""
+    """Each crawled, linked or listed ``host`` with its ``pages`` and its verdict as ``seed``."""
     words = F.lit(list(blocked_words)).cast("array<string>")
+    pages = F.count("path")
     seed = F.when(F.arrays_overlap(F.split("host", "[^a-z]+"), words), BLOCK)
     for verdict in (BLOCK, ALLOW):
-        seed = seed.when(2 * F.count_if(F.col("rule_verdict") == verdict) > F.count("*"), verdict)
-    named = ruled.where("host != ''")
-    hosts = named.groupBy("host").agg(F.count("*").alias("pages"), seed.alias("seed"))
+        seed = seed.when(2 * F.count_if(F.col("rule_verdict") == verdict) > pages, verdict)
+    hosts = (
+        ruled.where("host != ''")
+        .unionByName(links.selectExpr("target AS host"), allowMissingColumns=True)
+        .groupBy("host")
+        .agg(pages.alias("pages"), seed.alias("seed"))
+    )
     if seeds is None:
         return hosts
     listed = (
