@@ -56,6 +56,13 @@ def test_the_sample_is_bounded_and_no_layout_changes_the_model(spark, landed, as
     assert all(np.array_equal(first.weights[view], second.weights[view]) for view in first.weights)
 
 
+def test_an_even_sample_of_uneven_classes_keeps_their_true_odds(spark):
+    table = documents(spark, [(n, "Always the same words.") for n in range(400)])
+    known = labels(spark, [(n, int(n >= 40)) for n in range(400)])
+    trained = train_quality_model(table, known, CoTraining(max_labelled_rows=80))
+    assert score_quality(table, trained).first()["quality_score"] == pytest.approx(0.9, abs=0.01)
+
+
 def test_odd_rows_are_scored_and_blank_ones_rejected(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "spam " * 500_000]), (None, "Twice."), (None, "Twice.")]
     table = with_clashing_columns(documents(spark, rows))

@@ -77,14 +77,11 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str)
 def sample_per_group(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """One row for each of the ``size`` smallest values of the column ``draw`` in each group.
 
-    Groups are counted first, so that only about twice that many rows of each are shuffled.
+    Groups are counted first and copies combined, so that a task ranks about twice that many rows.
     """
     counts = rows.groupBy(*by).agg(F.approx_count_distinct("draw").alias("_draws"))
     counted = GroupFigures(counts, by, size="_draws").attach_to(rows)
     likely = counted.where(F.col("draw") / float(DRAWS) * F.col("_draws") <= 2 * size + 100)
-    others = [name for name in rows.columns if name not in (*by, "draw")]
-    in_order = Window.partitionBy(*by).orderBy("draw", *others)
-    fresh = F.lag("draw", default=-1).over(in_order) != F.col("draw")
-    distinct = likely.withColumn("_fresh", fresh).where("_fresh")
-    numbered = distinct.withColumn("_number", F.row_number().over(in_order))
-    return numbered.where(F.col("_number") <= size).select(*rows.columns)
+    distinct = likely.dropDuplicates([*by, "draw"])
+    number = F.row_number().over(Window.partitionBy(*by).orderBy("draw"))
+    return distinct.withColumn("_number", number).where(f"_number <= {size}").select(*rows.columns)

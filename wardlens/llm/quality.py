@@ -5,6 +5,7 @@ exchange both score the whole unlabelled corpus, and each hands documents that i
 other as further examples. Both are then calibrated and combined on labels that neither has seen.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -127,6 +128,7 @@ def train_quality_model(
             weights, blend = dict(zip(VIEWS, untrained)), np.zeros(len(VIEWS) + 1)
             return QualityModel(settings.metadata_columns, weights, blend, dict.fromkeys(VIEWS, 0))
 
+        good_share = known.selectExpr("avg(int(label))").first()[0]
         taught = {view: [] for view in VIEWS}
         weights = {view: _fit(view, training) for view in VIEWS}
         for _ in range(settings.exchanges):
@@ -136,7 +138,7 @@ def train_quality_model(
                 taught[example["pupil"]].append(example)
             weights = {view: _fit(view, training + taught[view]) for view in VIEWS}
 
-    weights, blend = _calibrate(weights, held_out)
+    weights, blend = _calibrate(weights, held_out, good_share)
     counts = {view: len(examples) for view, examples in taught.items()}
     return QualityModel(settings.metadata_columns, weights, blend, counts)
 
@@ -230,14 +232,20 @@ def _fit(view: str, examples: list[dict]) -> np.ndarray:
 
 
 def _calibrate(
-    weights: dict[str, np.ndarray], held_out: list[dict]
+    weights: dict[str, np.ndarray], held_out: list[dict], good_share: float
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Rescale each view's weights to true log-odds, and fit the blend of the two."""
+    """Rescale each view's weights to true log-odds, and fit the blend of the two.
+
+    A bounded sample holds more of the rarer class than the labels do, which is corrected for.
+    """
     labels, calibrated, odds = _labels(held_out), {}, []
+    prior = math.log(good_share / (1 - good_share) * (1 - labels.mean()) / labels.mean())
     for view in VIEWS:
-        features = unpacked([row[view] for row in held_out])
-        slope, shift = fit_calibration(logits(features, weights[view])[:, None], labels)
+        raw = logits(unpacked([row[view] for row in held_out]), weights[view])
+        slope, shift = fit_calibration(raw[:, None], labels)
+        odds.append(slope * raw + shift)
         calibrated[view] = slope * weights[view]
-        calibrated[view][-1] += shift
-        odds.append(logits(features, calibrated[view]))
-    return calibrated, fit_calibration(np.column_stack(odds), labels, _BLEND_PENALTY)
+        calibrated[view][-1] += shift + prior
+    blend = fit_calibration(np.column_stack(odds), labels, _BLEND_PENALTY)
+    blend[-1] += prior * (1 - blend[:-1].sum())
+    return calibrated, blend
