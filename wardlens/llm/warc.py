@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens.llm import files
 from wardlens.llm.frames import salt, salted_lookup
 from wardlens.llm.tables import PAGES
 from wardlens.llm.warc_format import (
@@ -29,6 +28,7 @@ from wardlens.llm.warc_format import (
     split_http,
 )
 from wardlens.llm.workers import utf8
+from wardlens.sources import task_files
 from wardlens.sources.filesystem import Location, require_input
 from wardlens.sources.scratch import scratch_folder, stored, stored_meanwhile
 from wardlens.sources.versions import Version, VersionedFolder
@@ -51,9 +51,15 @@ _BATCH_BYTES = 8 * 1024**2
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and say how each page is stored in them."""
-    output = write_archives(PAGES.read(spark, sf_dir), scratch_folder(spark, "archives"))
-    return resolve_revisits(read_archives(spark, output.folder, payloads=False)).select(
+    """How each page is stored once all are archived."""
+    return archive_and_list(PAGES.read(spark, sf_dir), scratch_folder(spark, "archives"))
+
+
+def archive_and_list(pages: DataFrame, output_folder: str) -> DataFrame:
+    """Write archives, read them back, and give each page's record with its revisit resolved."""
+    output = write_archives(pages, output_folder)
+    records = read_archives(pages.sparkSession, output.folder, payloads=False)
+    return resolve_revisits(records).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
 
@@ -202,7 +208,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
         return
     name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
     records = revisits = 0
-    with files.create(f"{folder}/{name}") as archive:
+    with task_files.create(f"{folder}/{name}") as archive:
         archive.write(_info_record(name))
         for row in chain([first], rows):
             original = None if row["original"] == row["capture"] else row["original"]
@@ -257,7 +263,7 @@ def _warc_date(moment: datetime) -> str:
 
 
 def _captures_in(path: str) -> Iterator[dict]:
-    with io.BufferedReader(files.open_file(path), 1024**2) as raw:
+    with io.BufferedReader(task_files.open_file(path), 1024**2) as raw:
         try:
             for fields, block in read_records(gzip.open(raw) if path.endswith(".gz") else raw):
                 if fields.get("warc-type") in (RESPONSE, REVISIT):
