@@ -6,6 +6,9 @@ stage fails on nulls, empty or repeated rows, extra columns or an empty table; t
 they call say what becomes of each.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm.decontamination import drop_contaminated
@@ -13,12 +16,16 @@ from wardlens.llm.mixing import cycling_weights, mix_sources
 from wardlens.llm.quality import drop_low_quality, train_quality_model
 from wardlens.llm.simhash import drop_near_duplicates
 from wardlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from wardlens.llm.token_shards import export_tokens
-from wardlens.sources.scratch import scratch_folder, stored
+from wardlens.llm.token_shards import export_tokens, write_token_shards
+from wardlens.sources.filesystem import Location
+from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.versions import Version
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and blank texts, and those that a classifier co-trained on these documents rejects."""
+    """Drop null and blank texts, and what a classifier co-trained on these documents rejects."""
     return drop_low_quality(docs, train_quality_model(docs, LABELS.read(spark, sf_dir)))
 
 
@@ -33,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 1, 2, 3, 1, ... Repeats keep their id."""
+    """Repeat or leave out documents so that sources weigh 1, 2, 3, 1, ... Repeats keep their id."""
     return mix_sources(docs, cycling_weights(docs))
 
 
@@ -42,7 +49,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return export_tokens(docs, scratch_folder(spark, "tokens"))
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("quality_classifier", filter_quality),
     ("simhash_near_dedup", deduplicate),
     ("benchmark_decontamination", decontaminate),
@@ -52,8 +59,36 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, each reading the last one's Parquet table."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the documents of a data folder, and return what the last one wrote."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def publish(spark: SparkSession, data_folder: str, output_folder: str) -> Version:
+    """Like ``run``, but the shards go to a folder of the caller's and are not read back."""
+    return write_token_shards(_apply(spark, STAGES[:-1], data_folder), output_folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish token shards on the session that ``spark-submit`` or Spark's defaults describe."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds the documents, labels and benchmark tables")
+    parser.add_argument("output_folder")
+    folders = vars(parser.parse_args(arguments))
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    print(f"published: {publish(spark, **folders).folder}")
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], data_folder: str) -> DataFrame:
+    """Each stage writes a Parquet table, which is removed once the next has written its own."""
+    docs, superseded = DOCUMENTS.read(spark, data_folder), None
+    for name, stage in stages:
+        table = Location(spark, scratch_folder(spark, name))
+        stage(spark, docs, data_folder).write.parquet(table.path)
+        if superseded:
+            superseded.remove()
+        docs, superseded = spark.read.parquet(table.path), table
     return docs
+
+
+if __name__ == "__main__":
+    main()
