@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, landed_rows, with_clashing_columns
 from wardlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from wardlens.llm.token_shards import read_token_shards
 from wardlens.sources.scratch import stored
 
 
@@ -45,8 +46,10 @@ def test_planted_cases_leave_at_their_stage_and_clean_documents_stay(spark, land
     assert written == mixed
 
 
-def test_a_run_writes_consecutive_sequences(spark, landed):
+def test_a_run_writes_consecutive_sequences_and_the_command_the_same(spark, landed, tmp_path):
     records = sorted(corpus_pipeline.run(spark, landed).collect())
+    corpus_pipeline.main([landed, str(tmp_path)])
+    assert read_token_shards(spark, str(tmp_path), with_ids=False).collect() == records
     ends = [0, *(record["start"] + record["n_tokens"] for record in records)]
     assert len(records) > 500 and [record["start"] for record in records] == ends[:-1]
 
