@@ -2,21 +2,27 @@
 
 import re
 import struct
-from operator import attrgetter
+from codecs import charmap_decode
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# A worker forgets all its words at this number, which takes about 150 MB.
-MAX_REMEMBERED_WORDS = 1_000_000
+# A worker forgets all its words at this number, which takes about 100 MB.
+MAX_REMEMBERED_WORDS = 650_000
+_MAX_REMEMBERED_PARTS = 50_000
 _MAX_REMEMBERED_BYTES = 64
 
 # A space before anything that cannot be white space. The bytes left out start the Unicode spaces.
 _WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+# Inside a word, a token also starts at punctuation after a letter or digit, and with a new line.
+_PART_START = re.compile(r"(?<=[^\W_])(?=[!-/:-@])|(?<=.)(?=\n\w)", re.DOTALL)
 # Byte-level vocabularies spell the bytes that Latin-1 does not print with the letters from 256 on.
 _UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
-_ID = attrgetter("id")
+_SPELLING = "".join(chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 
 
 def id_bytes(definition: str, end_id: int) -> int:
@@ -25,15 +31,14 @@ def id_bytes(definition: str, end_id: int) -> int:
     return 2 if largest < 2**16 else 4
 
 
-class Encoder(dict):
+class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, as little-endian bytes.
 
     A plain byte-level tokenizer always starts a token at a space before a word, so a text's ids are
-    those of its words, which this dictionary remembers. Any other tokenizer is given whole texts.
+    those of its words, which are remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, width: int, parse_special_tokens: bool):
-        super().__init__()
         self._code = {2: "H", 4: "I"}[width]
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
@@ -49,32 +54,52 @@ class Encoder(dict):
             and self._splitter.use_regex
             and not self._splitter.add_prefix_space
         )
+        self._words = defaultdict(bytearray)
+        self._remembered_part = lru_cache(_MAX_REMEMBERED_PARTS)(self._encode_part)
 
-    def encode(self, text: bytes) -> bytes:
-        if not self._by_word or any(token in text for token in self._added):
-            whole = text.decode(errors="replace")
-            return self.pack(self._tokenizer.encode(whole, add_special_tokens=False).ids)
-        first, *words = _WORD_START.split(text)
-        return self._encode_pieces(first) + b"".join(map(self.__getitem__, words))
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Encode a lot of texts.
+
+        All their words are looked up before any new one is encoded. Taking turns would keep
+        pushing the tokenizer's tables out of the processor's cache.
+        """
+        if len(self._words) >= MAX_REMEMBERED_WORDS:
+            self._words.clear()
+        known = len(self._words)
+        try:
+            looked_up = list(map(self._look_up, texts))
+            for word, ids in list(islice(reversed(self._words.items()), len(self._words) - known)):
+                ids += self._encode_word(word)
+                if len(word) > _MAX_REMEMBERED_BYTES:
+                    del self._words[word]
+        except BaseException:
+            self._words.clear()
+            raise
+        return list(map(b"".join, looked_up))
 
     def pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
-    def __missing__(self, word: bytes) -> bytes:
-        """The ids of a word with the space before it. One of letters alone is a single piece."""
-        if word.decode(errors="replace").isalpha():
-            ids = self._encode_piece((b" " + word).decode("latin-1").translate(_SPELLING))
+    def _look_up(self, text: bytes) -> list[bytes | bytearray]:
+        """The ids of a text's words; those of a new word are still to be filled in."""
+        if not self._by_word or any(token in text for token in self._added):
+            whole = text.decode(errors="replace")
+            return [self.pack(self._tokenizer.encode(whole, add_special_tokens=False).ids)]
+        words = iter(_WORD_START.split(text))
+        first = self._encode_part(next(words).decode(errors="replace"))
+        return [first, *map(self._words.__getitem__, words)]
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a word with the space before it."""
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() or len(word) > _MAX_REMEMBERED_BYTES:
+            return self._encode_part(" " + text)
+        return b"".join(map(self._remembered_part, _PART_START.split(" " + text)))
+
+    def _encode_part(self, text: str) -> bytes:
+        if text.removeprefix(" ").isalpha():
+            tokens = self._model.tokenize(charmap_decode(text.encode(), "strict", _SPELLING)[0])
         else:
-            ids = self._encode_pieces(b" " + word)
-        if len(word) <= _MAX_REMEMBERED_BYTES:
-            if len(self) >= MAX_REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def _encode_pieces(self, text: bytes) -> bytes:
-        pieces = self._splitter.pre_tokenize_str(text.decode(errors="replace"))
-        return b"".join([self._encode_piece(piece) for piece, _ in pieces])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return self.pack(list(map(_ID, self._model.tokenize(piece))))
+            pieces = self._splitter.pre_tokenize_str(text)
+            tokens = [token for piece, _ in pieces for token in self._model.tokenize(piece)]
+        return self.pack([token.id for token in tokens])

@@ -10,7 +10,7 @@ the output lists the shards in order.
 import os
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -73,16 +73,18 @@ def write_token_shards(
     width = id_bytes(definition, end_id)
     encoder = once_per_worker(spark, Encoder, definition, width, parse_special_tokens)
 
-    def serialise(doc_id: int | None, text: bytes) -> bytes:
-        head = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, width)
-        return head + encoder().encode(text) + end_id.to_bytes(width, "little")
+    def serialise(batch: pa.RecordBatch) -> Iterator[bytes]:
+        encoded = chain.from_iterable(map(encoder().encode, _in_lots(batch["text"].to_pylist())))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            head = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, width)
+            yield head + ids + end_id.to_bytes(width, "little")
 
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     with VersionedFolder(spark, output_folder).publish() as output:
         folder = Location(spark, output.folder).qualified()
         written = ordered.mapInArrow(
-            lambda batches: _write_shard(batches, folder, serialise),
+            lambda batches: _write_shard(chain.from_iterable(map(serialise, batches)), folder),
             "name string, records bigint, ids bigint",
         )
         shards = [shard.asDict() for shard in sorted(written.collect())]
@@ -117,10 +119,8 @@ def read_token_shards(
     return spark.range(len(shards), numPartitions=max(len(shards), 1)).mapInArrow(read, schema)
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, serialise: Callable[[int | None, bytes], bytes]
-) -> Iterator[pa.RecordBatch]:
-    if (first := next(filter(len, batches), None)) is None:
+def _write_shard(sequences: Iterator[bytes], folder: str) -> Iterator[pa.RecordBatch]:
+    if (first := next(sequences, None)) is None:
         return
     name = f"tokens-{TaskContext.get().partitionId():08d}"
     records = offset = ids = 0
@@ -128,8 +128,7 @@ def _write_shard(
         files.create(f"{folder}/{name}.tfrecord") as shard,
         files.create(f"{folder}/{name}.index") as index,
     ):
-        rows = chain.from_iterable(zip(*batch.columns) for batch in chain([first], batches))
-        for payloads in _in_lots(serialise(doc_id.as_py(), text.as_py()) for doc_id, text in rows):
+        for payloads in _in_lots(chain([first], sequences)):
             entries = []
             for payload in payloads:
                 entries.append((offset, len(payload) + FRAME_BYTES, ids))
@@ -177,8 +176,8 @@ def _parse(payload: bytes) -> tuple[int | None, np.ndarray]:
     return (doc_id if is_named else None), ids
 
 
-def _in_lots(items: Iterator[bytes]) -> Iterator[list[bytes]]:
-    """Consecutive items, enough of them at a time to make checksumming them together pay."""
+def _in_lots(items: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive items, enough of them at a time to make working on them together pay."""
     lot, size = [], 0
     for item in items:
         lot.append(item)
