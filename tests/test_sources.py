@@ -18,6 +18,7 @@ from wardlens.sources.key_count_files import (
     write_key_counts,
 )
 from wardlens.sources.scratch import checkpointed, scratch_folder
+from wardlens.sources.tables import LABEL_PAIRS, UnusableInput
 from wardlens.sources.text_files import read_numbered_lines
 from wardlens.sources.versions import VersionedFolder
 
@@ -87,6 +88,14 @@ def test_line_ids_differ_and_survive_a_move_and_another_cut_into_files(spark, tm
     assert one == other and len(one) == 300
 
 
+def test_a_column_may_be_stored_as_folders_but_not_be_missing(spark, odd, tmp_path):
+    pairs, path = LABEL_PAIRS.read(spark, odd), LABEL_PAIRS.path(str(tmp_path))
+    pairs.write.parquet(path, partitionBy="batch_id")
+    assert_same_rows(LABEL_PAIRS.read_path(spark, path).select(pairs.columns), pairs.collect())
+    with pytest.raises(UnusableInput, match="lacks the label_pairs columns batch_id$"):
+        LABEL_PAIRS.stream(spark, f"{path}/batch_id=1")
+
+
 def test_a_failed_run_leaves_the_last_output_as_it_was(spark, tmp_path):
     folder = VersionedFolder(spark, write_files(tmp_path, {"notes.txt": "not ours"}))
     with folder.publish() as first:

@@ -33,6 +33,24 @@ class Location:
         matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return [child.getPath().getName() for child in self._files.listStatus(self._path, matching)]
 
+    def parquet_columns(self) -> list[str]:
+        """The columns of this table's first data file, partition columns too; none without a file.
+
+        Unlike Spark's schema inference, this neither lists all files nor runs a job.
+        """
+        entries, table = self._files.listFiles(self._path, True), self.qualified()
+        while entries.hasNext():
+            entry = entries.next()
+            names = entry.getPath().toString().removeprefix(table).split("/")
+            if entry.getLen() and not any(name.startswith(("_", ".")) for name in names):
+                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+                with closing(reader.open(file.fromStatus(entry, self._files.getConf()))) as footer:
+                    fields = footer.getFileMetaData().getSchema().getFields()
+                partitions = [name.partition("=")[0] for name in names[:-1] if "=" in name]
+                return [field.getName() for field in fields] + partitions
+        return []
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._path)) as stream:

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,22 +41,23 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table in a data folder."""
-        is_landed = Location(spark, self.path(folder)).exists()
-        is_output = not is_landed and VersionedFolder(spark, folder).latest()
-        return self.read_path(spark, folder if is_output else self.path(folder))
+        return self.read_path(spark, self.path(folder))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """A table of this shape at any path."""
-        if not is_table(path) and (published := VersionedFolder(spark, path).latest()):
-            path = published.path(self.name)
+        path = self._locate(spark, path)
         self._require_columns(spark, path)
-        rows = spark.read.schema(self.schema).parquet(path)
+        rows = self.scan(spark, path)
         if self.spread_by:
             size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
             if _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
                 return rows.repartition(cores, *self.spread_by)
         return rows
 
+    def scan(self, spark: SparkSession, path: str) -> DataFrame:
+        """The declared columns of the files at a path."""
+        return spark.read.schema(self.schema).parquet(path)
+
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
@@ -70,16 +70,17 @@ class Table:
         )
         return reader.schema(self.schema).parquet(f"{parent}{slash}{{{name}}}")
 
+    def _locate(self, spark: SparkSession, path: str) -> str:
+        if is_table(path) and Location(spark, path).exists():
+            return path
+        published = VersionedFolder(spark, path.removesuffix(self.path(""))).latest()
+        return published.path(self.name) if published else path
+
     def _require_columns(self, spark: SparkSession, path: str) -> None:
-        """Spark would fill a missing column with nulls, so one file's footer is looked at first."""
+        """Spark would fill a missing column with nulls, so one file is looked at first."""
         require_input(spark, path)
-        try:
-            stored = {name.lower() for name in spark.read.parquet(path).columns}
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        declared = StructType.fromDDL(self.schema).names
+        stored = {name.lower() for name in Location(spark, path).parquet_columns()}
+        declared = StructType.fromDDL(self.schema).names if stored else []
         if missing := [name for name in declared if name not in stored]:
             raise UnusableInput(f"{path} lacks the {self.name} columns {', '.join(missing)}")
 
