@@ -100,7 +100,7 @@ def test_each_record_is_a_gzip_member_and_revisits_name_their_response(spark, tm
         assert TRICKY.encode() not in block
 
 
-def test_foreign_archives_are_merged_around_the_oldest_capture(spark, tmp_path):
+def test_foreign_archives_are_merged_around_the_oldest_response(spark, tmp_path):
     payload, source = bytes(range(256)), tmp_path / "in"
     source.mkdir()
     (source / "a.warc").write_bytes(foreign_record("request", 1) + foreign_record("revisit", 2))
@@ -108,15 +108,20 @@ def test_foreign_archives_are_merged_around_the_oldest_capture(spark, tmp_path):
         run_archive_deduplication(spark, str(source), str(tmp_path / "out"))
 
     later = foreign_record("response", 3, payload) + foreign_record("response", 4, payload, "md5:X")
+    later += b"".join(foreign_record("response", number, b"small", "md5:S") for number in (5, 6))
+    later += foreign_record("revisit", 7, digest="md5:S")
     (source / "b.warc.gz").write_bytes(gzip.compress(later))
     output = run_archive_deduplication(spark, str(source), str(tmp_path / "out"))
     records = resolve_revisits(read_archives(spark, output.folder))
     assert_same_rows(
         records.selectExpr("url", "record_type", "payload", "contains(http_header, 'other')"),
         [
-            ("http://o.test/2", "response", payload, True),
-            ("http://o.test/3", "revisit", payload, True),
+            ("http://o.test/2", "revisit", payload, True),
+            ("http://o.test/3", "response", payload, True),
             ("http://o.test/4", "revisit", payload, True),
+            ("http://o.test/5", "response", b"small", True),
+            ("http://o.test/6", "response", b"small", True),
+            ("http://o.test/7", "revisit", b"small", True),
         ],
     )
 

@@ -79,13 +79,18 @@ def write_archives(
     are dated ``captured_at``, by default now.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+    payload = utf8("html")
     captures = pages.select(
         "page_id",
         F.col("url").cast("string"),
         F.lit(_warc_date(date)).alias("date"),
-        utf8("html").alias("payload"),
-    ).withColumn("http_header", F.format_string(_HTML_HEADER, F.length("payload")).cast("binary"))
-    return _publish(captures, output_folder, min_revisit_bytes)
+        F.lit(RESPONSE).alias("record_type"),
+        F.format_string(_HTML_HEADER, F.length(payload)).cast("binary").alias("http_header"),
+        payload.alias("payload"),
+        F.length(payload).alias("payload_bytes"),
+        F.sha2(payload, 256).alias("payload_digest"),
+    )
+    return _publish(captures, captures, output_folder, min_revisit_bytes)
 
 
 def run_archive_deduplication(
@@ -96,14 +101,16 @@ def run_archive_deduplication(
 ) -> Version:
     """Merge the captures of any WARC files into archives that hold each payload once.
 
-    URLs, dates and HTTP headers are kept; record ids, digests and links between records are made
+    The oldest response with a payload keeps it; later ones become revisits, and existing revisits
+    are pointed to it. URLs, dates and HTTP headers are kept, and record ids and digests made
     afresh. Nothing is published if a revisit's response is not among the input.
     """
-    records = resolve_revisits(read_archives(spark, input_folder))
-    if orphan := records.where("payload_digest IS NULL").select("record_id", "archive").first():
+    headers = resolve_revisits(read_archives(spark, input_folder, payloads=False))
+    if orphan := headers.where("payload_digest IS NULL").select("record_id", "archive").first():
         raise ValueError(f"No response for revisit {orphan['record_id']} in {orphan['archive']}")
-    captures = records.select("page_id", "url", "date", "http_header", "payload")
-    return _publish(captures, output_folder, min_revisit_bytes)
+    responses = read_archives(spark, input_folder).where(_is(RESPONSE))
+    captures = responses.unionByName(headers.where(_is(REVISIT)), allowMissingColumns=True)
+    return _publish(captures, headers, output_folder, min_revisit_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -142,8 +149,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     by date, page id and URL counts. Without any, all of these stay null.
     """
     records = stored(records, "warc-records")
-    responses = records.where(F.col("record_type") == RESPONSE)
-    revisits = records.where(F.col("record_type") == REVISIT)
+    responses = records.where(_is(RESPONSE))
+    revisits = records.where(_is(REVISIT))
     content = ["payload", "payload_bytes", "payload_digest"]
     link = [F.col("page_id").alias("refers_to"), F.col("record_id").alias("refers_to_record")]
     originals = responses.groupBy("declared_digest").agg(
@@ -160,18 +167,30 @@ def _capture() -> Column:
     return F.struct("date", F.isnull("page_id").alias("unnamed"), "page_id", "url")
 
 
-def _publish(captures: DataFrame, output_folder: str, min_revisit_bytes: int) -> Version:
-    spark = captures.sparkSession
-    captures = captures.select(
-        F.sha2("payload", 256).alias("digest"),
-        salt(captures, "page_id", "url", "date").alias("share"),
+def _is(record_type: str) -> Column:
+    return F.col("record_type") == record_type
+
+
+def _keyed(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    return records.select(
+        F.col("payload_digest").alias("digest"),
+        salt(records, "page_id", "url", "date").alias("share"),
         _capture().alias("capture"),
+        _is(RESPONSE).alias("has_payload"),
+        (_is(REVISIT) | (F.col("payload_bytes") >= min_revisit_bytes)).alias("may_revisit"),
         "http_header",
         "payload",
     )
-    originals = _originals(captures.where(F.length("payload") >= min_revisit_bytes))
+
+
+def _publish(
+    captures: DataFrame, headers: DataFrame, output_folder: str, min_revisit_bytes: int
+) -> Version:
+    """``headers`` has the same rows as ``captures``, but need not have their payloads."""
+    spark = captures.sparkSession
+    captures, headers = (_keyed(records, min_revisit_bytes) for records in (captures, headers))
     with (
-        stored_meanwhile(originals, "warc-originals") as originals,
+        stored_meanwhile(_originals(headers), "warc-originals") as originals,
         VersionedFolder(spark, output_folder).publish() as output,
     ):
         folder = Location(spark, output.folder).qualified()
@@ -187,10 +206,10 @@ def _publish(captures: DataFrame, output_folder: str, min_revisit_bytes: int) ->
     return output
 
 
-def _originals(captures: DataFrame) -> DataFrame:
+def _originals(headers: DataFrame) -> DataFrame:
     """The ``original`` of each payload that was captured again, once for each share that has it."""
-    shares = captures.groupBy("digest", "share").agg(
-        F.min("capture").alias("first"), F.count("*").alias("captures")
+    shares = headers.groupBy("digest", "share").agg(
+        F.expr("min(capture) FILTER (WHERE has_payload) AS first"), F.count("*").alias("captures")
     )
     payload = Window.partitionBy("digest")
     return (
@@ -211,7 +230,8 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
     with task_files.create(f"{folder}/{name}") as archive:
         archive.write(_info_record(name))
         for row in chain([first], rows):
-            original = None if row["original"] == row["capture"] else row["original"]
+            is_original = row["has_payload"] and row["original"] == row["capture"]
+            original = row["original"] if row["may_revisit"] and not is_original else None
             archive.write(_capture_record(row, original))
             records += 1
             revisits += original is not None
