@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.tables import DOCUMENTS, Table
+from wardlens.llm.tables import DOCUMENTS, CorpusTable
 
 ODD_TEXTS = [
     None,
@@ -41,7 +41,7 @@ def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *more)))
 
 
-def landed_rows(folder: str, table: Table, *columns: str) -> list[tuple]:
+def landed_rows(folder: str, table: CorpusTable, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(table.path(folder), columns=list(columns)).to_pydict().values()))
 
 

@@ -9,7 +9,7 @@ from wardlens.llm.tables import DOCUMENTS, LABELS
 
 
 def labels(spark, rows):
-    return spark.createDataFrame(rows, LABELS.schema).coalesce(1)
+    return spark.createDataFrame(rows, "doc_id bigint, quality int").coalesce(1)
 
 
 @pytest.fixture(scope="module")

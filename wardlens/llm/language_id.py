@@ -26,6 +26,7 @@ MIN_MARGIN = 0.5
 SEED = 42
 
 _LONGEST_GRAM = 4
+_GRAMS_AT_ONCE = 2**16
 _BUCKET_BITS = 16
 _MULTIPLIER = 0x9E3779B1
 _EXHAUSTIVE_UP_TO = 5
@@ -128,15 +129,27 @@ def codebook(count: int) -> np.ndarray:
 
 def _grams(text: str) -> Grams:
     """The buckets of a text's character n-grams, and the roots of their shares."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    hashes, buckets = np.ones(len(codes) + 1, np.uint32), []
-    for start in range(_LONGEST_GRAM):
-        hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[start:]) * np.uint32(_MULTIPLIER)
-        buckets.append(hashes >> (32 - _BUCKET_BITS))
-    occurring, counts = np.unique(np.concatenate(buckets), return_counts=True)
+    padded = f" {text.lower()} "
+    occurring, counts = np.unique(_buckets(padded, 0), return_counts=True)
+    if len(padded) > _GRAMS_AT_ONCE:
+        totals = np.bincount(occurring, counts, 2**_BUCKET_BITS)
+        for start in range(_GRAMS_AT_ONCE, len(padded), _GRAMS_AT_ONCE):
+            totals += np.bincount(_buckets(padded, start), minlength=len(totals))
+        occurring, counts = np.flatnonzero(totals), totals[totals > 0]
     return occurring.astype(np.uint16), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
+def _buckets(text: str, start: int) -> np.ndarray:
+    """The bucket of each n-gram that begins in one part of a text."""
+    part = text[start : start + _GRAMS_AT_ONCE + _LONGEST_GRAM]
+    codes = np.frombuffer(part.encode("utf-32-le"), "<u4")
+    hashes, buckets = np.ones(len(codes) + 1, np.uint32), []
+    for offset in range(_LONGEST_GRAM):
+        hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[offset:]) * np.uint32(_MULTIPLIER)
+        buckets.append(hashes[:_GRAMS_AT_ONCE] >> (32 - _BUCKET_BITS))
+    return np.concatenate(buckets)
+
+
 def _margins(grams: Grams, weights: np.ndarray) -> np.ndarray:
     buckets, values = grams
     return values @ weights.take(buckets, axis=0)

@@ -1,12 +1,25 @@
 """The landed corpus tables."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from wardlens.sources.tables import Table
 
-DOCUMENTS = Table(
+
+class CorpusTable(Table):
+    """Corpora are written by many tools, so columns are cast from whatever types they have."""
+
+    def scan(self, spark: SparkSession, path: str) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return spark.read.parquet(path).select(*(F.col(f.name).cast(f.dataType) for f in fields))
+
+
+DOCUMENTS = CorpusTable(
     "documents",
     "doc_id bigint, text string, lang string, source string, n_chars bigint",
     spread_by=("doc_id",),
 )
-PAGES = Table("pages", "page_id bigint, url string, html string")
-LABELS = Table("labels", "doc_id bigint, quality int")
-BENCHMARK = Table("benchmark", "item_id bigint, text string")
+PAGES = CorpusTable("pages", "page_id bigint, url string, html string")
+LABELS = CorpusTable("labels", "doc_id bigint, quality double")
+BENCHMARK = CorpusTable("benchmark", "item_id string, text string")
