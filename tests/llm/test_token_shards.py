@@ -11,7 +11,6 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, landed_rows, prose, with_clashing_columns
-from wardlens.llm import files
 from wardlens.llm.encoding import Encoder
 from wardlens.llm.framing import crc32c, frame
 from wardlens.llm.tables import DOCUMENTS
@@ -71,16 +70,18 @@ def test_odd_rows_come_back_in_order_across_shards(spark, configure, tmp_path, n
     assert read_token_shards(spark, str(tmp_path)).collect() == list(expected)
 
 
-def test_the_index_allows_shuffled_reads_and_damage_is_noticed(spark, tmp_path):
+def test_the_index_allows_shuffled_reads_and_damage_is_noticed(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(number, prose(number, 5)) for number in range(50)]
     output = write_token_shards(documents(spark, rows), str(tmp_path))
     plain, one, again, other = (
         read_token_shards(spark, str(tmp_path), seed).collect() for seed in (None, 1, 1, 2)
     )
     assert plain != one == again != other and sorted(one) == plain
+    assert min(one[:10])["doc_id"] < 15 and max(one[:10])["doc_id"] > 35
 
     # One bit is flipped on purpose.
-    (shard,) = Path(output.folder).glob("*.tfrecord")
+    shard = min(Path(output.folder).glob("*.tfrecord"))
     data = bytearray(shard.read_bytes())
     data[30] ^= 1
     shard.write_bytes(data)
@@ -93,17 +94,6 @@ def test_no_documents(spark, tmp_path):
     assert read_token_shards(spark, str(tmp_path)).collect() == []
 
 
-def test_a_failed_or_repeated_attempt_leaves_one_whole_file(tmp_path):
-    path = f"file:{tmp_path}/shard"
-    for _ in range(2):
-        with files.create(path) as out:
-            out.write(b"whole")
-    with pytest.raises(MemoryError), files.create(path) as out:
-        out.write(b"half")
-        raise MemoryError
-    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"shard": b"whole"}
-
-
 PIECES = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sé1.日", "  ", "the", "'ll", "<|endoftext|>"]
 
 

@@ -2,7 +2,7 @@
 
 Shard ``tokens-N.tfrecord`` holds one checksummed record per document (see ``framing``). A payload
 is the document's id as int64, a 16-bit flag that is 0 if the id is null, the bytes per token id as
-uint16, and the ids. Beside it, ``tokens-N.index`` has three uint64 per record: its offset, its
+uint16, and the ids. Beside it, ``tokens-N.index`` has three int64 per record: its offset, its
 length, and the number of ids before it in the shard. All numbers are little-endian. The summary of
 the output lists the shards in order.
 """
@@ -11,6 +11,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -20,22 +21,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import files
 from wardlens.llm.encoding import Encoder, id_bytes
+from wardlens.llm.frames import draw
 from wardlens.llm.framing import FRAME_BYTES, frame, unframe
 from wardlens.llm.tables import DOCUMENTS
 from wardlens.llm.workers import once_per_worker, utf8
 from wardlens.sources.filesystem import Location
 from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.task_files import create, open_file
 from wardlens.sources.versions import Version, VersionedFolder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 _PAYLOAD_HEAD = "<qHH"
-_INDEX_ENTRY = np.dtype([("offset", "<u8"), ("length", "<u8"), ("ids_before", "<u8")])
-_SEQUENCES = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>"
+_INDEX_ENTRY = "<3q"
+_ENTRIES = "shard bigint, offset bigint, length bigint, start bigint"
+_SEQUENCES = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 _BYTES_AT_ONCE = 1024**2
+_OPEN_SHARDS = 128
 
 
 def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,24 +103,30 @@ def read_token_shards(
 
     Returns ``doc_id``, ``start`` (the number of ids before it in the corpus), ``n_tokens``,
     ``ids_crc32`` (of the ids as 32-bit numbers) and, if wanted, ``ids``. With a ``shuffle_seed``
-    the shards, and the records of each, are read in a random order. Damage fails the read.
+    they come in a random order over the whole corpus, for which only the index is shuffled. Damage
+    fails the read.
     """
     output = VersionedFolder(spark, folder).current()
     base, shards, start = Location(spark, output.folder).qualified(), [], 0
     for shard in output.read_summary()["shards"]:
         shards.append((f"{base}/{shard['name']}", shard["records"], start))
         start += shard["ids"]
-    if shuffle_seed is not None:
-        np.random.default_rng(shuffle_seed).shuffle(shards)
     listed = spark.sparkContext.broadcast(shards)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for sequences in _read_shard(*listed.value[number], shuffle_seed):
-                yield sequences if with_ids else sequences.drop_columns("ids")
+    def entries(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in chain.from_iterable(batch["id"].to_pylist() for batch in numbers):
+            yield _read_index(number, *listed.value[number])
 
-    schema = _SEQUENCES if with_ids else _SEQUENCES.rpartition(",")[0]
-    return spark.range(len(shards), numPartitions=max(len(shards), 1)).mapInArrow(read, schema)
+    def records(wanted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences in _read_records(wanted, [path for path, *_ in listed.value]):
+            yield sequences if with_ids else sequences.drop_columns("ids")
+
+    schema = f"{_SEQUENCES}, ids array<int>" if with_ids else _SEQUENCES
+    numbers = spark.range(len(shards), numPartitions=max(len(shards), 1))
+    if shuffle_seed is None:
+        return numbers.mapInArrow(lambda batches: records(entries(batches)), schema)
+    index = numbers.mapInArrow(entries, _ENTRIES)
+    return index.orderBy(draw(shuffle_seed, "start"), "start").mapInArrow(records, schema)
 
 
 def _write_shard(sequences: Iterator[bytes], folder: str) -> Iterator[pa.RecordBatch]:
@@ -124,39 +134,44 @@ def _write_shard(sequences: Iterator[bytes], folder: str) -> Iterator[pa.RecordB
         return
     name = f"tokens-{TaskContext.get().partitionId():08d}"
     records = offset = ids = 0
-    with (
-        files.create(f"{folder}/{name}.tfrecord") as shard,
-        files.create(f"{folder}/{name}.index") as index,
-    ):
+    with create(f"{folder}/{name}.tfrecord") as shard, create(f"{folder}/{name}.index") as index:
         for payloads in _in_lots(chain([first], sequences)):
             entries = []
             for payload in payloads:
-                entries.append((offset, len(payload) + FRAME_BYTES, ids))
+                entries.append(struct.pack(_INDEX_ENTRY, offset, len(payload) + FRAME_BYTES, ids))
                 offset += len(payload) + FRAME_BYTES
                 ids += len(_parse(payload)[1])
             shard.write(frame(payloads))
-            index.write(np.array(entries, _INDEX_ENTRY).tobytes())
+            index.write(b"".join(entries))
             records += len(payloads)
     yield pa.record_batch({"name": [name], "records": [records], "ids": [ids]})
 
 
-def _read_shard(
-    path: str, records: int, start: int, shuffle_seed: int | None
-) -> Iterator[pa.RecordBatch]:
-    with files.open_file(f"{path}.index") as index, files.open_file(f"{path}.tfrecord") as shard:
-        try:
-            entries = np.frombuffer(index.read(), _INDEX_ENTRY, count=records)
-            if shuffle_seed is not None:
-                entries = entries[np.random.default_rng([shuffle_seed, start]).permutation(records)]
-            starts = entries["ids_before"].astype(np.int64) + start
-            for lot in _in_lots(shard.read_at(size, at) for at, size, _ in entries.tolist()):
-                yield _sequences(unframe(lot), starts[: len(lot)])
-                starts = starts[len(lot) :]
-        except ValueError as error:
-            raise ValueError(f"Shard {path} is damaged: {error}") from error
+def _read_index(number: int, path: str, records: int, start: int) -> pa.RecordBatch:
+    with open_file(f"{path}.index") as index:
+        data = index.read()
+    if len(data) != records * struct.calcsize(_INDEX_ENTRY):
+        raise ValueError(f"The index of {path} is damaged: it does not list {records} records")
+    offsets, lengths, ids_before = np.frombuffer(data, "<i8").reshape(records, -1).T
+    columns = [np.full(records, number), offsets, lengths, ids_before + start]
+    return pa.record_batch(columns, names=_ENTRIES.split()[::2])
+
+
+def _read_records(wanted: Iterator[pa.RecordBatch], paths: list[str]) -> Iterator[pa.RecordBatch]:
+    opened = lru_cache(_OPEN_SHARDS)(lambda number: open_file(f"{paths[number]}.tfrecord"))
+    for entries in wanted:
+        places = zip(*(entries[name].to_pylist() for name in ("shard", "offset", "length")))
+        for lot in _in_lots(opened(shard).read_at(size, at) for shard, at, size in places):
+            own, entries = entries[: len(lot)], entries[len(lot) :]
+            try:
+                payloads = unframe(lot)
+            except ValueError as error:
+                suspects = " or ".join(paths[shard] for shard in own["shard"].unique().to_pylist())
+                raise ValueError(f"Shard {suspects} is damaged: {error}") from error
+            yield _sequences(payloads, own["start"])
 
 
-def _sequences(payloads: list[bytes], starts: np.ndarray) -> pa.RecordBatch:
+def _sequences(payloads: list[bytes], starts: pa.Array) -> pa.RecordBatch:
     doc_ids, packed = zip(*map(_parse, payloads))
     ids = [sequence.astype("<i4") for sequence in packed]
     return pa.record_batch(

@@ -28,9 +28,9 @@ from wardlens.llm.warc_format import (
     split_http,
 )
 from wardlens.llm.workers import utf8
-from wardlens.sources import task_files
 from wardlens.sources.filesystem import Location, require_input
 from wardlens.sources.scratch import scratch_folder, stored, stored_meanwhile
+from wardlens.sources.task_files import create, open_file
 from wardlens.sources.versions import Version, VersionedFolder
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -227,7 +227,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
         return
     name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
     records = revisits = 0
-    with task_files.create(f"{folder}/{name}") as archive:
+    with create(f"{folder}/{name}") as archive:
         archive.write(_info_record(name))
         for row in chain([first], rows):
             is_original = row["has_payload"] and row["original"] == row["capture"]
@@ -283,7 +283,7 @@ def _warc_date(moment: datetime) -> str:
 
 
 def _captures_in(path: str) -> Iterator[dict]:
-    with io.BufferedReader(task_files.open_file(path), 1024**2) as raw:
+    with io.BufferedReader(open_file(path), 1024**2) as raw:
         try:
             for fields, block in read_records(gzip.open(raw) if path.endswith(".gz") else raw):
                 if fields.get("warc-type") in (RESPONSE, REVISIT):
