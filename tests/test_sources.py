@@ -19,6 +19,7 @@ from wardlens.sources.key_count_files import (
 )
 from wardlens.sources.scratch import checkpointed, scratch_folder
 from wardlens.sources.tables import LABEL_PAIRS, UnusableInput
+from wardlens.sources.task_files import create
 from wardlens.sources.text_files import read_numbered_lines
 from wardlens.sources.versions import VersionedFolder
 
@@ -109,6 +110,17 @@ def test_a_failed_run_leaves_the_last_output_as_it_was(spark, tmp_path):
     assert folder.current().read("numbers").count() == 3
 
 
+def test_a_failed_or_repeated_task_leaves_one_whole_file(tmp_path):
+    path = f"file:{tmp_path}/shard"
+    for _ in range(2):
+        with create(path) as out:
+            out.write(b"whole")
+    with pytest.raises(MemoryError), create(path) as out:
+        out.write(b"half")
+        raise MemoryError
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"shard": b"whole"}
+
+
 def test_an_output_is_hidden_until_it_is_complete(spark, tmp_path):
     reader = VersionedFolder(spark, str(tmp_path))
     with VersionedFolder(spark, str(tmp_path)).publish() as version:
