@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, landed_rows, prose, with_clashing_columns
 from wardlens.llm.line_dedup import deduplicated_lines, drop_repeated_lines, within_edits
+from wardlens.llm.rolling import gram_hashes
 from wardlens.llm.tables import DOCUMENTS
 
 RESULT = ("doc_id", "n_lines", "n_removed", "text")
@@ -76,5 +77,14 @@ def test_long_lines_repeated_rows_and_null_ids(spark):
     assert_same_rows(cleaned.select(*RESULT), expected + [(3, 2, 1, "Twice over")] * 2)
 
 
+def test_lines_whose_variants_collide_are_told_apart_by_their_distance(spark):
+    """A Thue-Morse word and its opposite have the same polynomial hash for any base."""
+    word = "".join("ab"[place.bit_count() % 2] for place in range(2048))
+    opposite, start = word.translate({97: "b", 98: "a"}), prose(1, 500)
+    assert gram_hashes(word, 2048) == gram_hashes(opposite, 2048)
+    cleaned = drop_repeated_lines(documents(spark, [(1, start + word), (2, start + opposite)]))
+    assert_same_rows(cleaned.select("doc_id", "n_removed"), [(1, 0), (2, 0)])
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []

@@ -187,8 +187,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     candidates = (
         variants.join(holders, ["variant", "marks"])
         .where(f"earlier < place AND gaps + marks + its_gaps <= {max_edits}")
-        .groupBy("place")
-        .agg(F.min("earlier").alias("earlier"))
+        .select("place", "earlier")
+        .distinct()
     )
     earlier_lines = suspects.selectExpr("place AS earlier", "line AS earlier_line")
     pairs = salted_lookup(stored(candidates, "line-pairs"), earlier_lines, "earlier", "place")
