@@ -8,9 +8,8 @@ from wardlens.llm.rolling import gram_hashes
 from wardlens.llm.winnowing import (
     GRAM,
     WINDOW,
-    fingerprint,
+    compare_texts,
     fingerprint_index,
-    likeness,
     winnow,
     with_fingerprints,
 )
@@ -63,6 +62,6 @@ def test_odd_rows(spark):
 def test_likeness_follows_the_shared_part(spark):
     one, two, three = (prose(seed, 100_000) for seed in range(3))
     pairs = [(one, one), (one + two, one + three), (one, two), (None, ""), ("a", None)]
-    table = spark.createDataFrame(pairs, "left string, right string").coalesce(1)
-    scores = table.select(likeness(fingerprint("left"), fingerprint("right"))).collect()
+    table = spark.createDataFrame(pairs, "text string, other string").coalesce(1)
+    scores = compare_texts(table, ["other"]).select("other_likeness").collect()
     assert [score for (score,) in scores] == [1, pytest.approx(1 / 3, abs=0.01), 0, 1, 0]

@@ -5,11 +5,13 @@ smallest is kept, with its position. Two texts that share ``gram + window - 1``
 are then certain to share a hash, and a shared stretch shorter than ``gram`` never counts.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import with_fields
+from wardlens.llm.frames import spare_name, with_fields
 from wardlens.llm.rolling import gram_hashes
 from wardlens.llm.workers import batched, utf8
 
@@ -54,6 +56,29 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def as_text(prints: Column) -> Column:
+    """A fingerprint's hashes in hexadecimal, in the order of their positions."""
+    return F.array_join(F.transform(prints["hashes"], lambda value: F.hex(value)), " ")
+
+
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], gram: int = GRAM, window: int = WINDOW
+) -> DataFrame:
+    """Compare each row's ``text`` with other text columns, such as its later revisions.
+
+    Adds ``<column>_fingerprint``, as text, for all these columns, and ``<column>_likeness`` for the
+    others, in place of any columns so named.
+    """
+    prints = {name: spare_name(rows, f"_print{n}") for n, name in enumerate(["text", *others])}
+    own = F.col(prints["text"])
+    return (
+        rows.withColumns({prints[name]: fingerprint(name, gram, window) for name in prints})
+        .withColumns({f"{name}_fingerprint": as_text(F.col(prints[name])) for name in prints})
+        .withColumns({f"{name}_likeness": likeness(own, F.col(prints[name])) for name in others})
+        .drop(*prints.values())
+    )
+
+
 def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The kept hashes of one text and their positions, found in overlapping parts of it."""
     if not text:
