@@ -114,7 +114,7 @@ def test_some_key_hides_any_four_differences(count):
         assert any(not difference & mask for mask in masks)
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 40])
+@pytest.mark.parametrize("tile_rows", [4096, 40, 4])
 def test_crowded_buckets_lose_no_link(spark, configure, as_if_huge, tile_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     values = clustered(900).view(np.int64).tolist()
@@ -124,6 +124,17 @@ def test_crowded_buckets_lose_no_link(spark, configure, as_if_huge, tile_rows):
     assert found_groups(labels) == linked
 
 
+def test_a_bucket_with_a_third_of_all_fingerprints_is_filed_again(spark, plans_run_by):
+    """They agree on their lowest 13 bits and are otherwise random; every tenth has a near copy."""
+    values = spark.range(30_000).selectExpr("id", "xxhash64(id) << if(id % 3 = 0, 13, 0) AS bits")
+    copies = values.where("id % 10 = 0").selectExpr(f"bits ^ {2**20 + 2**30 + 2**40 + 2**60}")
+    table = values.select("bits").union(copies).toDF("fingerprint")
+    links = []
+    plans = plans_run_by(lambda: links.extend(near_links(table, tile_rows=64).collect()))
+    assert any("/buckets-" in plan for plan in plans)
+    assert len(set(links)) == 3000
+
+
 def test_chains_and_stars_are_contracted(spark):
     links = [(n, n + 1) for n in range(300)] + [(1000, -n) for n in range(1, 200)] + [(5000, 5000)]
     table = spark.createDataFrame(links * 2, "one bigint, other bigint").coalesce(2)

@@ -2,11 +2,13 @@
 
 Copies collapse to one fingerprint first. The different fingerprints are then filed under several
 keys, each a choice of their bits, such that any two within the radius share a key (Manku, Jain and
-Das Sarma, 2007). Each bucket is compared in full, a crowded one in tiles that different tasks take,
-and a task passes on only a spanning forest of what it found. No link is lost at any size.
+Das Sarma, 2007). A crowded bucket is filed again under further bits, or cut into tiles that
+different tasks take. Each is compared in full, and a task passes on only a spanning forest of what
+it found. No link is lost at any size.
 """
 
-from collections.abc import Iterator
+import random
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -32,6 +34,8 @@ _HASH_SEED = 42
 _HASHES_AT_ONCE = 2**14
 # More blocks in a key make buckets smaller, but multiply the number of keys.
 _MAX_KEY_BLOCKS = 4
+_MAX_SHARES = 32
+_MAX_REFINEMENTS = 3
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,13 +108,10 @@ def near_links(
     distinct, measured = checkpointed_with(
         fingerprints.select("fingerprint").distinct(), count="count(*)"
     )
-    keys = [
-        F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask))
-        for number, mask in enumerate(key_masks(measured["count"], radius, tile_rows))
-    ]
-    filed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    keys = _keys(key_masks(measured["count"], radius, tile_rows))
+    filed = distinct.select("fingerprint", F.explode(keys).alias("bucket"))
     return (
-        _tiles(filed, tile_rows)
+        _tiles(_refined(filed, radius, tile_rows))
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
         .mapInArrow(lambda batches: _link_tiles(batches, radius), "one bigint, other bigint")
@@ -128,8 +129,7 @@ def key_masks(count: int, radius: int, tile_rows: int) -> list[int]:
         if count / 2 ** (64 // total * key_blocks) <= tile_rows / 2:
             break
     blocks = [2 ** (64 * (i + 1) // total) - 2 ** (64 * i // total) for i in range(total)]
-    masks = np.array([sum(chosen) for chosen in combinations(blocks, key_blocks)], np.uint64)
-    return masks.view(np.int64).tolist()
+    return _signed(map(sum, combinations(blocks, key_blocks)))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
@@ -158,18 +158,46 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view("<i8")[0])
 
 
-def _tiles(filed: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a crowded bucket into shares, with a ``tile`` for each share and each two of them.
+def _keys(masks: Sequence[int], *within: str) -> Column:
+    chosen_bits = (F.col("fingerprint").bitwiseAND(mask) for mask in masks)
+    return F.array(*(F.xxhash64(*within, F.lit(n), bits) for n, bits in enumerate(chosen_bits)))
+
+
+def _signed(masks: Iterable[int]) -> list[int]:
+    return np.array(list(masks), np.uint64).view(np.int64).tolist()
+
+
+def _refined(filed: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    """Add the number of ``shares`` that a bucket too large for one tile needs.
+
+    Tiles cost the square of a bucket's size. One with very many shares is therefore first filed
+    again, under blocks of bits that are dealt anew; near fingerprints agree on one of those too.
+    """
+    for refinement in range(_MAX_REFINEMENTS + 1):
+        counts = filed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("shares"))
+        crowded, measured = checkpointed_with(counts.where("shares > 1"), most="max(shares)")
+        if not measured["most"]:
+            return filed.withColumn("shares", F.lit(1))
+        counted = GroupFigures(crowded, ["bucket"], size="shares").attach_to(filed, "left")
+        if measured["most"] <= _MAX_SHARES or refinement == _MAX_REFINEMENTS:
+            return counted.fillna(1, ["shares"])
+        bits = random.Random(refinement).sample([2**bit for bit in range(64)], 64)
+        masks = _signed(sum(bits[block :: radius + 1]) for block in range(radius + 1))
+        keys = F.when(F.col("shares") > _MAX_SHARES, _keys(masks, "bucket"))
+        buckets = F.explode(keys.otherwise(F.array("bucket"))).alias("bucket")
+        filed = stored(counted.select("fingerprint", buckets), "buckets")
+
+
+def _tiles(filed: DataFrame) -> DataFrame:
+    """Deal each bucket into its shares, with a ``tile`` for each share and each two of them.
 
     ``side`` is 0 where a share meets itself, and else tells the two shares apart.
     """
-    counts = filed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("shares"))
-    crowded = GroupFigures(counts.where("shares > 1"), ["bucket"], size="shares")
-    dealt = crowded.attach_to(filed, "left").selectExpr(
+    dealt = filed.selectExpr(
         "fingerprint",
         "bucket",
-        "pmod(xxhash64(fingerprint), coalesce(shares, 1)) AS own",
-        "explode(sequence(0, coalesce(shares, 1) - 1)) AS met",
+        "pmod(xxhash64(fingerprint), shares) AS own",
+        "explode(sequence(0, shares - 1)) AS met",
     )
     return dealt.selectExpr(
         "xxhash64(bucket, least(own, met), greatest(own, met)) AS tile",
