@@ -1,3 +1,5 @@
+"""Benchmark passages against a brute-force search. All items are made up."""
+
 import hashlib
 import re
 

@@ -1,3 +1,5 @@
+"""Held-out accuracy, the codewords, and decoding."""
+
 import random
 import zlib
 from itertools import combinations

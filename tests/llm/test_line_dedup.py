@@ -1,3 +1,5 @@
+"""Removed lines against comparing each with all earlier ones."""
+
 import random
 
 import duckdb

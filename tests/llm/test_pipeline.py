@@ -1,3 +1,5 @@
+"""The chained stages, on the landed corpus with planted cases and on an empty one."""
+
 from collections import Counter
 
 import pytest

@@ -1,3 +1,5 @@
+"""Held-out accuracy and calibration, and what the two views teach each other."""
+
 import numpy as np
 import pytest
 

@@ -1,3 +1,5 @@
+"""Fingerprints, links and groups against comparing all pairs."""
+
 import random
 import re
 from itertools import combinations

@@ -1,5 +1,8 @@
+"""Round trips through token shards, against plain encoding and bitwise checksums."""
+
 import os
 import struct
+import sys
 import zlib
 from pathlib import Path
 
@@ -105,6 +108,11 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, pieces):
     assert encoder.encode([text.encode()] * 2) == [encoder.pack(expected)] * 2
 
 
+def test_python_and_the_tokenizer_agree_on_what_letters_are(tokenizer):
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str(letters)) == 1
+
+
 def test_special_tokens_can_be_plain_text(tokenizer):
     encoder = Encoder(tokenizer.to_str(), 2, parse_special_tokens=False)
     assert len(encoder.encode([b"<|endoftext|>"])[0]) > 2

@@ -1,4 +1,7 @@
+"""URL rules and link-graph propagation. All hosts and pages are made up."""
+
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +11,14 @@ from tests.llm.corpus import plan_of, with_clashing_columns
 from wardlens.llm.link_graph import personalised_pagerank
 from wardlens.llm.results_sql import RULED_PAGES
 from wardlens.llm.tables import PAGES
-from wardlens.llm.url_filter import RULES, Rule, host_links, judge_urls, url_verdicts
+from wardlens.llm.url_filter import (
+    RULES,
+    Rule,
+    drop_blocked_pages,
+    host_links,
+    judge_urls,
+    url_verdicts,
+)
 
 
 def pages(spark, rows):
@@ -52,6 +62,12 @@ def test_of_equally_long_rules_the_blocking_one_wins(spark):
     assert judged.select("rule", "verdict").collect() == [("test/xy", "block")]
 
 
+def test_allowed_pages_keep_all_their_columns(spark):
+    rows = [(1, "http://example.net/en/", "kept"), (2, "http://example.net/de/", "dropped")]
+    table = with_clashing_columns(pages(spark, rows), "verdict")
+    assert drop_blocked_pages(table, RULES).collect() == table.where("page_id = 1").collect()
+
+
 def test_no_pages(spark):
     assert judge_urls(pages(spark, []), RULES).collect() == []
 
@@ -109,3 +125,11 @@ def test_ranks_equal_the_exact_solution_with_hubs_and_dead_ends(spark):
         links_per_share=6,
     )
     assert dict(ranks.collect()) == pytest.approx(dict(enumerate(exact * (1 - damping))), abs=1e-5)
+
+
+def test_iterations_do_not_shuffle_the_links(spark, as_if_huge, plans_run_by):
+    ring = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS target")
+    seeds = spark.range(1).toDF("node")
+    last, *_ = plans_run_by(lambda: personalised_pagerank(ring, seeds, max_iterations=2))
+    above_links = re.search(r"ShuffledHashJoin(.*?)InMemoryTableScan", last, re.DOTALL)[1]
+    assert "Exchange" not in above_links

@@ -1,3 +1,5 @@
+"""Round trips through WARC files. All pages and records are made up."""
+
 import gzip
 import io
 import zlib

@@ -1,3 +1,5 @@
+"""Winnowed fingerprints against brute force, and their match guarantee."""
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,13 @@ def judge_urls(
     )
 
 
+def drop_blocked_pages(pages: DataFrame, rules: Sequence[Rule] = (), **options: Any) -> DataFrame:
+    """The rows, with all their columns, that ``judge_urls`` allows with the same arguments."""
+    whole_rows = pages.select(F.struct("*").alias("page_id"), "url", "html")
+    judged = judge_urls(whole_rows, rules, **options)
+    return judged.where(F.col("verdict") == ALLOW).select("page_id.*")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Each ``source`` host with each other ``target`` host that one of its pages links to."""
     host, _ = _host_and_path("url")
