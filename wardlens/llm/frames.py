@@ -3,10 +3,11 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import GroupFigures
+from wardlens.sources.scratch import checkpointed
 
 DRAWS = 2**63
 
@@ -77,11 +78,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *spread_by: str)
 def sample_per_group(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """One row for each of the ``size`` smallest values of the column ``draw`` in each group.
 
-    Groups are counted first and copies combined, so that a task ranks about twice that many rows.
+    Groups are counted first, which leaves about twice that many candidates in each. Only their
+    draws are sorted to find the last one to take; the rows of a group never meet in one task.
     """
     counts = rows.groupBy(*by).agg(F.approx_count_distinct("draw").alias("_draws"))
     counted = GroupFigures(counts, by, size="_draws").attach_to(rows)
     likely = counted.where(F.col("draw") / float(DRAWS) * F.col("_draws") <= 2 * size + 100)
-    distinct = likely.dropDuplicates([*by, "draw"])
-    number = F.row_number().over(Window.partitionBy(*by).orderBy("draw"))
-    return distinct.withColumn("_number", number).where(f"_number <= {size}").select(*rows.columns)
+    distinct = checkpointed(likely.select(*rows.columns).dropDuplicates([*by, "draw"]))
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, size))
+    ends = distinct.groupBy(*by).agg(last.alias("_last"), F.count("*").alias("_draws"))
+    ended = GroupFigures(ends, by, size="_draws").attach_to(distinct)
+    return ended.where("draw <= _last").select(*rows.columns)
