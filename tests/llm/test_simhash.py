@@ -9,7 +9,14 @@ import pytest
 import xxhash
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, landed_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    landed_rows,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 from wardlens.llm.bit_slices import near_pairs
 from wardlens.llm.components import connected_components
 from wardlens.llm.simhash import (
@@ -92,6 +99,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(kept, with_clashing_columns(documents(spark, staying)).collect())
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_huge):
+    plan = plan_of(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
+    above_texts = plan.partition("Scan ExistingRDD[doc_id")[0]
+    assert above_texts.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -80,11 +80,13 @@ def drop_near_duplicates(
     firsts = grouped.groupBy("component").agg(F.min("document").alias(key))
     others = [f"`{name.replace('`', '``')}`" for name in documents.columns if name != "text"]
     same_document = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*others).cast("string")))
+    # The window and the join share one shuffle only if their keys have the very same type.
+    document = document_order("doc_id", "text").cast(firsts.schema[key].dataType)
     return (
-        documents.withColumn(key, document_order("doc_id", "text"))
+        documents.withColumn(key, document)
         .withColumn(copy, F.row_number().over(same_document))
         .where(F.col(copy) == 1)
-        .join(firsts, key, "left_semi")
+        .join(firsts.select(key), key)
         .drop(key, copy)
     )
 
