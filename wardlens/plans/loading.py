@@ -40,12 +40,12 @@ def run_admission_load(spark: SparkSession, input_path: str, output_folder: str)
     """
     lines = read_admission_lines(spark, input_path)
     files = with_position(list_admission_files(spark, input_path), ["file_id"], "file_no")
-    prepared = (
+    identified = (
         GroupFigures(files, ["file_id"], size="size")
-        .attach_to(with_calendar(admission_records(lines)))
+        .attach_to(lines)
         .withColumn("admission_id", F.expr(f"file_no * {MAX_LINES_PER_FILE} + line_no"))
-        .drop("file_no", "size")
     )
+    prepared = with_calendar(admission_records(identified, "admission_id", "received_at"))
     with VersionedFolder(spark, output_folder).publish() as output:
         output.write_all({PREPARED: prepared, INVALID_LINES: invalid_lines(lines)})
         records = output.read(PREPARED).count()

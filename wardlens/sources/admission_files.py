@@ -89,9 +89,9 @@ def typed_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _with_numbers(records.withColumns(texts).selectExpr(*keep, *ADMISSION_FIELDS))
 
 
-def admission_records(lines: DataFrame) -> DataFrame:
-    """One typed record per readable data line, with its ``file_id`` and ``line_no``."""
-    return typed_fields(readable_lines(lines), LINE_KEY)
+def admission_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """One typed record per readable data line, with its ``file_id``, ``line_no`` and ``keep``."""
+    return typed_fields(readable_lines(lines), [*LINE_KEY, *keep])
 
 
 def key_fields(lines: DataFrame) -> DataFrame:
