@@ -150,7 +150,7 @@ def test_a_bucket_with_a_third_of_all_fingerprints_is_filed_again(spark, plans_r
     assert len(set(links)) == 3000
 
 
-def test_chains_and_stars_are_contracted(spark):
+def test_chains_and_stars_are_contracted(spark, either_size):
     links = [(n, n + 1) for n in range(300)] + [(1000, -n) for n in range(1, 200)] + [(5000, 5000)]
     table = spark.createDataFrame(links * 2, "one bigint, other bigint").coalesce(2)
     expected = {frozenset(range(301)), frozenset([1000, *range(-199, 0)])}

@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.frames import salted_lookup
+from wardlens.operators.joins import GroupFigures
 from wardlens.sources.scratch import stored
 from wardlens.sources.versions import no_rows
 
@@ -23,21 +25,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the whole numbers ``one`` and ``other``. The graph is contracted step by step
     (Łącki, Mirrokni and Włodarczyk, 2018): each node joins whichever of itself and its neighbours
     draws the lowest number. Even a chain thus shrinks by a constant factor, and a finished
-    component drops out of the work. Each step is a stored table. The links of a hub are combined
-    before they are grouped, and split by adaptive execution where they are joined.
+    component drops out of the work. Each step is a stored table. Neither the links of a hub nor
+    the nodes that joined one leader ever meet in one task.
     """
     steps = []
     while not (links := stored(_distinct(links), "links")).isEmpty():
         leaders = stored(_leaders(links, seed=len(steps)), "leaders")
-        steps.append(leaders)
+        steps.append(leaders.select("node", "component"))
+        by_node = GroupFigures(leaders, ["node"], size="degree")
         for end, opposite in (("one", "other"), ("other", "one")):
-            renamed = links.join(leaders.withColumnRenamed("node", end), end)
+            renamed = by_node.attach_to(links.withColumnRenamed(end, "node"))
             links = renamed.select(F.col("component").alias(end), opposite)
 
     labels = steps.pop() if steps else no_rows(links.sparkSession, "node bigint, component bigint")
     for leaders in reversed(steps):
         later = labels.selectExpr("node AS component", "component AS merged")
-        labels = leaders.join(later, "component", "left").selectExpr(
+        labels = salted_lookup(leaders, later, "component", "node").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
     return labels
@@ -54,4 +57,4 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) AS offer",
     )
     lowest = F.expr(f"min_by(offer, xxhash64({seed}, offer))")
-    return offers.groupBy("node").agg(lowest.alias("component"))
+    return offers.groupBy("node").agg(lowest.alias("component"), F.count("*").alias("degree"))
