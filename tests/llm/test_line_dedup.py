@@ -88,5 +88,17 @@ def test_lines_whose_variants_collide_are_told_apart_by_their_distance(spark):
     assert_same_rows(cleaned.select("doc_id", "n_removed"), [(1, 0), (2, 0)])
 
 
+def test_lines_that_all_begin_alike_are_not_gathered_by_their_beginning(
+    spark, configure, plans_run_by
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, f"This page was last edited by {prose(n // 2, 9)[:20]}{n % 2}") for n in range(200)]
+    cleaned = []
+    plans = plans_run_by(lambda: cleaned.append(drop_repeated_lines(documents(spark, rows))))
+    (search,) = (plan for plan in plans if "Left keys [2]: [coalesce(segment" in plan)
+    assert "BroadcastHashJoin" in search and "SortMergeJoin" not in search
+    assert_same_rows(cleaned[0].select(*RESULT), brute_force(rows, 1))
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []

@@ -30,6 +30,7 @@ from wardlens.llm.frames import (
 from wardlens.llm.rolling import BASE, INVERSE, code_points, powers
 from wardlens.llm.tables import DOCUMENTS
 from wardlens.llm.workers import batched, utf8
+from wardlens.operators.joins import GroupFigures
 from wardlens.sources.scratch import stored, stored_meanwhile
 
 MAX_EDITS = 1
@@ -151,10 +152,13 @@ def _segment_hashes(edits: int) -> Column:
 
 
 def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``place`` and text of each ``line`` that shares a segment with a different one."""
+    """The ``place`` and text of each ``line`` that shares a segment with a different one.
+
+    The lines of a template may all begin alike, so the commonest segments are never a shuffle key.
+    """
     segments = firsts.select("place", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1")
-    with_partner = segments.join(stored(shared, "shared-segments"), "segment", "left_semi")
+    with_partner = GroupFigures(shared, ["segment"], size="count").attach_to(segments)
     wanted = stored(_by_document(with_partner.select("place").distinct()), "suspect-places")
     return (
         texts.join(wanted, "document")
