@@ -6,7 +6,13 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from wardlens.llm.logistic import fit_logistic, sigmoid
-from wardlens.llm.quality import CoTraining, drop_low_quality, score_quality, train_quality_model
+from wardlens.llm.quality import (
+    CoTraining,
+    drop_low_quality,
+    score_quality,
+    train_and_score,
+    train_quality_model,
+)
 from wardlens.llm.tables import DOCUMENTS, LABELS
 
 
@@ -32,6 +38,17 @@ def test_held_out_documents_are_judged_well_and_with_sound_chances(spark, landed
     assert min(model.pseudo_labelled.values()) > 100
 
 
+def test_training_and_scoring_together_read_the_texts_once(spark, landed, plans_run_by):
+    odd = documents(spark, [(-1 - number, text) for number, text in enumerate(ODD_TEXTS)])
+    table, known = DOCUMENTS.read(spark, landed).union(odd), LABELS.read(spark, landed)
+    settings, together = CoTraining(exchanges=1), []
+    plans = plans_run_by(lambda: together.extend(train_and_score(table, known, settings).collect()))
+    assert sum("documents.parquet" in plan for plan in plans) == 1
+
+    apart = score_quality(table, train_quality_model(table, known, settings))
+    assert_same_rows(apart.select(*together[0].asDict()), together)
+
+
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     """Junk in new letters comes, unlabelled, from the source that is known for junk."""
     good = [(n, prose(n, 60, "abcdef"), "en", "press") for n in range(60)]

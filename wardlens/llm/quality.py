@@ -19,7 +19,7 @@ from wardlens.llm.logistic import fit_calibration, fit_logistic, logits, sigmoid
 from wardlens.llm.quality_views import TAG_BUCKETS, content_view, metadata_view, unpacked
 from wardlens.llm.tables import DOCUMENTS, LABELS
 from wardlens.llm.workers import batched, utf8
-from wardlens.sources.scratch import stored_meanwhile
+from wardlens.sources.scratch import stored, stored_meanwhile
 
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
@@ -59,26 +59,43 @@ class QualityModel:
     blend: np.ndarray
     pseudo_labelled: dict[str, int]
 
-    def scores(self) -> Column:
-        """A struct of the chance that a document is good, by both views and by each alone."""
+    def scores(self, views: Column | None = None) -> Column:
+        """A struct of the chance that a document is good, by both views and by each alone.
+
+        The ``views`` are worked out from the row's text and metadata unless they are given.
+        """
         weights, blend = self.weights, self.blend
 
-        def score(text: bytes, tags: list[int]) -> tuple[float, ...]:
-            views = zip(VIEWS, _describe(text, tags))
-            odds = np.array([logits(unpacked([view])[0], weights[name]) for name, view in views])
-            return tuple(sigmoid(np.append(logits(odds, blend), odds)).tolist())
+        def score(views: pa.Array) -> pa.Array:
+            odds = [_odds(views.field(view), weights[view]) for view in VIEWS]
+            blended = logits(np.column_stack(odds), blend)
+            return pa.StructArray.from_arrays(list(map(sigmoid, [blended, *odds])), _SCORES)
 
-        result = ", ".join(f"{name} double" for name in _SCORES)
-        return batched(score, result)(utf8("text"), _tags(self.metadata_columns))
+        scorer = F.arrow_udf(score, ", ".join(f"{name} double" for name in _SCORES))
+        return scorer(_views(self.metadata_columns) if views is None else views)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is good, and whether to keep it, learnt from the labels."""
-    documents = DOCUMENTS.read(spark, sf_dir)
-    model = train_quality_model(documents, LABELS.read(spark, sf_dir))
-    return score_quality(documents, model).select(
-        "doc_id", "keep", "quality_score", "content_score", "metadata_score"
-    )
+    return train_and_score(DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir))
+
+
+def train_and_score(
+    documents: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Each row's ``doc_id``, ``keep`` and scores, by a model that is trained on the same rows.
+
+    The result is that of ``train_quality_model`` and then ``score_quality``, but the texts are read
+    only once: the views that were stored for training are scored too.
+    """
+    views = stored(_described(documents, settings), "views")
+    model = _co_train(views.where("has_text"), labels, settings)
+    keep = F.col("has_text") & (F.col("quality_score") >= threshold)
+    scored = with_fields(views, model.scores(F.struct(*VIEWS)), _SCORES)
+    return scored.select("doc_id", keep.alias("keep"), *_SCORES)
 
 
 def score_quality(
@@ -109,17 +126,12 @@ def train_quality_model(
     nothing, and repeated rows count once. Unless both classes have an example there is nothing to
     tell apart, and the model gives every document the score 0.5.
     """
-    described = documents.where(_has_text()).select(
-        "doc_id",
-        draw(settings.seed, "doc_id", "text").alias("draw"),
-        batched(_describe, "content binary, metadata binary")(
-            utf8("text"), _tags(settings.metadata_columns)
-        ).alias("views"),
-    )
-    with (
-        stored_meanwhile(described.select("doc_id", "draw", "views.*"), "views") as views,
-        stored_meanwhile(_with_label(views, labels), "labelled") as labelled,
-    ):
+    with stored_meanwhile(_described(documents, settings), "views") as views:
+        return _co_train(views.where("has_text"), labels, settings)
+
+
+def _co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
+    with stored_meanwhile(_with_label(views, labels), "labelled") as labelled:
         known = labelled.where("label IS NOT NULL")
         sample = _fetch(views, sample_per_group(known, ["label"], settings.max_labelled_rows // 2))
         training, held_out = _split(sample)
@@ -156,6 +168,20 @@ def _describe(text: bytes, tags: Sequence[int]) -> tuple[bytes, bytes]:
     return content_view(text), metadata_view(text, tags)
 
 
+def _views(metadata_columns: Sequence[str]) -> Column:
+    describe = batched(_describe, ", ".join(f"{view} binary" for view in VIEWS))
+    return describe(utf8("text"), _tags(metadata_columns))
+
+
+def _described(documents: DataFrame, settings: CoTraining) -> DataFrame:
+    return documents.select(
+        "doc_id",
+        draw(settings.seed, "doc_id", "text").alias("draw"),
+        _has_text().alias("has_text"),
+        _views(settings.metadata_columns).alias("views"),
+    ).select("doc_id", "draw", "has_text", "views.*")
+
+
 def _with_label(views: DataFrame, labels: DataFrame) -> DataFrame:
     agreed = (
         labels.select("doc_id", F.col("quality").cast("double"))
@@ -214,10 +240,13 @@ def _exchange(
         return _fetch(views, sample_per_group(offered, ["pupil", "label"], settings.pseudo_labels))
 
 
+def _odds(views: pa.Array, weights: np.ndarray) -> np.ndarray:
+    return logits(unpacked(views.to_pylist()), weights.astype(np.float64))
+
+
 def _chance(view: str, weights: np.ndarray) -> Column:
     def chance(views: pa.Array) -> pa.Array:
-        features = unpacked(views.to_pylist())
-        return pa.array(sigmoid(logits(features, weights.astype(np.float64))))
+        return pa.array(sigmoid(_odds(views, weights)))
 
     return F.arrow_udf(chance, "double")(view)
 
