@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, LongType, StructType
 
 from wardlens.llm.frames import (
     document_order,
@@ -36,6 +35,7 @@ from wardlens.sources.scratch import stored, stored_meanwhile
 MAX_EDITS = 1
 
 _MARK = 0x110001
+_VARIANTS = "turn long NOT NULL, variant long NOT NULL, gaps byte NOT NULL, marks byte NOT NULL"
 _VARIANTS_AT_ONCE = 2**16
 
 
@@ -155,6 +155,7 @@ def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``place`` and text of each ``line`` that shares a segment with a different one.
 
     The lines of a template may all begin alike, so the commonest segments are never a shuffle key.
+    ``turn`` is one number that rises with the place, for the many variants of a line to carry.
     """
     segments = firsts.select("place", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1")
@@ -166,38 +167,41 @@ def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
         .select("document", "lines", F.explode("numbers").alias("number"))
         .selectExpr("struct(document, number) AS place", "lines[number] AS line")
         .distinct()
+        .orderBy("place")
+        .withColumn("turn", F.monotonically_increasing_id())
     )
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line that is within the edits of an earlier one."""
-    schema = (
-        StructType([suspects.schema["place"]])
-        .add("variant", LongType(), nullable=False)
-        .add("gaps", ByteType(), nullable=False)
-        .add("marks", ByteType(), nullable=False)
-    )
     variants = (
-        suspects.select("place", utf8("line").alias("line"))
-        .repartition(shuffle_partitions(suspects), "place")
-        .mapInArrow(lambda batches: _emit_variants(batches, max_edits), schema)
-        .where("place IS NOT NULL")
-        .repartition("variant", "marks")
+        suspects.select("turn", utf8("line").alias("line"))
+        .repartition(shuffle_partitions(suspects), "turn")
+        .mapInArrow(lambda batches: _emit_variants(batches, max_edits), _VARIANTS)
+        .repartition("variant")
     )
     # Both sides of the join need the same rows and columns, so they share the one shuffle.
-    holders = variants.groupBy("variant", "marks", F.col("gaps").alias("its_gaps")).agg(
-        F.min("place").alias("earlier")
-    )
     candidates = (
-        variants.join(holders, ["variant", "marks"])
-        .where(f"earlier < place AND gaps + marks + its_gaps <= {max_edits}")
-        .select("place", "earlier")
+        variants.join(_earliest_holders(variants, max_edits), "variant")
+        .where(f"earlier < turn AND gaps + its_gaps + greatest(marks, its_marks) <= {max_edits}")
+        .select("turn", "earlier")
         .distinct()
     )
-    earlier_lines = suspects.selectExpr("place AS earlier", "line AS earlier_line")
-    pairs = salted_lookup(stored(candidates, "line-pairs"), earlier_lines, "earlier", "place")
+    earlier_lines = suspects.selectExpr("turn AS earlier", "line AS earlier_line")
+    pairs = salted_lookup(stored(candidates, "line-pairs"), earlier_lines, "earlier", "turn")
     verify = batched(lambda *lines: within_edits(*map(_decoded, lines), max_edits), "boolean")
-    return pairs.join(suspects, "place").where(verify(utf8("line"), utf8("earlier_line")))
+    return pairs.join(suspects, "turn").where(verify(utf8("line"), utf8("earlier_line")))
+
+
+def _earliest_holders(variants: DataFrame, max_edits: int) -> DataFrame:
+    """For each variant that lines share, the first to reach it with each number of gaps."""
+    firsts = (F.expr(f"min(if(gaps = {gaps}, turn, NULL))") for gaps in range(max_edits + 1))
+    return (
+        variants.groupBy("variant", F.col("marks").alias("its_marks"))
+        .agg(F.array(*firsts).alias("firsts"), F.count("*").alias("holders"))
+        .where("holders > 1")
+        .select("variant", "its_marks", F.posexplode("firsts").alias("its_gaps", "earlier"))
+    )
 
 
 def _decoded(line: bytes) -> str:
@@ -212,13 +216,13 @@ def _emit_variants(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa
                 parts.append((hashes, row, gaps, marks))
                 size += len(hashes)
                 if size >= _VARIANTS_AT_ONCE:
-                    yield from _variant_batches(batch["place"], parts)
+                    yield from _variant_batches(batch["turn"], parts)
                     parts, size = [], 0
         if parts:
-            yield from _variant_batches(batch["place"], parts)
+            yield from _variant_batches(batch["turn"], parts)
 
 
-def _variant_batches(places: pa.Array, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _variant_batches(turns: pa.Array, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
     hashes, rows, gaps, marks = zip(*parts)
     counts = list(map(len, hashes))
     rows = np.repeat(rows, counts)
@@ -231,7 +235,7 @@ def _variant_batches(places: pa.Array, parts: list[tuple]) -> Iterator[pa.Record
     )
     for start in range(0, len(rows), 2 * _VARIANTS_AT_ONCE):
         some = slice(start, start + 2 * _VARIANTS_AT_ONCE)
-        yield variants[some].add_column(0, "place", places.take(rows[some]))
+        yield variants[some].add_column(0, "turn", turns.take(rows[some]))
 
 
 def _variants(
