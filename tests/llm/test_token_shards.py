@@ -108,6 +108,14 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, pieces):
     assert encoder.encode([text.encode()] * 2) == [encoder.pack(expected)] * 2
 
 
+def test_forgetting_words_changes_no_id(tokenizer, landed, monkeypatch):
+    monkeypatch.setattr("wardlens.llm.encoding.MAX_REMEMBERED_WORDS", 200)
+    forgetful = Encoder(tokenizer.to_str(), 2, parse_special_tokens=True)
+    for (text,) in landed_rows(landed, DOCUMENTS, "text"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert forgetful.encode([text.encode()]) == [forgetful.pack(expected)]
+
+
 def test_python_and_the_tokenizer_agree_on_what_letters_are(tokenizer):
     letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
     assert len(tokenizer.pre_tokenizer.pre_tokenize_str(letters)) == 1

@@ -11,13 +11,15 @@ from itertools import islice
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# A worker forgets all its words at this number, which takes about 100 MB.
+# At this number of words, which takes about 100 MB, a worker forgets the newest quarter.
 MAX_REMEMBERED_WORDS = 650_000
 _MAX_REMEMBERED_PARTS = 50_000
 _MAX_REMEMBERED_BYTES = 64
 
 # A space before anything that cannot be white space. The bytes left out start the Unicode spaces.
 _WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+# Any other space. Most texts have none, and can be split at every space, which is faster.
+_LOOSE_SPACE = re.compile(rb" (?![^\x00-\x20\xc2\xe1-\xe3])")
 # Inside a word, a token also starts at punctuation after a letter or digit, and with a new line.
 _PART_START = re.compile(r"(?<=[^\W_])(?=[!-/:-@])|(?<=.)(?=\n\w)", re.DOTALL)
 # Byte-level vocabularies spell the bytes that Latin-1 does not print with the letters from 256 on.
@@ -64,7 +66,9 @@ class Encoder:
         pushing the tokenizer's tables out of the processor's cache.
         """
         if len(self._words) >= MAX_REMEMBERED_WORDS:
-            self._words.clear()
+            # Common words are met early, so the newest are the least likely to come again.
+            while len(self._words) > MAX_REMEMBERED_WORDS * 3 // 4:
+                self._words.popitem()
         known = len(self._words)
         try:
             looked_up = list(map(self._look_up, texts))
@@ -85,21 +89,29 @@ class Encoder:
         if not self._by_word or any(token in text for token in self._added):
             whole = text.decode(errors="replace")
             return [self.pack(self._tokenizer.encode(whole, add_special_tokens=False).ids)]
-        words = iter(_WORD_START.split(text))
+        words = iter(_WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(b" "))
         first = self._encode_part(next(words).decode(errors="replace"))
         return [first, *map(self._words.__getitem__, words)]
 
     def _encode_word(self, word: bytes) -> bytes:
         """The ids of a word with the space before it."""
         text = word.decode("utf-8", "replace")
-        if text.isalpha() or len(word) > _MAX_REMEMBERED_BYTES:
+        if text.isalpha():
+            return self._encode_letters(b" " + word)
+        if len(word) > _MAX_REMEMBERED_BYTES:
             return self._encode_part(" " + text)
-        return b"".join(map(self._remembered_part, _PART_START.split(" " + text)))
+        head, *rest = _PART_START.split(" " + text)
+        # What stands before the punctuation has mostly been seen as a word by itself.
+        ids = self._words.get(head[1:].encode()) or self._remembered_part(head)
+        return b"".join([ids, *map(self._remembered_part, rest)])
 
     def _encode_part(self, text: str) -> bytes:
         if text.removeprefix(" ").isalpha():
-            tokens = self._model.tokenize(charmap_decode(text.encode(), "strict", _SPELLING)[0])
-        else:
-            pieces = self._splitter.pre_tokenize_str(text)
-            tokens = [token for piece, _ in pieces for token in self._model.tokenize(piece)]
+            return self._encode_letters(text.encode())
+        pieces = self._splitter.pre_tokenize_str(text)
+        return self.pack([token.id for piece, _ in pieces for token in self._model.tokenize(piece)])
+
+    def _encode_letters(self, piece: bytes) -> bytes:
+        """The ids of letters, with or without a space before them, which need no splitting."""
+        tokens = self._model.tokenize(charmap_decode(piece, "strict", _SPELLING)[0])
         return self.pack([token.id for token in tokens])
