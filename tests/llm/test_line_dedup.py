@@ -92,7 +92,8 @@ def test_lines_that_all_begin_alike_are_not_gathered_by_their_beginning(
     spark, configure, plans_run_by
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = [(n, f"This page was last edited by {prose(n // 2, 9)[:20]}{n % 2}") for n in range(200)]
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(n, f"This page was written by {prose(n // 2, 9)[:20]}{n % 2}") for n in range(200)]
     cleaned = []
     plans = plans_run_by(lambda: cleaned.append(drop_repeated_lines(documents(spark, rows))))
     (search,) = (plan for plan in plans if "Left keys [2]: [coalesce(segment" in plan)
